@@ -325,6 +325,17 @@ class Dec:
     next: Off
     ok: Column
     simple: bool = True  # next offset is cheap to repeat (static or variable + constant)
+    packed: Column | None = None  # struct<v, n, ok> computed once, when not simple
+
+    def pack(self) -> Column:
+        """The decoder's result as one struct expression, to bind once."""
+        if self.packed is not None:
+            return self.packed
+        return F.struct(self.value.alias("v"), self.next.col().alias("n"), self.ok.alias("ok"))
+
+
+def _from_packed(packed: Column) -> Dec:
+    return Dec(packed["v"], Off(packed["n"]), F.coalesce(packed["ok"], F.lit(False)), simple=False, packed=packed)
 
 
 class LayoutCompiler:
@@ -403,22 +414,24 @@ class LayoutCompiler:
                 nxt = F.when(ok, off.col() + F.lit(4) + x).otherwise(L + 1)
                 return F.struct(value.alias("v"), nxt.alias("n"), F.coalesce(ok, F.lit(False)).alias("ok"))
 
-            bound = let(F.coalesce(n, F.lit(0).cast("bigint")), body)
-            return Dec(bound["v"], Off(bound["n"]), bound["ok"], simple=False)
+            return _from_packed(let(F.coalesce(n, F.lit(0).cast("bigint")), body))
         return Dec(F.lit(None).cast("string"), off, F.lit(False))
 
     # -- composites -------------------------------------------------------
     def _option(self, inner: Any, b: Column, L: Column, off: Off, tag_width: int, depth: int) -> Dec:
         tag = read_uint(b, L, off, tag_width)
         some = self.decode(inner, b, L, off.plus(tag_width), depth + 1)
-        tag_ok = F.coalesce(tag.isin(0, 1), F.lit(False))
-        ok = tag_ok & ((tag == 0) | some.ok)
-        value = F.when(tag == 1, some.value)
-        nxt = F.when(~ok, L + 1).when(tag == 1, some.next.col()).otherwise(off.col() + F.lit(tag_width))
-        return Dec(value, Off(nxt), F.coalesce(ok, F.lit(False)), simple=False)
-
-    def _elements(self, elem: Any, count: Column, start: Off, b: Column, L: Column, depth: int) -> tuple[Column, Column, Column]:
-        """Decode ``count`` consecutive elements; returns (values, end, ok)."""
+
+        def body(s: Column) -> Column:
+            ok = F.coalesce(tag.isin(0, 1), F.lit(False)) & ((tag == 0) | s["ok"])
+            ok = F.coalesce(ok, F.lit(False))
+            nxt = F.when(~ok, L + 1).when(tag == 1, s["n"]).otherwise(off.col() + F.lit(tag_width))
+            return F.struct(F.when(tag == 1, s["v"]).alias("v"), nxt.alias("n"), ok.alias("ok"))
+
+        return _from_packed(let(some.pack(), body))
+
+    def _elements(self, elem: Any, count: Column, start: Off, b: Column, L: Column, depth: int) -> Column:
+        """Decode ``count`` consecutive elements; returns struct<v, n, ok>."""
         w = static_width(elem, self.types)
         seq = F.when(count > 0, F.sequence(F.lit(0).cast("bigint"), count - 1)).otherwise(
             F.array().cast("array<bigint>")
@@ -440,8 +453,7 @@ class LayoutCompiler:
                     F.coalesce(ok, F.lit(False)).alias("ok"),
                 )
 
-            res = let(decoded, finish)
-            return res["v"], res["n"], res["ok"]
+            return let(decoded, finish)
         inner_type = _inner_type_text(elem, self.types)
         smallest = max(min_width(elem, self.types), 1)
         plausible = start.col() + count * F.lit(smallest) <= L
@@ -462,30 +474,38 @@ class LayoutCompiler:
                     F.concat(acc["vals"], F.array(r["v"].cast(inner_type))).alias("vals"),
                 )
 
-            return let(F.struct(d.value.alias("v"), d.next.col().alias("n"), d.ok.alias("ok")), body)
+            return let(d.pack(), body)
 
         folded = F.aggregate(F.when(plausible, seq).otherwise(F.array().cast("array<bigint>")), init, step)
-        ok = plausible & folded["ok"]
-        return F.when(ok, folded["vals"]), F.when(ok, folded["n"]).otherwise(L + 1), F.coalesce(ok, F.lit(False))
+
+        def finish_var(f: Column) -> Column:
+            ok = F.coalesce(plausible & f["ok"], F.lit(False))
+            return F.struct(F.when(ok, f["vals"]).alias("v"), F.when(ok, f["n"]).otherwise(L + 1).alias("n"),
+                            ok.alias("ok"))
+
+        return let(folded, finish_var)
 
     def _vec(self, elem: Any, b: Column, L: Column, off: Off, depth: int) -> Dec:
         count = read_uint(b, L, off, 4)
 
         def body(c: Column) -> Column:
-            values, end, ok = self._elements(elem, c, off.plus(4), b, L, depth)
-            ok = _avail(L, off, 4) & ok
-            return F.struct(F.when(ok, values).alias("v"), F.when(ok, end).otherwise(L + 1).alias("n"), ok.alias("ok"))
+            res = self._elements(elem, c, off.plus(4), b, L, depth)
+
+            def fin(r: Column) -> Column:
+                ok = F.coalesce(_avail(L, off, 4) & r["ok"], F.lit(False))
+                return F.struct(F.when(ok, r["v"]).alias("v"), F.when(ok, r["n"]).otherwise(L + 1).alias("n"),
+                                ok.alias("ok"))
+
+            return let(res, fin)
 
-        bound = let(F.coalesce(count, F.lit(0).cast("bigint")), body)
-        return Dec(bound["v"], Off(bound["n"]), F.coalesce(bound["ok"], F.lit(False)), simple=False)
+        return _from_packed(let(F.coalesce(count, F.lit(0).cast("bigint")), body))
 
     def _array(self, elem: Any, n: int, b: Column, L: Column, off: Off, depth: int) -> Dec:
-        values, end, ok = self._elements(elem, F.lit(n).cast("bigint"), off, b, L, depth)
+        res = self._elements(elem, F.lit(n).cast("bigint"), off, b, L, depth)
         w = static_width(elem, self.types)
         if w is not None:
-            return Dec(values, off.plus(w * n), ok)
-        bound = F.struct(values.alias("v"), end.alias("n"), ok.alias("ok"))
-        return Dec(bound["v"], Off(bound["n"]), bound["ok"], simple=False)
+            return Dec(res["v"], off.plus(w * n), F.coalesce(res["ok"], F.lit(False)))
+        return _from_packed(res)
 
     def _enum(self, variants: list, b: Column, L: Column, off: Off, depth: int) -> Dec:
         tag = read_uint(b, L, off, 1)
@@ -538,15 +558,14 @@ class LayoutCompiler:
             col_name = clean_name(str(name))
             if d.simple:
                 return go(tail, d.next, done + [(col_name, d.value)], ok & d.ok)
-            packed = F.struct(d.value.alias("v"), d.next.col().alias("n"), d.ok.alias("ok"))
-            return let(packed, lambda x: go(tail, Off(x["n"]), done + [(col_name, x["v"])], ok & x["ok"]))
+            return let(d.pack(), lambda x: go(tail, Off(x["n"]), done + [(col_name, x["v"])], ok & x["ok"]))
 
         res = go(list(fields), off, [], F.lit(True))
         widths = [static_width(t, self.types) for _, t in fields]
         if all(w is not None for w in widths):
             # Fixed layout: the end offset is known without looking at the data.
             return Dec(res["v"], off.plus(sum(widths)), F.coalesce(res["ok"], F.lit(False)))
-        return Dec(res["v"], Off(res["n"]), F.coalesce(res["ok"], F.lit(False)), simple=False)
+        return _from_packed(res)
 
 
 # --------------------------------------------------------------------------

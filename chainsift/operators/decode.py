@@ -37,10 +37,23 @@ def field_columns(struct_col: str, obj: ObjectSpec, programs: Programs) -> list:
     return cols
 
 
+def packed_struct(payload: Column, obj: ObjectSpec, programs: Programs) -> Column:
+    """struct<v: decoded fields, n: end offset, ok> decoded once from ``payload``."""
+    spec = programs.by_id[obj.program_id]
+    compiler = LayoutCompiler(spec.types)
+    length = F.length(payload).cast("bigint")
+    return compiler.decode_fields(obj.fields, payload, length, Off(), 0).pack()
+
+
 def with_decoded(df: DataFrame, payload: str, obj: ObjectSpec, programs: Programs) -> DataFrame:
-    """Adds ``_dec`` (decoded struct) and ``_ok``."""
-    value, ok = decoded_struct(F.col(payload), obj, programs)
-    return df.withColumn("_dec", value).withColumn("_ok", ok)
+    """Adds ``_dec`` (decoded struct) and ``_ok``, decoding the payload once."""
+    packed = packed_struct(F.col(payload), obj, programs)
+    return (
+        df.withColumn("_res", packed)
+        .withColumn("_dec", F.col("_res.v"))
+        .withColumn("_ok", F.col(payload).isNotNull() & F.coalesce(F.col("_res.ok"), F.lit(False)))
+        .drop("_res")
+    )
 
 
 def instruction_table(routed: DataFrame, obj: ObjectSpec, programs: Programs, keep_failed: bool = False) -> DataFrame:

@@ -77,16 +77,19 @@ def _program_of(ix: Column, keys: Column) -> Column:
     return F.coalesce(ix["programId"], F.get(keys, ix["programIdIndex"]))
 
 
-def flatten_instructions(raw: DataFrame, program_ids: list | None) -> DataFrame:
+def flatten_instructions(raw: DataFrame, program_ids: list | None, dedupe: bool = True) -> DataFrame:
     """Top-level and inner instructions of every distinct transaction.
 
     Top-level instruction ``i`` keeps index ``i`` (position in the full list);
     inner instruction ``j`` of group ``g`` gets ``n + g*1000 + j`` with ``n``
     the number of top-level instructions.  Both kinds are gathered into one
     array per transaction and exploded once.  With ``program_ids`` given,
-    only instructions of those programs are kept.
+    only instructions of those programs are kept.  ``dedupe=False`` keeps
+    every landed copy (for key-uniqueness checks).
     """
-    base = distinct_transactions(raw.select("signature", "slot", "blockTime", "transaction", "meta"))
+    base = raw.select("signature", "slot", "blockTime", "transaction", "meta")
+    if dedupe:
+        base = distinct_transactions(base)
     keys = F.col("_keys")
     staged = base.select(
         "signature", "slot", "blockTime",
