@@ -92,7 +92,7 @@ def clean_lists(signature_lists: DataFrame) -> DataFrame:
     dropped; landed copies of one (list_id, pos) count once."""
     return (
         signature_lists.dropDuplicates(["list_id", "pos"])
-        .select("list_id", "pos", F.trim(F.col("signature")).alias("signature"))
+        .select("list_id", "pos", F.regexp_replace("signature", r"^\s+|\s+$", "").alias("signature"))
         .where(F.col("signature") != "")
     )
 

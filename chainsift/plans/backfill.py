@@ -88,18 +88,18 @@ class BatchIndexer:
         self.programs = programs or src.programs
 
     # -- stored state -------------------------------------------------------
-    def transactions(self) -> DataFrame:
-        return self.store.read_or_empty(TX_TABLE, TX_SCHEMA)
+    def transactions(self, exclude_batch: str | None = None) -> DataFrame:
+        return self.store.read_or_empty(TX_TABLE, TX_SCHEMA, exclude_batch)
 
-    def state(self) -> DataFrame:
+    def state(self, exclude_batch: str | None = None) -> DataFrame:
         """Key/value progress: last value per key, deleted keys removed."""
-        log = self.store.read_or_empty(STATE_TABLE, STATE_SCHEMA)
+        log = self.store.read_or_empty(STATE_TABLE, STATE_SCHEMA, exclude_batch)
         last = log.groupBy("key").agg(F.max_by(F.struct("value", "deleted", "updated_at"), "version").alias("s"))
         return last.where(~F.col("s.deleted")).select("key", F.col("s.value").alias("value"),
                                                       F.col("s.updated_at").alias("updated_at"))
 
-    def history(self) -> DataFrame:
-        frames = [self.store.read(history_table(o)) for o in self.programs.objects("account")]
+    def history(self, exclude_batch: str | None = None) -> DataFrame:
+        frames = [self.store.read(history_table(o), exclude_batch) for o in self.programs.objects("account")]
         frames = [f.select(*acc.HISTORY_COLUMNS) for f in frames if f is not None]
         if not frames:
             return self.spark.createDataFrame(
@@ -150,7 +150,7 @@ class BatchIndexer:
             processed = ranked.where(F.col("_seq") <= F.lit(stop_after)).drop("_seq")
         processed = processed.checkpoint(eager=True)
 
-        committed = self.transactions().select("signature")
+        committed = self.transactions(exclude_batch=batch_id).select("signature")
         claimed = processed.join(committed, "signature", "left_anti")
         claimed_raw = raw.join(claimed.select("signature"), "signature", "left_semi").dropDuplicates(["signature"])
         claimed_raw = claimed_raw.checkpoint(eager=True)
@@ -163,15 +163,10 @@ class BatchIndexer:
             F.col("reason").isNull()
         ).drop("_bytes").checkpoint(eager=True)
         events = ev.extract_events(claimed_raw, progs).checkpoint(eager=True)
-        decoded_counts = []
         for obj in progs.objects("instruction"):
-            rows = dec.instruction_table(routed, obj, progs).withColumn("indexed_at", now)
-            frames[obj.table] = rows
-            decoded_counts.append(rows)
+            frames[obj.table] = dec.instruction_table(routed, obj, progs).withColumn("indexed_at", now)
         for obj in progs.objects("event"):
-            rows = dec.event_table(events, obj, progs).withColumn("indexed_at", now)
-            frames[obj.table] = rows
-            decoded_counts.append(rows)
+            frames[obj.table] = dec.event_table(events, obj, progs).withColumn("indexed_at", now)
 
         # Account history: successful claimed transactions, plus a snapshot.
         candidates = acc.refresh_candidates(claimed_raw, self.src.raw_accounts, progs)
@@ -179,7 +174,8 @@ class BatchIndexer:
         take_snapshot = snapshot == "always" or (snapshot == "if_any" and any_processed)
         if take_snapshot and failed is None and not stopped:
             candidates = candidates.unionByName(acc.snapshot_candidates(self.src.raw_accounts, progs))
-        fresh = acc.append_history(self.history(), acc.one_per_key(candidates)).checkpoint(eager=True)
+        fresh = acc.append_history(self.history(exclude_batch=batch_id), acc.one_per_key(candidates)).checkpoint(
+            eager=True)
         for obj in progs.objects("account"):
             mine = fresh.where((F.col("owner") == obj.program_id) & (F.col("account_type") == obj.name))
             frames[history_table(obj)] = mine.withColumn("captured_at", now)
@@ -192,7 +188,7 @@ class BatchIndexer:
             F.max_by("slot", "order").alias("last_slot"),
             F.max("slot").alias("max_slot"),
         )
-        previous_max = self.state().where(F.col("key") == "max_processed_slot").agg(
+        previous_max = self.state(exclude_batch=batch_id).where(F.col("key") == "max_processed_slot").agg(
             F.max(F.col("value").cast("bigint")).alias("prev_max")
         )
         version = F.lit(float(uuid.uuid1().time))
@@ -217,16 +213,21 @@ class BatchIndexer:
         if dead_letter:
             frames[DEAD_LETTER] = missing.select("signature", "order").withColumn("noted_at", now)
 
+        self.store.write_tables(batch_id, frames)
+        decoded_tables = [o.table for o in progs.objects("instruction") + progs.objects("event")]
+        decoded_n = 0
+        for name in decoded_tables:
+            written = self.store.read_batch(name, batch_id)
+            decoded_n += written.count() if written is not None else 0
         processed_n = processed.count()
-        decoded_n = sum(f.count() for f in decoded_counts)
+        last = prog.select("last_sig").collect()[0].last_sig if processed_n else None
         outcome = spark.createDataFrame(
             [(batch_id, processed_n, decoded_n, 1 if failed else 0, failed is not None, failed)],
             "batch_id string, processed bigint, decoded bigint, errors bigint, aborted boolean, "
             "failed_signature string",
         )
-        frames[OUTCOME_TABLE] = outcome
-        self.store.write(batch_id, frames)
-        last = prog.select("last_sig").collect()[0].last_sig if processed_n else None
+        self.store.write_tables(batch_id, {OUTCOME_TABLE: outcome})
+        self.store.commit(batch_id)
         return RunResult(batch_id, processed_n, decoded_n, failed is not None, failed, last)
 
     # -- resume ---------------------------------------------------------------

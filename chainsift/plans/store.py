@@ -41,22 +41,41 @@ class TableStore:
     def committed_batches(self) -> DataFrame | None:
         return self._raw(COMMITS)
 
-    def read(self, name: str) -> DataFrame | None:
-        """Committed rows of a table (None when the table was never written)."""
+    def read(self, name: str, exclude_batch: str | None = None) -> DataFrame | None:
+        """Committed rows of a table (None when the table was never written).
+
+        ``exclude_batch`` leaves out one batch's own rows: a replayed batch
+        must claim against everything except itself, or it would find its
+        earlier attempt and claim nothing."""
         rows = self._raw(name)
         commits = self.committed_batches()
         if rows is None or commits is None:
             return None
         # The commit log holds one small row per batch; it is broadcast.
         ok = commits.select(BATCH_COL).distinct()
+        if exclude_batch is not None:
+            ok = ok.where(F.col(BATCH_COL) != F.lit(exclude_batch))
+            rows = rows.where(F.col(BATCH_COL) != F.lit(exclude_batch))
         return rows.join(F.broadcast(ok), BATCH_COL, "left_semi").drop(BATCH_COL)
 
-    def read_or_empty(self, name: str, schema: str) -> DataFrame:
-        found = self.read(name)
+    def read_or_empty(self, name: str, schema: str, exclude_batch: str | None = None) -> DataFrame:
+        found = self.read(name, exclude_batch)
         return found if found is not None else self.spark.createDataFrame([], schema)
 
     def write(self, batch_id: str, frames: dict) -> None:
         """Write every frame under ``batch_id`` and then commit the batch."""
+        self.write_tables(batch_id, frames)
+        self.commit(batch_id)
+
+    def read_batch(self, name: str, batch_id: str) -> DataFrame | None:
+        """Rows one batch wrote to a table, committed or not."""
+        rows = self._raw(name)
+        if rows is None:
+            return None
+        return rows.where(F.col(BATCH_COL) == F.lit(batch_id)).drop(BATCH_COL)
+
+    def write_tables(self, batch_id: str, frames: dict) -> None:
+        """Write every frame under ``batch_id`` without committing."""
         for name, df in frames.items():
             (
                 df.withColumn(BATCH_COL, F.lit(batch_id))
@@ -65,7 +84,6 @@ class TableStore:
                 .partitionBy(BATCH_COL)
                 .parquet(self.path(name))
             )
-        self.commit(batch_id)
 
     def commit(self, batch_id: str) -> None:
         marker = self.spark.createDataFrame([(batch_id, time.time())], f"{BATCH_COL} string, committed_epoch double")

@@ -223,3 +223,18 @@ def value_view(spark: SparkSession, folder: str) -> DataFrame:
     return acc.with_fields_json(classified, progs).select(
         "pubkey", "slot", "source_kind", "signature", "account_type", "fields_json"
     ).dropDuplicates(["pubkey", "slot", "source_kind", "signature"])
+
+
+def ix_table_claim_rewards(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded tidepool claim_rewards calls (accounts only, no arguments)."""
+    return instruction_rows(spark, folder, TIDEPOOL, "claim_rewards")
+
+
+def ix_table_retire(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded quill_registry retire calls (accounts only, no arguments)."""
+    return instruction_rows(spark, folder, QUILL, "retire")
+
+
+def evt_table_reward_paid(spark: SparkSession, folder: str) -> DataFrame:
+    """Decoded tidepool RewardPaid events."""
+    return event_rows(spark, folder, TIDEPOOL, "RewardPaid")
