@@ -16,10 +16,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions.names import clean_name
-from chainsift.operators.decode import account_payload_col, classify_accounts, decoded_struct, fields_json
+from chainsift.operators.decode import classify_accounts, render_accounts
 from chainsift.operators.transactions import distinct_transactions, success_col, touched_accounts
-from chainsift.functions.borsh import finalize
 from chainsift.plans.program import Programs
 
 OBSERVATION_KEY = ["pubkey", "slot", "source_kind", "signature", "data"]
@@ -37,30 +35,9 @@ def owned_observations(raw_accounts: DataFrame, programs: Programs) -> DataFrame
 
 
 def with_fields_json(classified: DataFrame, programs: Programs) -> DataFrame:
-    """Adds ``fields_json`` for rows with an ``account_type``.
-
-    Each type's decoder only sees rows of that type (other rows hand it a
-    null payload), so the base58 conversion runs once per decoded key.
-    """
-    payload = account_payload_col()
-    parts = []
-    out = classified
-    for i, obj in enumerate(programs.objects("account")):
-        mine = (F.col("owner") == obj.program_id) & (F.col("account_type") == obj.name)
-        value, _ok = decoded_struct(F.when(mine, payload), obj, programs)
-        types = programs.by_id[obj.program_id].types
-        col = f"_fin{i}"
-        out = out.withColumn(col, F.when(mine, value))
-        finals = [finalize(t, F.col(col)[clean_name(n)], types).alias(clean_name(n)) for n, t in obj.fields]
-        out = out.withColumn(col, F.when(mine, F.struct(*finals)) if finals else F.lit(None))
-        parts.append((mine, fields_json(obj, programs, col)))
-    if not parts:
-        return out.withColumn("fields_json", F.lit(None).cast("string"))
-    expr = None
-    for mine, js in parts:
-        expr = F.when(mine, js) if expr is None else expr.when(mine, js)
-    out = out.withColumn("fields_json", expr)
-    return out.drop(*[f"_fin{i}" for i in range(len(parts))])
+    """Adds ``fields_json`` to classified observations (see
+    :func:`chainsift.operators.decode.render_accounts`)."""
+    return render_accounts(classified, programs)
 
 
 def refresh_candidates(raw_tx: DataFrame, raw_accounts: DataFrame, programs: Programs) -> DataFrame:

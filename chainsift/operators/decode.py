@@ -30,11 +30,29 @@ def decoded_struct(payload: Column, obj: ObjectSpec, programs: Programs) -> tupl
 def field_columns(struct_col: str, obj: ObjectSpec, programs: Programs) -> list:
     """Final field columns (keys as base58, wide integers as text), named as
     in the object's generated table."""
-    types = programs.by_id[obj.program_id].types
-    cols = []
-    for (name, typ), out in zip(obj.fields, obj.field_columns):
-        cols.append(finalize(typ, F.col(struct_col)[clean_name(name)], types).alias(out))
-    return cols
+    def build() -> list:
+        types = programs.by_id[obj.program_id].types
+        return [finalize(typ, F.col(struct_col)[clean_name(name)], types).alias(out)
+                for (name, typ), out in zip(obj.fields, obj.field_columns)]
+
+    return _memo(_key(obj, programs, "fields", struct_col), build)
+
+
+_BUILT: dict = {}
+
+
+def _memo(key: tuple, build):
+    """Column expressions are immutable descriptions; a decoder built once
+    for an object is reused by every job of the session."""
+    found = _BUILT.get(key)
+    if found is None:
+        found = build()
+        _BUILT[key] = found
+    return found
+
+
+def _key(obj: ObjectSpec, programs: Programs, *parts) -> tuple:
+    return (id(programs), obj.program_id, obj.kind, obj.name, *parts)
 
 
 def packed_struct(payload: Column, obj: ObjectSpec, programs: Programs) -> Column:
@@ -45,9 +63,14 @@ def packed_struct(payload: Column, obj: ObjectSpec, programs: Programs) -> Colum
     return compiler.decode_fields(obj.fields, payload, length, Off(), 0).pack()
 
 
+def packed_column(column: str, obj: ObjectSpec, programs: Programs) -> Column:
+    """:func:`packed_struct` over a named payload column, built once per object."""
+    return _memo(_key(obj, programs, "packed", column), lambda: packed_struct(F.col(column), obj, programs))
+
+
 def with_decoded(df: DataFrame, payload: str, obj: ObjectSpec, programs: Programs) -> DataFrame:
     """Adds ``_dec`` (decoded struct) and ``_ok``, decoding the payload once."""
-    packed = packed_struct(F.col(payload), obj, programs)
+    packed = packed_column(payload, obj, programs)
     return (
         df.withColumn("_res", packed)
         .withColumn("_dec", F.col("_res.v"))
@@ -108,31 +131,69 @@ def classify_accounts(observations: DataFrame, programs: Programs) -> DataFrame:
     definition order, whose discriminator matches and whose fields decode
     fully; null for executable rows and rows no type decodes.  Also adds
     ``reason`` (``short_payload`` / ``unknown_discriminator``) for rows
-    without a type."""
+    without a type, and ``_acc<i>`` (the decoded struct of type i, null
+    unless its discriminator matches) so later steps do not decode again."""
     disc = F.lower(F.hex(F.substring("data", 1, 8)))
     payload = account_payload_col()
+    objs = programs.objects("account")
+    matches = [(F.col("owner") == o.program_id) & (disc == o.discriminator) & ~F.col("executable") for o in objs]
+    staged = observations.select(
+        "*", *[F.when(m, payload).alias(f"_pl{i}") for i, m in enumerate(matches)]
+    )
+    decoded = staged.select(
+        "*", *[packed_column(f"_pl{i}", o, programs).alias(f"_acc{i}") for i, o in enumerate(objs)]
+    ).drop(*[f"_pl{i}" for i in range(len(objs))])
     choice = None
-    matched_any = None
-    for obj in programs.objects("account"):
-        _, ok = decoded_struct(payload, obj, programs)
-        match = (F.col("owner") == obj.program_id) & (disc == obj.discriminator)
-        cond = match & ok & ~F.col("executable")
-        choice = F.when(cond, F.lit(obj.name)) if choice is None else choice.when(cond, F.lit(obj.name))
-        matched_any = match if matched_any is None else (matched_any | match)
-    if choice is None:
-        return observations.withColumn("account_type", F.lit(None).cast("string")).withColumn(
-            "reason", F.lit("unknown_discriminator")
-        )
-    typed = observations.withColumn("account_type", choice.otherwise(F.lit(None).cast("string")))
-    return typed.withColumn(
-        "reason",
+    for i, o in enumerate(objs):
+        cond = F.coalesce(F.col(f"_acc{i}.ok"), F.lit(False)) & F.col(f"_acc{i}").isNotNull()
+        choice = F.when(cond, F.lit(o.name)) if choice is None else choice.when(cond, F.lit(o.name))
+    account_type = (choice.otherwise(F.lit(None).cast("string")) if choice is not None
+                    else F.lit(None).cast("string"))
+    matched_any = F.lit(False)
+    for m in matches:
+        matched_any = matched_any | F.coalesce(m, F.lit(False))
+    typed = decoded.select("*", account_type.alias("account_type"))
+    return typed.select(
+        "*",
         F.when(F.col("account_type").isNotNull() | F.col("executable"), F.lit(None).cast("string"))
         .when(F.length("data") < 8, F.lit("short_payload"))
-        .when(F.coalesce(matched_any, F.lit(False)), F.lit("short_payload"))
-        .otherwise(F.lit("unknown_discriminator")),
+        .when(matched_any, F.lit("short_payload"))
+        .otherwise(F.lit("unknown_discriminator")).alias("reason"),
     )
 
 
+def render_accounts(classified: DataFrame, programs: Programs) -> DataFrame:
+    """Adds ``fields_json`` to the output of :func:`classify_accounts` (keys
+    rendered in base58 only for the rows of their own type) and drops the
+    per-type decode columns."""
+    objs = programs.objects("account")
+
+    def build_finals() -> list:
+        finals = []
+        for i, o in enumerate(objs):
+            mine = F.col("account_type") == o.name
+            types = programs.by_id[o.program_id].types
+            parts = [finalize(t, F.when(mine, F.col(f"_acc{i}.v")[clean_name(n)]), types).alias(clean_name(n))
+                     for n, t in o.fields]
+            finals.append(F.struct(*parts).alias(f"_fin{i}") if parts else F.lit(None).alias(f"_fin{i}"))
+        return finals
+
+    def build_json():
+        expr = None
+        for i, o in enumerate(objs):
+            js = fields_json(o, programs, f"_fin{i}")
+            cond = F.col("account_type") == o.name
+            expr = F.when(cond, js) if expr is None else expr.when(cond, js)
+        return expr
+
+    finals = _memo((id(programs), "render-finals"), build_finals)
+    staged = classified.select("*", *finals)
+    expr = _memo((id(programs), "render-json"), build_json)
+    drop = [f"_acc{i}" for i in range(len(objs))] + [f"_fin{i}" for i in range(len(objs))]
+    out = staged.select("*", (expr if expr is not None else F.lit(None).cast("string")).alias("fields_json"))
+    return out.drop(*drop)
+
+
 def fields_json(obj: ObjectSpec, programs: Programs, struct_col: str = "_fin") -> Column:
     """Compact JSON object text of the decoded fields, in definition order,
     with the field names as written (see :mod:`chainsift.functions.jsonview`)."""

@@ -148,6 +148,14 @@ def definition_violations(defs: DataFrame) -> DataFrame:
     return _violations_of(parse_definitions(defs))
 
 
+def _bound_length(name: Column) -> Column:
+    """Length rule of identifier cleaning for text made of cleaned parts."""
+    return F.when(
+        F.length(name) > 63,
+        F.concat(F.substring(name, 1, 54), F.lit("_"), F.substring(F.sha1(name), 1, 8)),
+    ).otherwise(name)
+
+
 def _violations_of(parsed: DataFrame) -> DataFrame:
     basics = parsed.select(
         "def_id",
@@ -159,71 +167,73 @@ def _violations_of(parsed: DataFrame) -> DataFrame:
         F.col("rule").isNotNull()
     ).select("def_id", "rule", F.lit(None).cast("string").alias("scope"), F.lit(None).cast("string").alias("name"))
 
-    ok = parsed.where(F.col("is_object")).select("def_id", F.coalesce("program_name", F.lit("")).alias("program_name"), "d")
+    ok = parsed.where(F.col("is_object")).select(
+        "def_id", F.coalesce("program_name", F.lit("")).alias("program_name"), "d"
+    )
     objects = _objects(ok).join(ok.select("def_id", "program_name"), "def_id")
-    prog = clean_name_col(F.col("program_name"))
-
-    def table(infix: str) -> Column:
-        return clean_name_col(F.concat(prog, F.lit(f"_{infix}_"), clean_name_col(F.col("object"))))
-
-    unresolved = objects.where((F.col("kind") == "account") & ~F.col("has_fields")).select(
-        "def_id", F.lit("unresolved_account").alias("rule"), table("acc").alias("scope"),
-        clean_name_col(F.col("object")).alias("name"),
+    infix = (
+        F.when(F.col("kind") == "instruction", F.lit("_ix_"))
+        .when(F.col("kind") == "account", F.lit("_acc_"))
+        .when(F.col("kind") == "event", F.lit("_evt_"))
     )
-
-    # Candidate identifiers: (def_id, scope, cleaned, written, reserved set).
-    table_ids = objects.where(F.col("kind") != "type").select(
-        "def_id",
-        F.concat(prog, F.lit(":"), F.col("kind"), F.lit("_tables")).alias("scope"),
-        F.when(F.col("kind") == "instruction", table("ix"))
-        .when(F.col("kind") == "account", table("acc"))
-        .otherwise(table("evt")).alias("cleaned"),
-        F.col("object").alias("written"),
-        F.lit(None).cast(ArrayType(StringType())).alias("reserved"),
-        F.lit(None).cast("string").alias("plain"),
+    # Every identifier candidate, uncleaned: (def_id, kind, program, object,
+    # item kind, written name).  item: table | account | field.
+    tables = objects.where(F.col("kind") != "type").select(
+        "def_id", "kind", "program_name", "object", "has_fields",
+        F.lit("table").alias("item"), F.col("object").alias("raw"),
     )
-    ix_objects = objects.where(F.col("kind") == "instruction")
-    ix_accounts = ix_objects.select(
-        "def_id", table("ix").alias("scope"), F.explode_outer("ix_accounts").alias("a")
-    ).where(F.col("a").isNotNull()).select(
-        "def_id", "scope",
-        clean_name_col(F.concat(F.lit("acc_"), clean_name_col(F.col("a.name")))).alias("cleaned"),
-        F.concat(F.lit("account:"), F.col("a.name")).alias("written"),
-        F.array(*[F.lit(x) for x in RESERVED_INSTRUCTION]).alias("reserved"),
-        clean_name_col(F.col("a.name")).alias("plain"),
+    ix_accounts = objects.where(F.col("kind") == "instruction").select(
+        "def_id", "kind", "program_name", "object", "has_fields", F.explode("ix_accounts").alias("a")
+    ).select("def_id", "kind", "program_name", "object", "has_fields", F.lit("account").alias("item"),
+             F.col("a.name").alias("raw"))
+    fields = objects.where(F.col("kind") != "type").select(
+        "def_id", "kind", "program_name", "object", "has_fields", F.explode("fields").alias("f")
+    ).select("def_id", "kind", "program_name", "object", "has_fields", F.lit("field").alias("item"),
+             F.col("f.name").alias("raw"))
+    items = tables.unionByName(ix_accounts).unionByName(fields).checkpoint(eager=True)
+
+    # Clean each distinct written text once, then join the cleaned parts back.
+    texts = items.select(F.col("program_name").alias("t")).unionByName(items.select(F.col("object").alias("t"))).unionByName(
+        items.select(F.col("raw").alias("t"))).where(F.col("t").isNotNull()).distinct()
+    cleaned = texts.select("t", clean_name_col(F.col("t")).alias("c")).checkpoint(eager=True)
+
+    def cleaned_as(src: str, dst: str) -> DataFrame:
+        return cleaned.select(F.col("t").alias(src), F.col("c").alias(dst))
+
+    named = (
+        items.join(cleaned_as("program_name", "c_prog"), "program_name", "left")
+        .join(cleaned_as("object", "c_obj"), "object", "left")
+        .join(cleaned_as("raw", "c_raw"), "raw", "left")
     )
-
-    def field_ids(kind: str, infix: str, reserved: tuple, prefix: str) -> DataFrame:
-        rows = objects.where(F.col("kind") == kind).select(
-            "def_id", table(infix).alias("scope"), F.explode_outer("fields").alias("f")
-        ).where(F.col("f").isNotNull()).select("def_id", "scope", "f", clean_name_col(F.col("f.name")).alias("c"))
-        # Account tables store an ``owner`` field as ``owner_key`` (the base
-        # column ``owner`` holds the owning program), so it does not clash.
-        column = account_field_column_col(F.col("c")) if kind == "account" else F.col("c")
-        return rows.select(
-            "def_id", "scope", column.alias("cleaned"),
-            F.concat(F.lit(prefix), F.col("f.name")).alias("written"),
-            F.array(*[F.lit(x) for x in reserved]).alias("reserved"),
-            column.alias("plain"),
-        )
-
-    ids = reduce(
-        DataFrame.unionByName,
-        [
-            table_ids,
-            ix_accounts,
-            field_ids("instruction", "ix", RESERVED_INSTRUCTION, "arg:"),
-            field_ids("account", "acc", RESERVED_ACCOUNT, ""),
-            field_ids("event", "evt", RESERVED_EVENT, ""),
-        ],
+    table = _bound_length(F.concat(F.col("c_prog"), infix, F.col("c_obj")))
+    column = (
+        F.when(F.col("item") == "account", _bound_length(F.concat(F.lit("acc_"), F.col("c_raw"))))
+        .when(F.col("kind") == "account", account_field_column_col(F.col("c_raw")))
+        .otherwise(F.col("c_raw"))
+    )
+    plain = F.when(F.col("kind") == "account", account_field_column_col(F.col("c_raw"))).otherwise(F.col("c_raw"))
+    reserved = (
+        F.when(F.col("kind") == "instruction", F.array(*[F.lit(x) for x in RESERVED_INSTRUCTION]))
+        .when(F.col("kind") == "event", F.array(*[F.lit(x) for x in RESERVED_EVENT]))
+        .otherwise(F.array(*[F.lit(x) for x in RESERVED_ACCOUNT]))
+    )
+    ids = named.select(
+        "def_id", "item", "kind", "has_fields", "c_obj",
+        F.when(F.col("item") == "table", F.concat(F.col("c_prog"), F.lit(":"), F.col("kind"), F.lit("_tables")))
+        .otherwise(table).alias("scope"),
+        F.when(F.col("item") == "table", table).otherwise(column).alias("cleaned"),
+        plain.alias("plain"), reserved.alias("reserved"), table.alias("table"),
     )
-    collisions = ids.groupBy("def_id", "scope", "cleaned").agg(F.count("*").alias("n")).where(F.col("n") > 1).select(
-        "def_id", F.lit("name_collision").alias("rule"), "scope", F.col("cleaned").alias("name")
+    unresolved = ids.where((F.col("item") == "table") & (F.col("kind") == "account") & ~F.col("has_fields")).select(
+        "def_id", F.lit("unresolved_account").alias("rule"), F.col("table").alias("scope"), F.col("c_obj").alias("name")
     )
-    reserved = ids.where(F.array_contains("reserved", F.col("plain"))).select(
+    collisions = ids.groupBy("def_id", "scope", "cleaned").agg(F.count(F.lit(1)).alias("n")).where(
+        F.col("n") > 1
+    ).select("def_id", F.lit("name_collision").alias("rule"), "scope", F.col("cleaned").alias("name"))
+    reserved_rows = ids.where((F.col("item") != "table") & F.array_contains("reserved", F.col("plain"))).select(
         "def_id", F.lit("reserved_name").alias("rule"), "scope", F.col("plain").alias("name")
     )
-    return reduce(DataFrame.unionByName, [basic_rows, unresolved, collisions, reserved]).dropDuplicates(
+    return reduce(DataFrame.unionByName, [basic_rows, unresolved, collisions, reserved_rows]).dropDuplicates(
         ["def_id", "rule", "scope", "name"]
     )
 
