@@ -35,7 +35,7 @@ from chainsift.operators import decode as dec
 from chainsift.operators import events as ev
 from chainsift.operators import transactions as tx
 from chainsift.plans.program import Programs
-from chainsift.plans.store import TableStore
+from chainsift.plans.store import TableStore, parallel
 
 TX_TABLE = "transactions"
 STATE_TABLE = "indexer_state"
@@ -215,10 +215,12 @@ class BatchIndexer:
 
         self.store.write_tables(batch_id, frames)
         decoded_tables = [o.table for o in progs.objects("instruction") + progs.objects("event")]
-        decoded_n = 0
-        for name in decoded_tables:
+
+        def written_rows(name: str) -> int:
             written = self.store.read_batch(name, batch_id)
-            decoded_n += written.count() if written is not None else 0
+            return written.count() if written is not None else 0
+
+        decoded_n = sum(parallel(written_rows, decoded_tables))
         processed_n = processed.count()
         last = prog.select("last_sig").collect()[0].last_sig if processed_n else None
         outcome = spark.createDataFrame(

@@ -15,12 +15,23 @@ from __future__ import annotations
 
 import os
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch_id"
+WRITERS = 8
+
+
+def parallel(fn, items: list) -> list:
+    """Run ``fn`` over ``items`` on a small thread pool (concurrent Spark
+    jobs); re-raises the first failure."""
+    if len(items) <= 1:
+        return [fn(x) for x in items]
+    with ThreadPoolExecutor(max_workers=min(WRITERS, len(items))) as pool:
+        return list(pool.map(fn, items))
 COMMITS = "_commits"
 
 
@@ -75,8 +86,14 @@ class TableStore:
         return rows.where(F.col(BATCH_COL) == F.lit(batch_id)).drop(BATCH_COL)
 
     def write_tables(self, batch_id: str, frames: dict) -> None:
-        """Write every frame under ``batch_id`` without committing."""
-        for name, df in frames.items():
+        """Write every frame under ``batch_id`` without committing.
+
+        The tables of one batch are independent, so their write jobs are
+        submitted concurrently (Spark schedules jobs of several threads on
+        one context); any failure fails the batch before its commit."""
+
+        def write_one(item) -> None:
+            name, df = item
             (
                 df.withColumn(BATCH_COL, F.lit(batch_id))
                 .write.mode("overwrite")
@@ -85,6 +102,8 @@ class TableStore:
                 .parquet(self.path(name))
             )
 
+        parallel(write_one, list(frames.items()))
+
     def commit(self, batch_id: str) -> None:
         marker = self.spark.createDataFrame([(batch_id, time.time())], f"{BATCH_COL} string, committed_epoch double")
         marker.write.mode("append").parquet(self.path(COMMITS))
