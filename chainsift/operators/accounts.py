@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from chainsift.operators.decode import classify_accounts, render_accounts
-from chainsift.operators.transactions import distinct_transactions, success_col, touched_accounts
+from chainsift.operators.transactions import touched_accounts, transaction_records
 from chainsift.plans.program import Programs
 
 OBSERVATION_KEY = ["pubkey", "slot", "source_kind", "signature", "data"]
@@ -43,9 +43,7 @@ def with_fields_json(classified: DataFrame, programs: Programs) -> DataFrame:
 def refresh_candidates(raw_tx: DataFrame, raw_accounts: DataFrame, programs: Programs) -> DataFrame:
     """Decoded program-owned accounts touched by successful transactions, as
     observed with that signature, before the (pubkey, source_ref) dedupe."""
-    ok_tx = distinct_transactions(raw_tx.select("signature", "slot", "meta")).where(success_col()).select(
-        "signature", F.col("slot").alias("tx_slot")
-    )
+    ok_tx = transaction_records(raw_tx).where(F.col("success")).select("signature", F.col("slot").alias("tx_slot"))
     touched = touched_accounts(raw_tx, programs.ids).select("signature", "pubkey")
     obs = raw_accounts.where(
         (F.col("source_kind") == "transaction") & F.col("owner").isin(programs.ids) & ~F.col("executable")

@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.operators.transactions import distinct_transactions, routing_map
+from chainsift.operators.transactions import routing_map
 from chainsift.plans.program import Programs
 
 _INVOKE = r"\AProgram (\S+) invoke \[[0-9]+\]\z"
@@ -76,9 +76,7 @@ def event_candidates(raw: DataFrame, programs: Programs) -> DataFrame:
     transaction with logs: (signature, slot, blockTime, line, program_id,
     bytes, discriminator, event, reason)."""
     rmap = routing_map(programs, "event")
-    base = distinct_transactions(raw.select("signature", "slot", "blockTime", "meta")).where(
-        F.col("meta.logMessages").isNotNull()
-    )
+    base = raw.select("signature", "slot", "blockTime", "meta").where(F.col("meta.logMessages").isNotNull())
     cands = base.select(
         "signature", "slot", "blockTime",
         F.explode(_fold_logs(F.col("meta.logMessages"), programs.ids)).alias("c"),
@@ -90,7 +88,7 @@ def event_candidates(raw: DataFrame, programs: Programs) -> DataFrame:
         "signature", "slot", "blockTime",
         F.col("c.line").alias("line"), F.col("c.program").alias("program_id"),
         blob.alias("_bytes"), disc.alias("discriminator"), name.alias("event"),
-    ).withColumn(
+    ).distinct().withColumn(
         "reason",
         F.when(F.col("_bytes").isNull(), F.lit("bad_encoding"))
         .when(F.length("_bytes") < 8, F.lit("short_payload"))
@@ -107,9 +105,7 @@ def extract_events(raw: DataFrame, programs: Programs) -> DataFrame:
     program_id, event, payload (bytes after the discriminator), line.
     """
     rmap = routing_map(programs, "event")
-    base = distinct_transactions(raw.select("signature", "slot", "blockTime", "meta")).where(
-        F.col("meta.logMessages").isNotNull()
-    )
+    base = raw.select("signature", "slot", "blockTime", "meta").where(F.col("meta.logMessages").isNotNull())
     cands = _fold_logs(F.col("meta.logMessages"), programs.ids)
 
     def routed(c: Column) -> Column:
@@ -128,4 +124,4 @@ def extract_events(raw: DataFrame, programs: Programs) -> DataFrame:
         F.col("e.program_id").alias("program_id"), F.col("e.event").alias("event"),
         F.expr("substring(e.blob, 9)").alias("payload"),
         F.col("e.line").alias("line"),
-    )
+    ).distinct()

@@ -3,8 +3,11 @@ and discriminator routing.
 
 All of them are narrow (per-row) transformations of the landed nested
 transactions: arrays are walked with Spark's higher-order functions and
-exploded once, so the only shuffle on this path is the dedupe of landed
-copies by signature.
+exploded once.  Landed copies of a signature are identical, so each job
+first projects the few columns it needs (nested schema pruning reads only
+those leaves) and then removes copies with ``distinct()`` on that small
+projection: the one shuffle carries small rows, runs as a hash aggregate,
+and filters on its columns still reach the Parquet scan.
 """
 
 from __future__ import annotations
@@ -37,13 +40,13 @@ def success_col() -> Column:
 
 def transaction_records(raw: DataFrame) -> DataFrame:
     """(signature, slot, block_time, success, err) per distinct signature."""
-    return distinct_transactions(raw.select("signature", "slot", "blockTime", "meta")).select(
+    return raw.select(
         "signature",
         "slot",
         block_time_col(F.col("blockTime")).alias("block_time"),
         success_col().alias("success"),
         F.col("meta.err").alias("err"),
-    )
+    ).distinct()
 
 
 def resolved_keys_col() -> Column:
@@ -57,11 +60,10 @@ def resolved_keys_col() -> Column:
 
 def account_keys(raw: DataFrame) -> DataFrame:
     """(signature, position, pubkey, is_fee_payer) per distinct signature."""
-    base = distinct_transactions(raw.select("signature", "transaction"))
-    return base.select("signature", F.posexplode(resolved_keys_col()).alias("position", "pubkey")).select(
+    return raw.select("signature", F.posexplode(resolved_keys_col()).alias("position", "pubkey")).select(
         "signature", F.col("position").cast("int").alias("position"), "pubkey",
         (F.col("position") == 0).alias("is_fee_payer"),
-    )
+    ).distinct()
 
 
 def _resolve_accounts(accounts: Column, keys: Column) -> Column:
@@ -88,8 +90,6 @@ def flatten_instructions(raw: DataFrame, program_ids: list | None, dedupe: bool
     every landed copy (for key-uniqueness checks).
     """
     base = raw.select("signature", "slot", "blockTime", "transaction", "meta")
-    if dedupe:
-        base = distinct_transactions(base)
     keys = F.col("_keys")
     staged = base.select(
         "signature", "slot", "blockTime",
@@ -125,9 +125,10 @@ def flatten_instructions(raw: DataFrame, program_ids: list | None, dedupe: bool
     if program_ids is not None:
         wanted = F.array(*[F.lit(p) for p in program_ids])
         every = F.filter(every, lambda e: F.array_contains(wanted, e["program_id"]))
-    return staged.select("signature", "slot", "blockTime", F.explode(every).alias("e")).select(
+    rows = staged.select("signature", "slot", "blockTime", F.explode(every).alias("e")).select(
         "signature", "slot", "blockTime", "e.*"
     )
+    return rows.distinct() if dedupe else rows
 
 
 def data_bytes(data: Column) -> Column:
@@ -195,7 +196,7 @@ def touched_accounts(raw: DataFrame, exclude_ids: list) -> DataFrame:
     key array (a transaction lists at most a few hundred keys), so no shuffle
     on (signature, pubkey) is needed.
     """
-    base = distinct_transactions(raw.select("signature", "transaction"))
+    base = raw.select("signature", "transaction")
     indexed = F.transform(resolved_keys_col(), lambda k, i: F.struct(k.alias("pubkey"), i.alias("position")))
     excluded = F.array(*[F.lit(p) for p in exclude_ids]) if exclude_ids else F.array().cast("array<string>")
     kept = F.filter(indexed, lambda e: e["pubkey"].isNull() | ~F.array_contains(excluded, e["pubkey"]))
@@ -208,4 +209,4 @@ def touched_accounts(raw: DataFrame, exclude_ids: list) -> DataFrame:
     )
     return base.select("signature", F.explode(firsts).alias("e")).select(
         "signature", F.col("e.pubkey").alias("pubkey"), F.col("e.position").cast("int").alias("first_position")
-    )
+    ).distinct()
