@@ -40,36 +40,52 @@ def with_fields_json(classified: DataFrame, programs: Programs) -> DataFrame:
     return render_accounts(classified, programs)
 
 
-def refresh_candidates(raw_tx: DataFrame, raw_accounts: DataFrame, programs: Programs) -> DataFrame:
-    """Decoded program-owned accounts touched by successful transactions, as
-    observed with that signature, before the (pubkey, source_ref) dedupe."""
-    ok_tx = transaction_records(raw_tx).where(F.col("success")).select("signature", F.col("slot").alias("tx_slot"))
-    touched = touched_accounts(raw_tx, programs.ids).select("signature", "pubkey")
+def history_candidates(raw_tx: DataFrame, raw_accounts: DataFrame, programs: Programs,
+                       kinds: tuple = ("transaction", "snapshot")) -> DataFrame:
+    """Decoded program-owned observations that enter history, before the
+    (pubkey, source_ref) dedupe, in one pass over the observations:
+
+    * ``transaction`` rows: accounts a successful transaction touched, as
+      observed with that signature; slot = the transaction's slot;
+    * ``snapshot`` rows: program-wide snapshot observations.
+
+    Eligibility is settled with one join before anything is decoded, so each
+    observation is classified and rendered at most once."""
     obs = raw_accounts.where(
-        (F.col("source_kind") == "transaction") & F.col("owner").isin(programs.ids) & ~F.col("executable")
+        F.col("owner").isin(programs.ids) & ~F.col("executable") & F.col("source_kind").isin(*kinds)
     )
-    joined = obs.join(touched, ["signature", "pubkey"], "left_semi").join(ok_tx, "signature")
-    classified = classify_accounts(joined, programs).where(F.col("account_type").isNotNull())
+    if "transaction" in kinds:
+        ok_tx = transaction_records(raw_tx).where(F.col("success")).select("signature", F.col("slot").alias("tx_slot"))
+        eligible = touched_accounts(raw_tx, programs.ids).select("signature", "pubkey").join(ok_tx, "signature")
+        obs = obs.join(eligible, ["signature", "pubkey"], "left").where(
+            (F.col("source_kind") == "snapshot") | F.col("tx_slot").isNotNull()
+        )
+    else:
+        obs = obs.withColumn("tx_slot", F.lit(None).cast("bigint"))
+    classified = classify_accounts(obs, programs).where(F.col("account_type").isNotNull())
+    is_tx = F.col("source_kind") == "transaction"
     return with_fields_json(classified, programs).select(
-        "pubkey", F.concat(F.lit("transaction:"), F.col("signature")).alias("source_ref"),
-        F.col("tx_slot").alias("slot"), "account_type", "owner", "lamports",
-        F.lit("transaction").alias("source_kind"), "signature", "fields_json",
+        "pubkey",
+        F.when(is_tx, F.concat(F.lit("transaction:"), F.col("signature")))
+        .otherwise(F.concat(F.lit("snapshot:"), F.col("slot").cast("string"))).alias("source_ref"),
+        F.when(is_tx, F.col("tx_slot")).otherwise(F.col("slot")).alias("slot"),
+        "account_type", "owner", "lamports",
+        F.when(is_tx, F.lit("transaction")).otherwise(F.lit("snapshot")).alias("source_kind"),
+        F.when(is_tx, F.col("signature")).alias("signature"),
+        "fields_json",
         F.col("slot").alias("observed_slot"), F.lower(F.hex("data")).alias("data_hex"),
     )
 
 
+def refresh_candidates(raw_tx: DataFrame, raw_accounts: DataFrame, programs: Programs) -> DataFrame:
+    """Decoded program-owned accounts touched by successful transactions, as
+    observed with that signature, before the (pubkey, source_ref) dedupe."""
+    return history_candidates(raw_tx, raw_accounts, programs, ("transaction",))
+
+
 def snapshot_candidates(raw_accounts: DataFrame, programs: Programs) -> DataFrame:
     """Decoded program-owned snapshot observations, before dedupe."""
-    obs = raw_accounts.where(
-        (F.col("source_kind") == "snapshot") & F.col("owner").isin(programs.ids) & ~F.col("executable")
-    )
-    classified = classify_accounts(obs, programs).where(F.col("account_type").isNotNull())
-    return with_fields_json(classified, programs).select(
-        "pubkey", F.concat(F.lit("snapshot:"), F.col("slot").cast("string")).alias("source_ref"),
-        "slot", "account_type", "owner", "lamports", F.lit("snapshot").alias("source_kind"),
-        F.lit(None).cast("string").alias("signature"), "fields_json",
-        F.col("slot").alias("observed_slot"), F.lower(F.hex("data")).alias("data_hex"),
-    )
+    return history_candidates(None, raw_accounts, programs, ("snapshot",))
 
 
 def one_per_key(candidates: DataFrame) -> DataFrame:
@@ -129,9 +145,7 @@ def bootstrap_history(latest: DataFrame, history: DataFrame) -> DataFrame:
 def history_from_raw(raw_tx: DataFrame, raw_accounts: DataFrame, programs: Programs) -> DataFrame:
     """Full history built from landed data: refresh rows of successful
     transactions plus snapshot rows, one per (pubkey, source_ref)."""
-    return one_per_key(
-        refresh_candidates(raw_tx, raw_accounts, programs).unionByName(snapshot_candidates(raw_accounts, programs))
-    )
+    return one_per_key(history_candidates(raw_tx, raw_accounts, programs))
 
 
 def unions(frames: list) -> DataFrame:

@@ -169,11 +169,10 @@ class BatchIndexer:
             frames[obj.table] = dec.event_table(events, obj, progs).withColumn("indexed_at", now)
 
         # Account history: successful claimed transactions, plus a snapshot.
-        candidates = acc.refresh_candidates(claimed_raw, self.src.raw_accounts, progs)
         any_processed = processed.limit(1).count() > 0
         take_snapshot = snapshot == "always" or (snapshot == "if_any" and any_processed)
-        if take_snapshot and failed is None and not stopped:
-            candidates = candidates.unionByName(acc.snapshot_candidates(self.src.raw_accounts, progs))
+        kinds = ("transaction", "snapshot") if take_snapshot and failed is None and not stopped else ("transaction",)
+        candidates = acc.history_candidates(claimed_raw, self.src.raw_accounts, progs, kinds)
         fresh = acc.append_history(self.history(exclude_batch=batch_id), acc.one_per_key(candidates)).checkpoint(
             eager=True)
         for obj in progs.objects("account"):

@@ -164,8 +164,7 @@ def dup_keys(spark: SparkSession, folder: str) -> DataFrame:
         F.lit("instruction").alias("check_name"),
         F.concat_ws("|", "signature", F.col("instruction_index").cast("string")).alias("key_text"), "copies",
     )
-    cands = acc.refresh_candidates(raw, src.raw_accounts, src.programs).unionByName(
-        acc.snapshot_candidates(src.raw_accounts, src.programs))
+    cands = acc.history_candidates(raw, src.raw_accounts, src.programs)
     hist = cands.groupBy("pubkey", "source_ref").agg(F.count(F.lit(1)).alias("copies")).select(
         F.lit("history").alias("check_name"), F.concat_ws("|", "pubkey", "source_ref").alias("key_text"), "copies"
     )
