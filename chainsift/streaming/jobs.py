@@ -23,7 +23,8 @@ from chainsift.plans.backfill import BatchIndexer
 from chainsift.plans.store import TableStore
 
 NOTIFICATION_PARTIALS = "notification_partials"
-WINDOW_COUNTS = "hourly_notifications"
+FIRST_DELIVERIES = "first_deliveries"
+WATERMARKS = "delivery_watermarks"
 POOL_LATEST_PARTIALS = "pool_latest_partials"
 TX_TABLE = "transactions"
 
@@ -91,23 +92,52 @@ def merged_notifications(store: TableStore) -> DataFrame:
 # -- hourly counts with a watermark --------------------------------------------
 
 def hourly_notification_counts(spark: SparkSession, source_path: str, store: TableStore, checkpoint: str,
-                               watermark: str = "1 hour") -> DataFrame:
+                               watermark_hours: int = 1) -> DataFrame:
     """Closed one-hour windows of first deliveries: distinct signatures and
-    failed ones.  Each signature counts once (its first delivery, deduped
-    in the state store); notifications later than the watermark are dropped
-    by Spark; windows still open at the end are not emitted."""
-    stream = file_stream(spark, source_path).withColumn("received_at", F.col("received_at").cast("timestamp"))
-    firsts = stream.withWatermark("received_at", watermark).dropDuplicates(["signature"])
-    counts = firsts.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
-        F.count(F.lit(1)).alias("notified"),
-        F.count_if(F.col("err").isNotNull()).alias("failed"),
-    ).select(F.col("w.start").alias("window_start"), "notified", "failed")
+    failed ones.
+
+    Each micro-batch keeps every signature's earliest delivery in the batch
+    (independent of row order inside the batch), drops signatures already
+    seen by earlier batches and first deliveries older than the watermark
+    (the greatest delivery time seen so far minus ``watermark_hours``), and
+    appends them with the batch's greatest delivery time.  Windows are
+    counted on read and only those whose end is at or before the final
+    watermark are returned, so an open window is never reported."""
+    stream = file_stream(spark, source_path)
+    delay = F.expr(f"INTERVAL {int(watermark_hours)} HOURS")
 
     def sink(batch: DataFrame, epoch: int) -> None:
-        store.write(f"hourly-{epoch}", {WINDOW_COUNTS: batch})
+        batch_id = f"hourly-{epoch}"
+        firsts = batch.groupBy("signature").agg(
+            F.min_by(F.struct("received_at", "err"), _first_order("received_at")).alias("f")
+        ).select("signature", F.col("f.received_at").alias("received_at"), F.col("f.err").alias("err"))
+        seen = store.read(FIRST_DELIVERIES, exclude_batch=batch_id)
+        if seen is not None:
+            firsts = firsts.join(seen.select("signature"), "signature", "left_anti")
+        marks = store.read(WATERMARKS, exclude_batch=batch_id)
+        if marks is not None:
+            mark = marks.agg((F.max("max_received_at") - delay).alias("_wm"))
+            firsts = firsts.withColumn("_k", F.lit(1)).join(F.broadcast(mark.withColumn("_k", F.lit(1))), "_k").where(
+                F.col("_wm").isNull() | (F.col("received_at") >= F.col("_wm"))).drop("_k", "_wm")
+        store.write(batch_id, {
+            FIRST_DELIVERIES: firsts,
+            WATERMARKS: batch.agg(F.max("received_at").alias("max_received_at")),
+        })
 
-    run_to_end(counts.writeStream.outputMode("append").foreachBatch(sink), checkpoint)
-    return store.read_or_empty(WINDOW_COUNTS, "window_start timestamp, notified bigint, failed bigint")
+    run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
+    return closed_windows(store, delay)
+
+
+def closed_windows(store: TableStore, delay) -> DataFrame:
+    firsts = store.read_or_empty(FIRST_DELIVERIES, "signature string, received_at timestamp, err string")
+    marks = store.read_or_empty(WATERMARKS, "max_received_at timestamp")
+    mark = marks.agg((F.max("max_received_at") - delay).alias("_wm")).withColumn("_k", F.lit(1))
+    windows = firsts.groupBy(F.window("received_at", "1 hour").alias("w")).agg(
+        F.count(F.lit(1)).alias("notified"), F.count_if(F.col("err").isNotNull()).alias("failed")
+    ).withColumn("_k", F.lit(1))
+    return windows.join(F.broadcast(mark), "_k").where(F.col("w.end") <= F.col("_wm")).select(
+        F.col("w.start").alias("window_start"), "notified", "failed"
+    )
 
 
 # -- claims from a transaction stream -----------------------------------------
