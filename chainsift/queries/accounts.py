@@ -139,7 +139,7 @@ def stats_objects(spark: SparkSession, folder: str) -> DataFrame:
     r = routed(src).where(F.col("reason").isNull())
     ix_ok = None
     for obj in progs.objects("instruction"):
-        _v, ok = dec.decoded_struct(F.col("payload"), obj, progs)
+        ok = F.coalesce(dec.packed_column("payload", obj, progs)["ok"], F.lit(False))
         cond = (F.col("program_id") == obj.program_id) & (F.col("instruction") == obj.name)
         ix_ok = F.when(cond, ok) if ix_ok is None else ix_ok.when(cond, ok)
     ix_counts = r.where(F.coalesce(ix_ok, F.lit(False))).groupBy("program_id", F.col("instruction").alias("object")).agg(
@@ -147,7 +147,7 @@ def stats_objects(spark: SparkSession, folder: str) -> DataFrame:
     evs = events(src)
     ev_ok = None
     for obj in progs.objects("event"):
-        _v, ok = dec.decoded_struct(F.col("payload"), obj, progs)
+        ok = F.coalesce(dec.packed_column("payload", obj, progs)["ok"], F.lit(False))
         cond = (F.col("program_id") == obj.program_id) & (F.col("event") == obj.name)
         ev_ok = F.when(cond, ok) if ev_ok is None else ev_ok.when(cond, ok)
     ev_counts = evs.where(F.coalesce(ev_ok, F.lit(False))).groupBy("program_id", F.col("event").alias("object")).agg(
@@ -160,3 +160,24 @@ def stats_objects(spark: SparkSession, folder: str) -> DataFrame:
     return objects.join(counts, ["program_id", "kind", "object"], "left").select(
         "program_id", "kind", "object", F.coalesce("rows", F.lit(0)).cast("bigint").alias("rows")
     )
+
+
+def page_acc(spark: SparkSession, folder: str) -> DataFrame:
+    """Default page of latest account states: most recently changed slot
+    first, then pubkey, limit 50."""
+    latest = acc.latest_state(history(spark, folder))
+    return q.page(latest, [("slot", "desc"), ("pubkey", "asc")], limit=50).select(
+        "rank", "pubkey", "slot", "account_type", "owner", "lamports", "fields_json"
+    )
+
+
+def page_history(spark: SparkSession, folder: str) -> DataFrame:
+    """History of the busiest receipt account, oldest first (slot then
+    source_ref ascending), limit 20."""
+    hist = history(spark, folder).where(F.col("account_type") == "StakeReceipt")
+    busiest = hist.groupBy("pubkey").agg(F.count(F.lit(1)).alias("_n")).orderBy(
+        F.col("_n").desc(), F.col("pubkey").asc()).limit(1).select("pubkey")
+    rows = hist.join(F.broadcast(busiest), "pubkey")
+    return q.page(rows, [("slot", "asc"), ("source_ref", "asc")], limit=20).select(
+        "rank", "pubkey", "slot", "source_kind", "source_ref", "lamports", "fields_json"
+    )

@@ -169,7 +169,7 @@ def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
     r = routed(src)
     ok_cols = []
     for obj in progs.objects("instruction"):
-        _v, ok = dec.decoded_struct(F.col("payload"), obj, progs)
+        ok = F.coalesce(dec.packed_column("payload", obj, progs)["ok"], F.lit(False))
         ok_cols.append(((F.col("program_id") == obj.program_id) & (F.col("instruction") == obj.name), ok))
     decoded_ok = reduce(lambda acc_, p: acc_.when(p[0], p[1]), ok_cols[1:], F.when(ok_cols[0][0], ok_cols[0][1])) \
         if ok_cols else F.lit(False)
@@ -180,10 +180,10 @@ def decode_rejects(spark: SparkSession, folder: str) -> DataFrame:
         F.col("instruction_index").cast("string").alias("ref"),
         F.coalesce("reason", F.lit("short_payload")).alias("reason"),
     )
-    cands = ev.event_candidates(src.raw_tx, progs)
+    cands = ev.event_candidates(src.raw_tx, progs).withColumn("payload", F.expr("substring(_bytes, 9)"))
     evt_ok = []
     for obj in progs.objects("event"):
-        _v, ok = dec.decoded_struct(F.expr("substring(_bytes, 9)"), obj, progs)
+        ok = F.coalesce(dec.packed_column("payload", obj, progs)["ok"], F.lit(False))
         evt_ok.append(((F.col("program_id") == obj.program_id) & (F.col("event") == obj.name), ok))
     ev_decoded = reduce(lambda a, p: a.when(p[0], p[1]), evt_ok[1:], F.when(evt_ok[0][0], evt_ok[0][1])) \
         if evt_ok else F.lit(False)

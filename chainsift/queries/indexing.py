@@ -224,3 +224,15 @@ def lag_from(idx: BatchIndexer, src) -> DataFrame:
     both = head.withColumn("_k", F.lit(1)).join(last.withColumn("_k", F.lit(1)), "_k")
     return both.select(F.when(F.col("last").isNull(), F.lit(0)).otherwise(
         F.greatest(F.lit(0), F.col("head") - F.col("last"))).alias("lag"))
+
+
+def state_get(spark: SparkSession, folder: str) -> DataFrame:
+    """Point read of the progress state after a listing backfill: the value of
+    last_processed_slot, or no row when the key is absent."""
+    idx = run_listing_backfill(spark, folder)
+    return idx.state().where(F.col("key") == "last_processed_slot").select("key", "value")
+
+
+def run_gauges(spark: SparkSession, folder: str) -> DataFrame:
+    """The gauges among the run counters (last value per name and labels)."""
+    return run_counters(spark, folder).where(F.col("type") == "gauge")

@@ -110,3 +110,11 @@ def gap_union_pending(spark: SparkSession, folder: str) -> DataFrame:
         "signature", F.col("received_at").cast("double").alias("arrival")
     )
     return ls.gap_then_queue(gap, queue).select("signature", "seq", "origin")
+
+
+def pending_distinct(spark: SparkSession, folder: str) -> DataFrame:
+    """Notified signatures queued for processing, each once, in first-arrival
+    order: (signature, first_received_at, seq)."""
+    src = source(spark, folder)
+    firsts = src.notifications.groupBy("signature").agg(F.min("received_at").alias("first_received_at"))
+    return ls.sequence_number(firsts, [F.col("first_received_at").asc(), F.col("signature").asc()], "seq")

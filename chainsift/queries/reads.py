@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from chainsift.operators import query as q
 from chainsift.queries.decode import (
     evt_table_staked,
+    evt_table_unstaked,
     ix_table_configure,
     ix_table_stake,
     ix_table_unstake,
@@ -125,3 +126,47 @@ def correlate_signature(spark: SparkSession, folder: str) -> DataFrame:
         "signature", "instruction_index", "event_index", "ix_amount", "evt_amount",
         F.coalesce(F.col("acc_staker") == F.col("staker"), F.lit(False)).alias("same_staker"),
     )
+
+
+def _busiest(df: DataFrame, column: str) -> DataFrame:
+    """One-row frame with the most frequent value of ``column`` (ties: smallest)."""
+    return df.groupBy(column).agg(F.count(F.lit(1)).alias("_n")).orderBy(
+        F.col("_n").desc(), F.col(column).asc_nulls_last()).limit(1).select(F.col(column).alias("_v"))
+
+
+def filter_eq(spark: SparkSession, folder: str) -> DataFrame:
+    """Equality filter: stake calls of the most frequent staker (exact text)."""
+    stake = ix_table_stake(spark, folder)
+    top = _busiest(stake, "acc_staker")
+    return stake.join(F.broadcast(top), stake["acc_staker"] == F.col("_v")).drop("_v")
+
+
+def filter_range(spark: SparkSession, folder: str) -> DataFrame:
+    """Inclusive range filter: unstake calls with 1000000 <= amount <= 100000000."""
+    return q.apply_filters(ix_table_unstake(spark, folder), {"amount": q.Range(1000000, 100000000)})
+
+
+def filter_range_blank(spark: SparkSession, folder: str) -> DataFrame:
+    """A blank bound adds no condition: stake calls with lock_days >= 30 and an
+    empty upper bound."""
+    return q.apply_filters(ix_table_stake(spark, folder), {"lock_days": q.Range(30, "")})
+
+
+def filter_and(spark: SparkSession, folder: str) -> DataFrame:
+    """All filters AND-ed: successful transactions in slots 305000000..310000000
+    whose block time is known."""
+    rows = q.apply_filters(tx_records(spark, folder), {"success": True, "slot": q.Range(305000000, 310000000)})
+    return rows.where(F.col("block_time").isNotNull())
+
+
+def page_ix(spark: SparkSession, folder: str) -> DataFrame:
+    """Default page of stake calls: newest first (slot, signature,
+    instruction_index descending), limit 50."""
+    keys = [("slot", "desc"), ("signature", "desc"), ("instruction_index", "desc")]
+    return q.page(ix_table_stake(spark, folder), keys, limit=50)
+
+
+def page_evt(spark: SparkSession, folder: str) -> DataFrame:
+    """Default page of Unstaked events: newest first, limit 50, offset 50."""
+    keys = [("slot", "desc"), ("signature", "desc"), ("event_index", "desc")]
+    return q.page(evt_table_unstaked(spark, folder), keys, limit=50, offset=50)
