@@ -173,8 +173,15 @@ class BatchIndexer:
         take_snapshot = snapshot == "always" or (snapshot == "if_any" and any_processed)
         kinds = ("transaction", "snapshot") if take_snapshot and failed is None and not stopped else ("transaction",)
         candidates = acc.history_candidates(claimed_raw, self.src.raw_accounts, progs, kinds)
-        fresh = acc.append_history(self.history(exclude_batch=batch_id), acc.one_per_key(candidates)).checkpoint(
-            eager=True)
+        # A transaction-sourced row is keyed by a signature this run just
+        # claimed, so it cannot already be in history; only snapshot rows are
+        # checked against the committed snapshot rows.
+        batch_rows = acc.one_per_key(candidates)
+        if "snapshot" in kinds:
+            committed_snapshots = self.history(exclude_batch=batch_id).where(F.col("source_kind") == "snapshot")
+            snap = acc.append_history(committed_snapshots, batch_rows.where(F.col("source_kind") == "snapshot"))
+            batch_rows = batch_rows.where(F.col("source_kind") != "snapshot").unionByName(snap)
+        fresh = batch_rows.checkpoint(eager=True)
         for obj in progs.objects("account"):
             mine = fresh.where((F.col("owner") == obj.program_id) & (F.col("account_type") == obj.name))
             frames[history_table(obj)] = mine.withColumn("captured_at", now)
