@@ -16,17 +16,19 @@ def read_definition_files(spark: SparkSession, pattern: str, program_id: str | N
     """One row per file matched by ``pattern`` (for example ``/defs/*.json``).
 
     ``def_id`` is a stable 63-bit hash of the path, ``landed_at`` the file's
-    modification time; ``program_id`` is given by the caller or taken from
-    the definition's ``address`` member.
+    modification time (from the file source's ``_metadata`` column);
+    ``program_id`` is given by the caller or taken from the definition's
+    ``address`` member.
     """
-    files = spark.read.format("binaryFile").load(pattern).select("path", "modificationTime")
-    texts = spark.read.text(pattern, wholetext=True).withColumn("path", F.input_file_name())
-    joined = texts.join(files, "path", "left")
+    texts = spark.read.text(pattern, wholetext=True).select(
+        "value", F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
     pid = F.lit(program_id) if program_id is not None else F.get_json_object("value", "$.address")
-    return joined.select(
-        (F.xxhash64("path") & F.lit(0x7FFFFFFFFFFFFFFF)).alias("def_id"),
+    return texts.select(
+        F.xxhash64("path").bitwiseAND(F.lit(0x7FFFFFFFFFFFFFFF)).alias("def_id"),
         F.col("path").alias("file_name"),
         pid.alias("program_id"),
         F.col("value").alias("idl_json"),
-        F.col("modificationTime").alias("landed_at"),
+        F.col("modified").alias("landed_at"),
     )
