@@ -45,13 +45,14 @@ def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers (like ``--py-files``).
 
     The vectorised functions (base58, wide integers) run in Python workers,
-    which import them from this package.  The package is zipped once per
-    application and registered with ``addPyFile``; where it is already
-    installed on the executors this is harmless.
+    which import them from this package.  In a local session the package is
+    zipped once per application and registered with ``addPyFile``; on a
+    cluster it is installed on the executors (or passed with ``--py-files``)
+    like any other dependency, and nothing is shipped from here.
     """
     sc = spark.sparkContext
     app = sc.applicationId
-    if app in _SHIPPED:
+    if app in _SHIPPED or not sc.master.startswith("local"):
         return
     package_dir = os.path.dirname(os.path.abspath(__file__))
     out_dir = tempfile.mkdtemp(prefix="chainsift-pkg-")
@@ -87,6 +88,10 @@ def work_root(spark: SparkSession) -> str:
     if not current:
         current = spark.conf.get("spark.checkpoint.dir", None)
         if not current:
+            if not spark.sparkContext.master.startswith("local"):
+                raise RuntimeError(
+                    "set spark.checkpoint.dir to a shared folder: tables and lineage cuts are written there"
+                )
             current = tempfile.mkdtemp(prefix="chainsift-")
         spark.sparkContext.setCheckpointDir(current)
         current = spark.sparkContext.getCheckpointDir() or current
