@@ -1,4 +1,4 @@
-"""Compile a Borsh layout into Spark column expressions.
+"""Borsh layouts: type rules, widths, column types and final conversions.
 
 A definition's instruction arguments, event fields and account fields are
 laid out back to back in little-endian Borsh encoding:
@@ -10,29 +10,16 @@ laid out back to back in little-endian Borsh encoding:
 * ``defined`` struct: its fields in order; ``defined`` enum: u8 variant index,
   then the variant's fields
 
-Instead of decoding row by row in Python, the layout is turned into one
-expression tree over the payload ``binary`` column, so decoding runs inside
-the JVM next to the scan.  Offsets are tracked as ``base column + constant``;
-after every field whose width depends on the data, the partial result is bound
-once through a one-element ``transform`` (a let binding), which keeps the
-expression tree linear in the number of fields.
-
-Every decoder yields ``(value, next_offset, ok)``.  ``ok`` turns false when the
-payload is too short, a tag or enum index is out of range, a bool byte is not
-0/1 or text is not valid UTF-8; callers drop (or quarantine) such rows.
-Trailing bytes are ignored.
-
-Public keys stay as raw 32 bytes and integers wider than 64 bits as
-little-endian hex inside the tree; :func:`finalize` turns them into base58 /
-decimal text afterwards with vectorised UDFs (Python functions cannot run
-inside the lambda functions the tree uses).
+This module holds the driver-side type rules (dialect merge, widths, column
+types) and :func:`finalize`, which turns raw key bytes and wide-integer hex
+into base58 / decimal text with vectorised UDFs.  The decoder itself is
+compiled to Spark SQL by :mod:`chainsift.functions.borsh_sql`.
 """
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass
-from typing import Any, Callable
+from typing import Any
 
 import pandas as pd
 from pyspark.sql import Column
@@ -48,7 +35,6 @@ FIXED_WIDTH = {
     "f32": 4, "f64": 8, "publicKey": 32,
 }
 WIDE_INTS = ("u128", "i128", "u256", "i256")
-TWO_POW_53 = 9007199254740992
 
 
 # --------------------------------------------------------------------------
@@ -239,335 +225,6 @@ def min_width(t: Any, types: TypeDefs, _depth: int = 0) -> int:
     return 1
 
 
-# --------------------------------------------------------------------------
-# expression building blocks
-# --------------------------------------------------------------------------
-
-@dataclass
-class Off:
-    """Byte offset = ``base`` (a cheap column, usually a lambda variable) + ``const``."""
-
-    base: Column | None = None
-    const: int = 0
-
-    def col(self) -> Column:
-        if self.base is None:
-            return F.lit(self.const).cast("bigint")
-        return self.base + F.lit(self.const) if self.const else self.base
-
-    def plus(self, k: int) -> "Off":
-        return Off(self.base, self.const + k)
-
-
-def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """Evaluate ``value`` once and hand it to ``body`` (one-element transform)."""
-    return F.get(F.transform(F.array(value), body), 0)
-
-
-def _avail(L: Column, off: Off, width: int | Column) -> Column:
-    w = F.lit(width) if isinstance(width, int) else width
-    return off.col() + w <= L
-
-
-def _hex_at(b: Column, off: Off, width: int) -> Column:
-    return F.hex(F.substring(b, (off.col() + 1).cast("int"), F.lit(width)))
-
-
-def _le_hex(b: Column, off: Off, width: int) -> Column:
-    """Hex text of ``width`` bytes at ``off`` in big-endian digit order."""
-    h = _hex_at(b, off, width)
-    if width == 1:
-        return h
-    return let(h, lambda x: F.concat(*[F.substring(x, 2 * (width - 1 - i) + 1, 2) for i in range(width)]))
-
-
-def read_uint(b: Column, L: Column, off: Off, width: int) -> Column:
-    """Unsigned little-endian integer as bigint (width <= 4) or decimal(20,0)."""
-    digits = F.conv(_le_hex(b, off, width), 16, 10)
-    typ = "decimal(20,0)" if width == 8 else "bigint"
-    return F.when(_avail(L, off, width), digits.cast(typ))
-
-
-def read_int(b: Column, L: Column, off: Off, width: int) -> Column:
-    """Signed (two's complement) little-endian integer."""
-    if width == 8:
-        return F.when(_avail(L, off, 8), F.conv(_le_hex(b, off, 8), 16, -10).cast("decimal(20,0)"))
-    u = F.conv(_le_hex(b, off, width), 16, 10).cast("bigint")
-    half = 1 << (8 * width - 1)
-    return F.when(_avail(L, off, width), F.when(u >= F.lit(half), u - F.lit(2 * half)).otherwise(u))
-
-
-def read_float(b: Column, L: Column, off: Off, width: int) -> Column:
-    """IEEE-754 little-endian float or double, rebuilt from its bit fields."""
-    exp_bits, man_bits = (8, 23) if width == 4 else (11, 52)
-    bias = (1 << (exp_bits - 1)) - 1
-    # Signed 64-bit view of the bits (f64) or the plain 32-bit value (f32).
-    bits = F.conv(_le_hex(b, off, width), 16, -10 if width == 8 else 10).cast("bigint")
-
-    def build(x: Column) -> Column:
-        sign = F.shiftrightunsigned(x, width * 8 - 1).bitwiseAND(F.lit(1))
-        expo = F.shiftright(x, man_bits).bitwiseAND(F.lit((1 << exp_bits) - 1)).cast("int")
-        mant = x.bitwiseAND(F.lit((1 << man_bits) - 1)).cast("double")
-        frac = mant / F.lit(float(2 ** man_bits))
-        magnitude = (
-            F.when(expo == 0, frac * F.pow(F.lit(2.0), F.lit(1 - bias)))
-            .when(expo == (1 << exp_bits) - 1, F.when(mant == 0, F.lit(float("inf"))).otherwise(F.lit(float("nan"))))
-            .otherwise((F.lit(1.0) + frac) * F.pow(F.lit(2.0), (expo - F.lit(bias)).cast("double")))
-        )
-        return F.when(sign == 1, -magnitude).otherwise(magnitude)
-
-    return F.when(_avail(L, off, width), let(bits, build))
-
-
-@dataclass
-class Dec:
-    value: Column
-    next: Off
-    ok: Column
-    simple: bool = True  # next offset is cheap to repeat (static or variable + constant)
-    packed: Column | None = None  # struct<v, n, ok> computed once, when not simple
-
-    def pack(self) -> Column:
-        """The decoder's result as one struct expression, to bind once."""
-        if self.packed is not None:
-            return self.packed
-        return F.struct(self.value.alias("v"), self.next.col().alias("n"), self.ok.alias("ok"))
-
-
-def _from_packed(packed: Column) -> Dec:
-    return Dec(packed["v"], Off(packed["n"]), F.coalesce(packed["ok"], F.lit(False)), simple=False, packed=packed)
-
-
-class LayoutCompiler:
-    """Turns definition types into decode expressions over one payload column."""
-
-    def __init__(self, types: TypeDefs, max_depth: int = 16):
-        self.types = types
-        self.max_depth = max_depth
-
-    # -- scalars ----------------------------------------------------------
-    def decode(self, t: Any, b: Column, L: Column, off: Off, depth: int = 0) -> Dec:
-        t = normalize_type(t)
-        if depth > self.max_depth:
-            return Dec(F.lit(None).cast("string"), off, F.lit(False))
-        if isinstance(t, str):
-            return self._primitive(t, b, L, off)
-        if isinstance(t, dict):
-            if "option" in t:
-                return self._option(t["option"], b, L, off, 1, depth)
-            if "coption" in t:
-                return self._option(t["coption"], b, L, off, 4, depth)
-            if "vec" in t:
-                return self._vec(t["vec"], b, L, off, depth)
-            if "array" in t and isinstance(t["array"], list) and len(t["array"]) == 2:
-                return self._array(t["array"][0], int(t["array"][1]), b, L, off, depth)
-            name = defined_name(t)
-            if name is not None:
-                entry = self.types.resolve(name)
-                if entry is not None and entry.get("kind") == "enum":
-                    return self._enum(entry.get("variants", []) or [], b, L, off, depth)
-                fields = self.types.struct_fields(name)
-                if fields is not None:
-                    return self.decode_fields(
-                        [(f.get("name"), f.get("type")) for f in fields], b, L, off, depth + 1
-                    )
-        # Unknown type: nothing can be decoded after it.
-        return Dec(F.lit(None).cast("string"), off, F.lit(False))
-
-    def _primitive(self, t: str, b: Column, L: Column, off: Off) -> Dec:
-        if t == "bool":
-            byte = read_uint(b, L, off, 1)
-            return Dec(byte == 1, off.plus(1), F.coalesce(byte.isin(0, 1), F.lit(False)))
-        if t in ("u8", "u16", "u32", "u64"):
-            w = FIXED_WIDTH[t]
-            v = read_uint(b, L, off, w)
-            v = v.cast({1: "smallint", 2: "int", 4: "bigint", 8: "decimal(20,0)"}[w])
-            return Dec(v, off.plus(w), _avail(L, off, w))
-        if t in ("i8", "i16", "i32", "i64"):
-            w = FIXED_WIDTH[t]
-            v = read_int(b, L, off, w)
-            v = v.cast({1: "smallint", 2: "smallint", 4: "int", 8: "decimal(20,0)"}[w])
-            return Dec(v, off.plus(w), _avail(L, off, w))
-        if t in WIDE_INTS:
-            w = FIXED_WIDTH[t]
-            v = F.when(_avail(L, off, w), F.lower(_le_hex(b, off, w)))
-            return Dec(v, off.plus(w), _avail(L, off, w))
-        if t in ("f32", "f64"):
-            w = FIXED_WIDTH[t]
-            return Dec(read_float(b, L, off, w), off.plus(w), _avail(L, off, w))
-        if t == "publicKey":
-            v = F.when(_avail(L, off, 32), F.substring(b, (off.col() + 1).cast("int"), F.lit(32)))
-            return Dec(v, off.plus(32), _avail(L, off, 32))
-        if t in ("string", "bytes"):
-            n = read_uint(b, L, off, 4)
-
-            def body(x: Column) -> Column:
-                fits = _avail(L, off, 4) & (off.col() + F.lit(4) + x <= L)
-                raw = F.when(fits, F.substring(b, (off.col() + 5).cast("int"), x.cast("int")))
-                if t == "string":
-                    text = raw.cast("string")
-                    ok = fits & F.coalesce(F.is_valid_utf8(text), F.lit(False))
-                    value = F.when(ok, text)
-                else:
-                    ok = fits
-                    value = raw
-                nxt = F.when(ok, off.col() + F.lit(4) + x).otherwise(L + 1)
-                return F.struct(value.alias("v"), nxt.alias("n"), F.coalesce(ok, F.lit(False)).alias("ok"))
-
-            return _from_packed(let(F.coalesce(n, F.lit(0).cast("bigint")), body))
-        return Dec(F.lit(None).cast("string"), off, F.lit(False))
-
-    # -- composites -------------------------------------------------------
-    def _option(self, inner: Any, b: Column, L: Column, off: Off, tag_width: int, depth: int) -> Dec:
-        tag = read_uint(b, L, off, tag_width)
-        some = self.decode(inner, b, L, off.plus(tag_width), depth + 1)
-
-        def body(s: Column) -> Column:
-            ok = F.coalesce(tag.isin(0, 1), F.lit(False)) & ((tag == 0) | s["ok"])
-            ok = F.coalesce(ok, F.lit(False))
-            nxt = F.when(~ok, L + 1).when(tag == 1, s["n"]).otherwise(off.col() + F.lit(tag_width))
-            return F.struct(F.when(tag == 1, s["v"]).alias("v"), nxt.alias("n"), ok.alias("ok"))
-
-        return _from_packed(let(some.pack(), body))
-
-    def _elements(self, elem: Any, count: Column, start: Off, b: Column, L: Column, depth: int) -> Column:
-        """Decode ``count`` consecutive elements; returns struct<v, n, ok>."""
-        w = static_width(elem, self.types)
-        seq = F.when(count > 0, F.sequence(F.lit(0).cast("bigint"), count - 1)).otherwise(
-            F.array().cast("array<bigint>")
-        )
-        if w is not None:
-            fits = start.col() + count * F.lit(w) <= L
-
-            def per(i: Column) -> Column:
-                d = self.decode(elem, b, L, Off(start.col() + i * F.lit(w)), depth + 1)
-                return F.struct(d.value.alias("v"), d.ok.alias("ok"))
-
-            decoded = F.transform(F.when(fits, seq).otherwise(F.array().cast("array<bigint>")), per)
-
-            def finish(arr: Column) -> Column:
-                ok = fits & F.forall(arr, lambda e: e["ok"])
-                return F.struct(
-                    F.when(ok, F.transform(arr, lambda e: e["v"])).alias("v"),
-                    F.when(ok, start.col() + count * F.lit(w)).otherwise(L + 1).alias("n"),
-                    F.coalesce(ok, F.lit(False)).alias("ok"),
-                )
-
-            return let(decoded, finish)
-        inner_type = _inner_type_text(elem, self.types)
-        smallest = max(min_width(elem, self.types), 1)
-        plausible = start.col() + count * F.lit(smallest) <= L
-        init = F.struct(
-            start.col().alias("n"),
-            F.lit(True).alias("ok"),
-            F.array().cast(f"array<{inner_type}>").alias("vals"),
-        ).cast(f"struct<n:bigint,ok:boolean,vals:array<{inner_type}>>")
-
-        def step(acc: Column, _i: Column) -> Column:
-            d = self.decode(elem, b, L, Off(acc["n"]), depth + 1)
-
-            def body(r: Column) -> Column:
-                good = acc["ok"] & r["ok"]
-                return F.struct(
-                    F.when(good, r["n"]).otherwise(L + 1).alias("n"),
-                    F.coalesce(good, F.lit(False)).alias("ok"),
-                    F.concat(acc["vals"], F.array(r["v"].cast(inner_type))).alias("vals"),
-                )
-
-            return let(d.pack(), body)
-
-        folded = F.aggregate(F.when(plausible, seq).otherwise(F.array().cast("array<bigint>")), init, step)
-
-        def finish_var(f: Column) -> Column:
-            ok = F.coalesce(plausible & f["ok"], F.lit(False))
-            return F.struct(F.when(ok, f["vals"]).alias("v"), F.when(ok, f["n"]).otherwise(L + 1).alias("n"),
-                            ok.alias("ok"))
-
-        return let(folded, finish_var)
-
-    def _vec(self, elem: Any, b: Column, L: Column, off: Off, depth: int) -> Dec:
-        count = read_uint(b, L, off, 4)
-
-        def body(c: Column) -> Column:
-            res = self._elements(elem, c, off.plus(4), b, L, depth)
-
-            def fin(r: Column) -> Column:
-                ok = F.coalesce(_avail(L, off, 4) & r["ok"], F.lit(False))
-                return F.struct(F.when(ok, r["v"]).alias("v"), F.when(ok, r["n"]).otherwise(L + 1).alias("n"),
-                                ok.alias("ok"))
-
-            return let(res, fin)
-
-        return _from_packed(let(F.coalesce(count, F.lit(0).cast("bigint")), body))
-
-    def _array(self, elem: Any, n: int, b: Column, L: Column, off: Off, depth: int) -> Dec:
-        res = self._elements(elem, F.lit(n).cast("bigint"), off, b, L, depth)
-        w = static_width(elem, self.types)
-        if w is not None:
-            return Dec(res["v"], off.plus(w * n), F.coalesce(res["ok"], F.lit(False)))
-        return _from_packed(res)
-
-    def _enum(self, variants: list, b: Column, L: Column, off: Off, depth: int) -> Dec:
-        tag = read_uint(b, L, off, 1)
-        names = [v.get("name") for v in variants]
-        in_range = F.coalesce(tag < F.lit(len(names)), F.lit(False))
-        if all(not v.get("fields") for v in variants):
-            value = F.when(in_range, F.element_at(F.array(*[F.lit(n) for n in names]), (tag + 1).cast("int")))
-            return Dec(value, off.plus(1), in_range)
-        # Variants carrying data: decode the chosen variant's fields and show
-        # them as JSON text {"Variant": {...}}; unit variants stay plain names.
-        values, nexts, oks = [], [], []
-        for i, v in enumerate(variants):
-            fields = v.get("fields") or []
-            if not fields:
-                values.append((i, F.lit(v.get("name"))))
-                nexts.append((i, off.col() + 1))
-                oks.append((i, F.lit(True)))
-                continue
-            named = all(isinstance(f, dict) and "name" in f for f in fields)
-            pairs = [(f["name"], f["type"]) for f in fields] if named else [(str(k), f) for k, f in enumerate(fields)]
-            d = self.decode_fields(pairs, b, L, off.plus(1), depth + 1)
-            values.append((i, F.to_json(F.struct(d.value.alias(str(v.get("name")))))))
-            nexts.append((i, d.next.col()))
-            oks.append((i, d.ok))
-
-        def case(pairs: list, default: Column) -> Column:
-            expr = None
-            for i, c in pairs:
-                expr = F.when(tag == i, c) if expr is None else expr.when(tag == i, c)
-            return expr.otherwise(default)
-
-        ok = in_range & case(oks, F.lit(False))
-        return Dec(
-            F.when(ok, case(values, F.lit(None).cast("string"))),
-            Off(F.when(ok, case(nexts, L + 1)).otherwise(L + 1)),
-            F.coalesce(ok, F.lit(False)),
-            simple=False,
-        )
-
-    def decode_fields(self, fields: list, b: Column, L: Column, off: Off, depth: int = 0) -> Dec:
-        """Decode named fields in order into one struct (cleaned field names)."""
-        from chainsift.functions.names import clean_name
-
-        def go(rest: list, cur: Off, done: list, ok: Column) -> Column:
-            if not rest:
-                struct = F.struct(*[v.alias(n) for n, v in done]) if done else F.struct(F.lit(None).alias("_"))
-                return F.struct(struct.alias("v"), cur.col().alias("n"), ok.alias("ok"))
-            (name, typ), tail = rest[0], rest[1:]
-            d = self.decode(typ, b, L, cur, depth)
-            col_name = clean_name(str(name))
-            if d.simple:
-                return go(tail, d.next, done + [(col_name, d.value)], ok & d.ok)
-            return let(d.pack(), lambda x: go(tail, Off(x["n"]), done + [(col_name, x["v"])], ok & x["ok"]))
-
-        res = go(list(fields), off, [], F.lit(True))
-        widths = [static_width(t, self.types) for _, t in fields]
-        if all(w is not None for w in widths):
-            # Fixed layout: the end offset is known without looking at the data.
-            return Dec(res["v"], off.plus(sum(widths)), F.coalesce(res["ok"], F.lit(False)))
-        return _from_packed(res)
-
-
 # --------------------------------------------------------------------------
 # post-processing outside lambdas: keys to base58, wide integers to decimal
 # --------------------------------------------------------------------------
@@ -655,13 +312,3 @@ def needs_finalize(t: Any, types: TypeDefs, _depth: int = 0) -> bool:
         if fields:
             return any(needs_finalize(f.get("type"), types, _depth + 1) for f in fields)
     return False
-
-
-def type_from_json(text: str | None) -> Any:
-    """Parse a catalogue ``field_type`` JSON text."""
-    if text is None:
-        return None
-    try:
-        return json.loads(text)
-    except ValueError:
-        return None

@@ -11,22 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions.borsh import LayoutCompiler, Off, finalize
+from chainsift.functions.borsh import finalize
+from chainsift.functions.borsh_sql import struct_sql
 from chainsift.functions.names import clean_name
 from chainsift.operators.transactions import block_time_col
 from chainsift.plans.program import ObjectSpec, Programs
 
 
-def decoded_struct(payload: Column, obj: ObjectSpec, programs: Programs) -> tuple[Column, Column]:
-    """(struct of cleaned field names, ok) decoded from ``payload``."""
-    spec = programs.by_id[obj.program_id]
-    compiler = LayoutCompiler(spec.types)
-    length = F.length(payload).cast("bigint")
-    d = compiler.decode_fields(obj.fields, payload, length, Off(), 0)
-    ok = payload.isNotNull() & d.ok
-    return d.value, F.coalesce(ok, F.lit(False))
-
-
 def field_columns(struct_col: str, obj: ObjectSpec, programs: Programs) -> list:
     """Final field columns (keys as base58, wide integers as text), named as
     in the object's generated table."""
@@ -55,17 +46,12 @@ def _key(obj: ObjectSpec, programs: Programs, *parts) -> tuple:
     return (id(programs), obj.program_id, obj.kind, obj.name, *parts)
 
 
-def packed_struct(payload: Column, obj: ObjectSpec, programs: Programs) -> Column:
-    """struct<v: decoded fields, n: end offset, ok> decoded once from ``payload``."""
-    spec = programs.by_id[obj.program_id]
-    compiler = LayoutCompiler(spec.types)
-    length = F.length(payload).cast("bigint")
-    return compiler.decode_fields(obj.fields, payload, length, Off(), 0).pack()
-
-
 def packed_column(column: str, obj: ObjectSpec, programs: Programs) -> Column:
-    """:func:`packed_struct` over a named payload column, built once per object."""
-    return _memo(_key(obj, programs, "packed", column), lambda: packed_struct(F.col(column), obj, programs))
+    """struct<v: decoded fields, n: end offset, ok> decoded from the binary
+    column ``column``; the decoder is compiled once per object to one SQL
+    expression and reused by every job of the session."""
+    types = programs.by_id[obj.program_id].types
+    return _memo(_key(obj, programs, "packed", column), lambda: F.expr(struct_sql(obj.fields, types, column)))
 
 
 def with_decoded(df: DataFrame, payload: str, obj: ObjectSpec, programs: Programs) -> DataFrame:

@@ -12,7 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainsift.functions import base58 as b58
-from chainsift.functions.borsh import LayoutCompiler, Off, TypeDefs, finalize
+from chainsift.functions.borsh import TypeDefs, finalize
+from chainsift.functions.borsh_sql import struct_sql
 from chainsift.functions.jsonview import json_object
 from chainsift.functions.names import clean_name, clean_name_col
 
@@ -126,8 +127,7 @@ def encode_row(rng: random.Random) -> tuple[bytes, dict]:
 
 def decode_frame(spark, payloads: list):
     df = spark.createDataFrame([(i, p) for i, p in enumerate(payloads)], "i int, p binary")
-    d = LayoutCompiler(TYPES).decode_fields(FIELDS, F.col("p"), F.length("p").cast("bigint"), Off(), 0)
-    staged = df.select("i", d.pack().alias("r"))
+    staged = df.select("i", F.expr(struct_sql(FIELDS, TYPES, "p")).alias("r"))
     cols = [finalize(t, F.col("r.v")[n], TYPES).alias(n) for n, t in FIELDS]
     return {r.i: r for r in staged.select("i", F.col("r.ok").alias("ok"), *cols).collect()}
 
