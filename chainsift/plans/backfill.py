@@ -150,14 +150,24 @@ class BatchIndexer:
             processed = ranked.where(F.col("_seq") <= F.lit(stop_after)).drop("_seq")
         processed = processed.checkpoint(eager=True)
 
-        committed = self.transactions(exclude_batch=batch_id).select("signature")
-        claimed = processed.join(committed, "signature", "left_anti")
+        # A signature has one slot, so only committed rows inside the batch's
+        # slot range can collide with it: the bounds (two numbers) become a
+        # range filter that reaches the Parquet scan of the committed table.
+        bounds = processed.join(raw.select("signature", "slot"), "signature").agg(
+            F.min("slot").alias("lo"), F.max("slot").alias("hi")
+        ).collect()[0]
+        committed = self.transactions(exclude_batch=batch_id)
+        if bounds.lo is not None:
+            committed = committed.where(F.col("slot").between(int(bounds.lo), int(bounds.hi)))
+        claimed = processed.join(committed.select("signature"), "signature", "left_anti")
         claimed_raw = raw.join(claimed.select("signature"), "signature", "left_semi").dropDuplicates(["signature"])
         claimed_raw = claimed_raw.checkpoint(eager=True)
         now = F.current_timestamp()
 
         frames: dict = {}
-        frames[TX_TABLE] = tx.transaction_records(claimed_raw).withColumn("indexed_at", now)
+        # Sorted by slot inside each file, so row-group statistics prune the
+        # slot-range reads of later claims.
+        frames[TX_TABLE] = tx.transaction_records(claimed_raw).withColumn("indexed_at", now).sortWithinPartitions("slot")
 
         routed = tx.route_instructions(tx.flatten_instructions(claimed_raw, progs.ids), progs).where(
             F.col("reason").isNull()

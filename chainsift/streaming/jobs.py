@@ -149,11 +149,16 @@ def claim_stream(spark: SparkSession, source_path: str, store: TableStore, check
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch_id = f"claim-{epoch}"
-        records = tx.transaction_records(batch)
+        records = tx.transaction_records(batch).checkpoint(eager=True)
         committed = store.read(TX_TABLE, exclude_batch=batch_id)
         if committed is not None:
+            # Only committed rows in the micro-batch's slot range can collide.
+            bounds = records.agg(F.min("slot").alias("lo"), F.max("slot").alias("hi")).collect()[0]
+            if bounds.lo is not None:
+                committed = committed.where(F.col("slot").between(int(bounds.lo), int(bounds.hi)))
             records = records.join(committed.select("signature"), "signature", "left_anti")
-        store.write(batch_id, {TX_TABLE: records.withColumn("indexed_at", F.current_timestamp())})
+        rows = records.withColumn("indexed_at", F.current_timestamp()).sortWithinPartitions("slot")
+        store.write(batch_id, {TX_TABLE: rows})
 
     run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
     return store.read_or_empty(
