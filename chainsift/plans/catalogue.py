@@ -396,7 +396,8 @@ class Catalogue:
 
     def discriminators(self) -> DataFrame:
         if self._discriminators is None:
-            self._discriminators = object_discriminators(self.chosen).checkpoint(eager=True)
+            self._discriminators = object_discriminators(
+                self.chosen.select("def_id", "program_id", "d")).checkpoint(eager=True)
         return self._discriminators
 
     def revisions(self) -> DataFrame:

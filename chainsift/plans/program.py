@@ -111,8 +111,17 @@ def collect_specs(cat: Catalogue, landings: DataFrame) -> dict:
 
     frame = landings.select("def_id", "program_id", "program_name", "version", "d")
     heads = frame.select("def_id", "program_id", "program_name", "version").collect()
-    catalogue = catalogue_from(frame).collect()
-    discs = object_discriminators(frame.withColumn("_d", F.col("def_id"))).collect()
+    if landings is cat.chosen:
+        # The chosen landings' catalogue and discriminators are already
+        # computed (and checkpointed) by the catalogue itself.
+        catalogue = cat.catalogue.collect()
+        discs = cat.discriminators().withColumn(
+            "_d", F.col("program_id")).collect()
+        by_program = {h.program_id: h.def_id for h in heads}
+        discs = [d.asDict() | {"_d": by_program[d.program_id]} for d in discs]
+    else:
+        catalogue = catalogue_from(frame).collect()
+        discs = [d.asDict() for d in object_discriminators(frame.withColumn("_d", F.col("def_id"))).collect()]
     types = _types_lookup(frame.select("def_id", "d")).select(
         "def_id", "type_name", "type_kind",
         F.transform(
@@ -138,9 +147,9 @@ def collect_specs(cat: Catalogue, landings: DataFrame) -> dict:
         spec.types.defs[t.type_name] = entry
     objs: dict = {}
     for d in discs:
-        spec = specs[d._d]
-        objs[(d._d, d.kind, d.object)] = ObjectSpec(
-            spec.program_id, spec.name, d.kind, d.object, d.position, d.discriminator, d.explicit
+        spec = specs[d["_d"]]
+        objs[(d["_d"], d["kind"], d["object"])] = ObjectSpec(
+            spec.program_id, spec.name, d["kind"], d["object"], d["position"], d["discriminator"], d["explicit"]
         )
     kinds = {"instruction_account": "instruction", "instruction_arg": "instruction",
              "account_field": "account", "event_field": "event"}
