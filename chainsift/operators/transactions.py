@@ -21,11 +21,6 @@ from chainsift.plans.program import Programs
 INNER_GROUP_STRIDE = 1000
 
 
-def distinct_transactions(raw: DataFrame) -> DataFrame:
-    """One landed row per signature (landed copies of a signature are alike)."""
-    return raw.dropDuplicates(["signature"])
-
-
 def block_time_col(blocktime: Column) -> Column:
     """Epoch seconds to a UTC timestamp; null and 0 mean unknown."""
     return F.when(blocktime.isNull() | (blocktime == 0), F.lit(None).cast("timestamp")).otherwise(

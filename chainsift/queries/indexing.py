@@ -140,14 +140,8 @@ def stats_full(spark: SparkSession, folder: str) -> DataFrame:
 def lag_slots(spark: SparkSession, folder: str) -> DataFrame:
     """How far the listing backfill lags behind the newest listed slot."""
     src = source(spark, folder)
-    idx = run_listing_backfill(spark, folder)
-    head = src.raw_signatures.agg(F.max("slot").alias("head"))
-    last = idx.state().where(F.col("key") == "last_processed_slot").agg(
-        F.max(F.col("value").cast("bigint")).alias("last")
-    )
-    both = head.withColumn("_k", F.lit(1)).join(last.withColumn("_k", F.lit(1)), "_k")
-    lag = F.when(F.col("last").isNull(), F.lit(0)).otherwise(F.greatest(F.lit(0), F.col("head") - F.col("last")))
-    return both.select("head", "last", lag.cast("bigint").alias("lag"), (lag >= WARN_SLOTS).alias("warn"))
+    return lag_from(run_listing_backfill(spark, folder), src).select(
+        "head", "last", "lag", (F.col("lag") >= WARN_SLOTS).alias("warn"))
 
 
 def dup_keys(spark: SparkSession, folder: str) -> DataFrame:
@@ -219,11 +213,13 @@ def run_counters(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def lag_from(idx: BatchIndexer, src) -> DataFrame:
+    """head = newest listed slot, last = last processed slot, lag = max(0,
+    head - last), 0 when nothing was processed."""
     head = src.raw_signatures.agg(F.max("slot").alias("head"))
     last = idx.state().where(F.col("key") == "last_processed_slot").agg(F.max(F.col("value").cast("bigint")).alias("last"))
     both = head.withColumn("_k", F.lit(1)).join(last.withColumn("_k", F.lit(1)), "_k")
-    return both.select(F.when(F.col("last").isNull(), F.lit(0)).otherwise(
-        F.greatest(F.lit(0), F.col("head") - F.col("last"))).alias("lag"))
+    lag = F.when(F.col("last").isNull(), F.lit(0)).otherwise(F.greatest(F.lit(0), F.col("head") - F.col("last")))
+    return both.select("head", "last", lag.cast("bigint").alias("lag"))
 
 
 def state_get(spark: SparkSession, folder: str) -> DataFrame:

@@ -130,3 +130,24 @@ def test_catalogue_facts(spark, sf001):
     evolved = {(r.table_name, r.column_name): r for r in cq.evolve_union(spark, sf001).collect()}
     assert evolved[("tidepool_evt_unstaked", "penalty")].first_revision == 2
     assert evolved[("tidepool_ix_sweep", "limit")].is_current
+
+
+def test_column_types_and_layout(spark, sf001):
+    types = {(r.object, r.field): r.spark_type for r in cq.catalogue_types(spark, sf001).collect()}
+    assert types[("configure", "newFeeBps")] == "int"
+    assert types[("configure", "tags")] == "array<string>"
+    assert types[("configure", "status")] == "string"
+    assert types[("Pool", "totalStaked")] == "decimal(20,0)"
+    assert types[("Entry", "badges")] == "array<smallint>"
+    assert types[("Entry", "nickname")] == "string"
+    assert types[("register", "weight")] == "bigint"
+    layout = {}
+    for r in cq.table_layout(spark, sf001).collect():
+        layout.setdefault(r.table_name, []).append((r.position, r.column_name, r.spark_type, r.is_base))
+    stake = [c for _, c, _, _ in sorted(layout["tidepool_ix_stake"])]
+    assert stake == ["signature", "slot", "block_time", "instruction_index", "acc_pool", "acc_staker", "acc_receipt",
+                     "acc_staker_token", "acc_token_program", "amount", "lock_days", "indexed_at"]
+    history = [c for _, c, _, _ in sorted(layout["tidepool_acc_stake_receipt_history"])]
+    assert history[:7] == ["pubkey", "slot", "owner", "lamports", "source_kind", "source_ref", "signature"]
+    assert history[-1] == "captured_at" and "owner_key" in history
+    assert {"transactions", "indexer_state", "schema_revisions"} <= set(layout)
