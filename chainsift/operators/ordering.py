@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsift.session import work_root
+from chainsift.session import cut_lineage
 
 _LOW_BITS = (1 << 33) - 1
 
@@ -25,16 +25,15 @@ def sequence_number(df: DataFrame, order: list, name: str = "seq", group: list |
     sort Columns), restarting per ``group`` when given.  Sort keys must be
     unique within a group for the numbering to be deterministic."""
     spark = df.sparkSession
-    work_root(spark)
     group = group or []
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = [F.col(g) for g in group] + list(order)
-    tagged = (
+    tagged = cut_lineage(
         df.repartitionByRange(n, *keys)
         .sortWithinPartitions(*keys)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id().bitwiseAND(F.lit(_LOW_BITS)))
-    ).checkpoint(eager=True)
+    )
     gcols = [F.col(g) for g in group]
     stats = tagged.groupBy("_pid", *group).agg(F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
     w = Window.partitionBy(*gcols).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1) if group else \

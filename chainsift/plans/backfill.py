@@ -36,6 +36,7 @@ from chainsift.operators import events as ev
 from chainsift.operators import transactions as tx
 from chainsift.plans.program import Programs
 from chainsift.plans.store import TableStore, parallel
+from chainsift.session import cut_lineage
 
 TX_TABLE = "transactions"
 STATE_TABLE = "indexer_state"
@@ -148,7 +149,7 @@ class BatchIndexer:
             total = processed.count()
             stopped = stop_after < total
             processed = ranked.where(F.col("_seq") <= F.lit(stop_after)).drop("_seq")
-        processed = processed.checkpoint(eager=True)
+        processed = cut_lineage(processed)
 
         # A signature has one slot, so only committed rows inside the batch's
         # slot range can collide with it: the bounds (two numbers) become a
@@ -161,7 +162,7 @@ class BatchIndexer:
             committed = committed.where(F.col("slot").between(int(bounds.lo), int(bounds.hi)))
         claimed = processed.join(committed.select("signature"), "signature", "left_anti")
         claimed_raw = raw.join(claimed.select("signature"), "signature", "left_semi").dropDuplicates(["signature"])
-        claimed_raw = claimed_raw.checkpoint(eager=True)
+        claimed_raw = cut_lineage(claimed_raw)
         now = F.current_timestamp()
 
         frames: dict = {}
@@ -169,10 +170,10 @@ class BatchIndexer:
         # slot-range reads of later claims.
         frames[TX_TABLE] = tx.transaction_records(claimed_raw).withColumn("indexed_at", now).sortWithinPartitions("slot")
 
-        routed = tx.route_instructions(tx.flatten_instructions(claimed_raw, progs.ids), progs).where(
+        routed = cut_lineage(tx.route_instructions(tx.flatten_instructions(claimed_raw, progs.ids), progs).where(
             F.col("reason").isNull()
-        ).drop("_bytes").checkpoint(eager=True)
-        events = ev.extract_events(claimed_raw, progs).checkpoint(eager=True)
+        ).drop("_bytes"))
+        events = cut_lineage(ev.extract_events(claimed_raw, progs))
         for obj in progs.objects("instruction"):
             frames[obj.table] = dec.instruction_table(routed, obj, progs).withColumn("indexed_at", now)
         for obj in progs.objects("event"):
@@ -191,7 +192,7 @@ class BatchIndexer:
             committed_snapshots = self.history(exclude_batch=batch_id).where(F.col("source_kind") == "snapshot")
             snap = acc.append_history(committed_snapshots, batch_rows.where(F.col("source_kind") == "snapshot"))
             batch_rows = batch_rows.where(F.col("source_kind") != "snapshot").unionByName(snap)
-        fresh = batch_rows.checkpoint(eager=True)
+        fresh = cut_lineage(batch_rows)
         for obj in progs.objects("account"):
             mine = fresh.where((F.col("owner") == obj.program_id) & (F.col("account_type") == obj.name))
             frames[history_table(obj)] = mine.withColumn("captured_at", now)

@@ -32,6 +32,7 @@ from chainsift.functions.names import (
     account_field_column_col,
     clean_name_col,
 )
+from chainsift.session import cut_lineage
 
 _FIELD = "array<struct<name:string,type:string>>"
 DEFINITION_SCHEMA = (
@@ -190,12 +191,12 @@ def _violations_of(parsed: DataFrame) -> DataFrame:
         "def_id", "kind", "program_name", "object", "has_fields", F.explode("fields").alias("f")
     ).select("def_id", "kind", "program_name", "object", "has_fields", F.lit("field").alias("item"),
              F.col("f.name").alias("raw"))
-    items = tables.unionByName(ix_accounts).unionByName(fields).checkpoint(eager=True)
+    items = cut_lineage(tables.unionByName(ix_accounts).unionByName(fields))
 
     # Clean each distinct written text once, then join the cleaned parts back.
     texts = items.select(F.col("program_name").alias("t")).unionByName(items.select(F.col("object").alias("t"))).unionByName(
         items.select(F.col("raw").alias("t"))).where(F.col("t").isNotNull()).distinct()
-    cleaned = texts.select("t", clean_name_col(F.col("t")).alias("c")).checkpoint(eager=True)
+    cleaned = cut_lineage(texts.select("t", clean_name_col(F.col("t")).alias("c")))
 
     def cleaned_as(src: str, dst: str) -> DataFrame:
         return cleaned.select(F.col("t").alias(src), F.col("c").alias(dst))
@@ -374,30 +375,27 @@ class Catalogue:
     """
 
     def __init__(self, defs: DataFrame):
-        from chainsift.session import work_root
-
-        work_root(defs.sparkSession)
         self.defs = defs
-        self.parsed = parse_definitions(defs).checkpoint(eager=True)
-        self.violations = _violations_of(self.parsed).checkpoint(eager=True)
+        self.parsed = cut_lineage(parse_definitions(defs))
+        self.violations = cut_lineage(_violations_of(self.parsed))
         bad = self.violations.select("def_id").distinct()
-        self.valid = self.parsed.join(bad, "def_id", "left_anti").checkpoint(eager=True)
+        self.valid = cut_lineage(self.parsed.join(bad, "def_id", "left_anti"))
         valid = self.valid.where(F.col("program_id").isNotNull())
         best = valid.groupBy("program_id").agg(F.max_by("def_id", F.struct("landed_at", "def_id")).alias("def_id"))
-        self.chosen = valid.join(best, ["program_id", "def_id"], "left_semi").checkpoint(eager=True)
+        self.chosen = cut_lineage(valid.join(best, ["program_id", "def_id"], "left_semi"))
         self._catalogue = None
         self._discriminators = None
 
     @property
     def catalogue(self) -> DataFrame:
         if self._catalogue is None:
-            self._catalogue = catalogue_from(self.chosen).checkpoint(eager=True)
+            self._catalogue = cut_lineage(catalogue_from(self.chosen))
         return self._catalogue
 
     def discriminators(self) -> DataFrame:
         if self._discriminators is None:
-            self._discriminators = object_discriminators(
-                self.chosen.select("def_id", "program_id", "d")).checkpoint(eager=True)
+            self._discriminators = cut_lineage(object_discriminators(
+                self.chosen.select("def_id", "program_id", "d")))
         return self._discriminators
 
     def revisions(self) -> DataFrame:

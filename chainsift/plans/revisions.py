@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from chainsift.plans.catalogue import Catalogue
 from chainsift.plans.store import TableStore
+from chainsift.session import cut_lineage
 
 REVISIONS = "schema_revisions"
 SCHEMA = ("program_id string, program_name string, idl_hash string, idl_json string, applied_at timestamp, "
@@ -28,9 +29,9 @@ def record_revisions(cat: Catalogue, store: TableStore) -> DataFrame:
     fresh = candidates.join(stored.select("program_id", "idl_hash"), ["program_id", "idl_hash"], "left_anti")
     base = stored.groupBy("program_id").agg(F.max("revision").alias("_base"))
     w = Window.partitionBy("program_id").orderBy("applied_at", "idl_hash")
-    numbered = fresh.join(base, "program_id", "left").select(
+    numbered = cut_lineage(fresh.join(base, "program_id", "left").select(
         "program_id", "program_name", "idl_hash", "idl_json", "applied_at",
         (F.coalesce("_base", F.lit(0)) + F.row_number().over(w)).cast("int").alias("revision"),
-    ).checkpoint(eager=True)
+    ))
     store.write(f"revisions-{uuid.uuid4().hex}", {REVISIONS: numbered})
     return numbered

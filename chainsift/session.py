@@ -7,7 +7,8 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark.sql import SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC time, adaptive execution (coalescing and
 # skew-join splitting), Arrow for the few vectorised Python functions.
@@ -102,3 +103,18 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     """A new, unique folder under the shared work root for one run."""
     root = work_root(spark)
     return os.path.join(root, f"{label}-{uuid.uuid4().hex[:12]}")
+
+
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise ``df`` in the shared checkpoint folder and return a frame
+    that reads it back (lineage cut, safe from executor loss).
+
+    Writing a reliable checkpoint computes its input a second time unless the
+    input is held; it is persisted for the duration of the checkpoint and
+    released right after."""
+    work_root(df.sparkSession)
+    held = df.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        return held.checkpoint(eager=True)
+    finally:
+        held.unpersist()

@@ -21,6 +21,7 @@ from chainsift.operators import decode as dec
 from chainsift.operators import transactions as tx
 from chainsift.plans.backfill import BatchIndexer
 from chainsift.plans.store import TableStore
+from chainsift.session import cut_lineage
 
 NOTIFICATION_PARTIALS = "notification_partials"
 FIRST_DELIVERIES = "first_deliveries"
@@ -149,7 +150,7 @@ def claim_stream(spark: SparkSession, source_path: str, store: TableStore, check
 
     def sink(batch: DataFrame, epoch: int) -> None:
         batch_id = f"claim-{epoch}"
-        records = tx.transaction_records(batch).checkpoint(eager=True)
+        records = cut_lineage(tx.transaction_records(batch))
         committed = store.read(TX_TABLE, exclude_batch=batch_id)
         if committed is not None:
             # Only committed rows in the micro-batch's slot range can collide.
