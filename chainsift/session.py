@@ -7,7 +7,6 @@ import tempfile
 import uuid
 import zipfile
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 # Settings every job assumes: UTC time, adaptive execution (coalescing and
@@ -107,14 +106,8 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and return a frame
-    that reads it back (lineage cut, safe from executor loss).
-
-    Writing a reliable checkpoint computes its input a second time unless the
-    input is held; it is persisted for the duration of the checkpoint and
-    released right after."""
+    that reads it back: the lineage is cut (later plans stay small) and the
+    data survives the loss of any executor.  An eager reliable checkpoint
+    computes and writes the frame in one job."""
     work_root(df.sparkSession)
-    held = df.persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        return held.checkpoint(eager=True)
-    finally:
-        held.unpersist()
+    return df.checkpoint(eager=True)
