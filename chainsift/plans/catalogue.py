@@ -22,7 +22,6 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StringType
 
 from chainsift.functions.names import (
     RESERVED_ACCOUNT,

@@ -16,7 +16,6 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from chainsift.operators import accounts as acc
 from chainsift.operators import decode as dec
 from chainsift.operators import transactions as tx
 from chainsift.plans.backfill import BatchIndexer
