@@ -31,8 +31,7 @@ RAW_TABLES = (
 
 def table_path(folder: str, name: str) -> str:
     """Location of a landed table inside ``folder``."""
-    direct = os.path.join(folder, f"{name}.parquet")
-    return direct
+    return os.path.join(folder, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
