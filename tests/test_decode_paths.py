@@ -151,3 +151,21 @@ def test_column_types_and_layout(spark, sf001):
     assert history[:7] == ["pubkey", "slot", "owner", "lamports", "source_kind", "source_ref", "signature"]
     assert history[-1] == "captured_at" and "owner_key" in history
     assert {"transactions", "indexer_state", "schema_revisions"} <= set(layout)
+
+
+def test_discriminators_match_python(spark, sf001):
+    import json as _json
+
+    src = source(spark, sf001)
+    texts = {r.program_id: _json.loads(r.idl_json) for r in src.catalogue.chosen.select("program_id", "idl_json").collect()}
+    ns = {"instruction": "global", "account": "account", "event": "event"}
+    section = {"instruction": "instructions", "account": "accounts", "event": "events"}
+    rows = cq.discriminators(spark, sf001).collect()
+    assert len(rows) == 16
+    for r in rows:
+        written = next(o for o in texts[r.program_id][section[r.kind]] if o["name"] == r.object)
+        if "discriminator" in written:
+            assert r.explicit and r.discriminator == bytes(written["discriminator"]).hex()
+        else:
+            assert not r.explicit
+            assert r.discriminator == hashlib.sha256(f"{ns[r.kind]}:{r.object}".encode()).hexdigest()[:16]
