@@ -138,3 +138,17 @@ def test_pool_accounts_match_python(spark, sf0001):
     got = {(r.pubkey, r.slot, r.source_kind, r.signature, r.lamports, r.admin, int(r.total_staked), int(r.capacity),
             r.staker_count, r.is_open, r.bump, r.fee_bps, r.status) for r in dq.account_decode_pool(spark, sf0001).collect()}
     assert got == expected and expected
+
+
+def test_b58_roundtrip_matches_python(spark, sf0001):
+    src = source(spark, sf0001)
+    texts = {r.signature for r in src.raw_tx.select("signature").collect()} | {
+        r.pubkey for r in src.raw_accounts.select("pubkey").collect()}
+    expected = set()
+    for t in texts:
+        raw = b58decode_text(t)
+        again = b58encode_bytes(raw) if raw is not None else None
+        expected.add((t, len(raw) if raw is not None else None, again, again == t))
+    got = {(r.text, r.n_bytes, r.reencoded, r.ok) for r in dq.b58_roundtrip(spark, sf0001).collect()}
+    assert got == expected
+    assert all(ok for _t, _n, _r, ok in got)
