@@ -82,17 +82,9 @@ def text_blocks(column: pa.Array, limit: int = BLOCK_BYTES) -> Iterator[TextBloc
         first = last
 
 
-def find_words(block: TextBlock, fold_case: bool = False) -> Words:
-    """All words of the block; with ``fold_case`` the codes ignore the case
-    of A-Z."""
-    data, offsets = block.data, block.offsets
-    space = np.ones(len(data) + 2, bool)
-    space[1:-1] = _IS_SPACE[data]
-    edge = np.zeros(len(data) + 1, bool)
-    edge[offsets] = True
-    inside = ~space[1:-1]
-    starts = np.flatnonzero(inside & (space[:-2] | edge[:-1]))
-    ends = np.flatnonzero(inside & (space[2:] | edge[1:])) + 1
+def span_codes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray, fold_case: bool = False) -> np.ndarray:
+    """Codes of byte ranges of a text, given in order; each depends only on
+    the bytes in its range, without the case of A-Z if it is folded."""
     codes = np.empty(len(starts), np.uint64)
     table = _FOLDED_CODES if fold_case else _BYTE_CODES
     first = 0
@@ -100,14 +92,27 @@ def find_words(block: TextBlock, fold_case: bool = False) -> Words:
         origin = starts[first]
         last = max(first + 1, int(np.searchsorted(ends, origin + _SEGMENT, "right")))
         piece = table[data[origin : ends[last - 1]]]
-        long = len(piece) > _SEGMENT  # one word longer than a segment
-        powers = _powers(_MULTIPLIER, len(piece)) if long else _POWERS[: len(piece)]
+        powers = _POWERS[: len(piece)] if len(piece) <= _SEGMENT else _powers(_MULTIPLIER, len(piece))
         sums = np.zeros(len(piece) + 1, np.uint64)
         np.cumsum(piece * powers, out=sums[1:])
         begin, end = starts[first:last] - origin, ends[first:last] - origin
         codes[first:last] = (sums[end] - sums[begin]) * _INVERSES[begin]
         first = last
-    return Words(starts, ends, mix(codes), np.searchsorted(starts, offsets))
+    return mix(codes)
+
+
+def find_words(block: TextBlock, fold_case: bool = False) -> Words:
+    """All words of the block; with ``fold_case`` the codes ignore the case
+    of A-Z."""
+    data, offsets = block.data, block.offsets
+    space = np.ones(len(data) + 2, bool)
+    space[1:-1] = _IS_SPACE[data]
+    edge = np.zeros(len(data) + 1, bool)
+    edge[offsets] = True
+    inside = ~space[1:-1]
+    starts = np.flatnonzero(inside & (space[:-2] | edge[:-1]))
+    ends = np.flatnonzero(inside & (space[2:] | edge[1:])) + 1
+    return Words(starts, ends, span_codes(data, starts, ends, fold_case), np.searchsorted(starts, offsets))
 
 
 def gram_codes(words: Words, size: int, seed: int = 0) -> tuple[np.ndarray, np.ndarray]:
