@@ -53,7 +53,8 @@ def _count_tokens(tokenizer, table) -> Callable[[Batches], Batches]:
         for batch in batches:
             for block in text_blocks(batch.column(1)):
                 units = cut_units(block, with_spaces=True, fold_case=False)
-                total = np.append(0, np.cumsum(cache.lengths[cache.look_up(block, units)]))
+                found = cache.look_up(block, units)
+                total = np.append(0, np.cumsum(cache.lengths[found]))
                 counts = np.diff(total[units.bounds])
                 columns = [batch.column(0)[block.rows], pa.array(np.diff(block.offsets)), pa.array(counts)]
                 yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_bytes", "n_tokens"])
