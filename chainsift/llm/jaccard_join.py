@@ -36,6 +36,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Sets up to this size use each element as a part of its own.
 SINGLE_PARTS = 64
+#: Candidate documents up to which their ids are broadcast (8 bytes each).
+BROADCAST_IDS = 2_000_000
 #: Cells of the table of shingle frequencies, in slices that are summed apart.
 CELL_BITS, SLICE_BITS = 20, 16
 
@@ -291,7 +293,9 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         .distinct()  # most signatures of a family have the same members
     )
     members = cut_lineage(members.join(firsts, "set_key").select("party", F.col("first").alias("doc_id")))
-    candidates = members.select("doc_id").distinct()
+    candidates = cut_lineage(members.select("doc_id").distinct())
+    if candidates.count() <= BROADCAST_IDS:
+        candidates = F.broadcast(candidates)
     sets = cut_lineage(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_list_shingles, "doc_id long, shingles array<long>"))
     pivots = members.groupBy("party").agg(F.min("doc_id").alias("a"))
     links = cut_lineage(_similar(_spokes(members, pivots), sets, percent))

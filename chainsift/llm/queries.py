@@ -36,7 +36,10 @@ def tokenizer_text(name: str) -> str:
 
 
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The documents; from now on the session frees the disk that a step's
+    shuffles took as soon as its result is written."""
     apply_conf(spark)
+    spark.conf.set("spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
     return read_table(spark, folder, "documents")
 
 
