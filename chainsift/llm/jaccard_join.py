@@ -228,17 +228,24 @@ def _spread(members: DataFrame, found: DataFrame) -> DataFrame:
     return cut_lineage(placed.join(spread.where("least < greatest").select("party"), "party", "left_semi"))
 
 
-def _ranked_shingles(sets: DataFrame, spread: DataFrame) -> DataFrame:
-    """Shingles that several of the documents hold, ranked in each document
-    by how few do; its own private shingles hold the first ranks."""
-    documents = sets.join(spread.select("doc_id").distinct(), "doc_id", "left_semi")
-    each = documents.select("doc_id", F.size("shingles").alias("n"), F.explode("shingles").alias("shingle"))
-    held = each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")).where("holders > 1")
-    own = Window.partitionBy("doc_id")
-    place = F.row_number().over(own.orderBy("holders", "shingle"))
-    return cut_lineage(
-        each.join(held, "shingle").withColumn("rank", F.col("n") - F.count(F.lit(1)).over(own) + place)
-    )
+def _rank(rarity, percent: int) -> Callable[[Batches], Batches]:
+    """The first ranks of each document's shingles, rarest first, as far as a
+    similar document can lack them; ``shared`` says how common all are."""
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            sizes = batch.column(1).value_lengths().to_numpy().astype(np.int64)
+            codes = batch.column(1).flatten().to_numpy().view(np.uint64)
+            texts = np.repeat(np.arange(len(sizes)), sizes)
+            rare = rarity.value[codes >> np.uint64(64 - CELL_BITS)]
+            order = np.lexsort((codes, rare, texts))
+            ranks = np.arange(1, len(order) + 1) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+            near = ranks <= (sizes - -(-sizes * percent // 100) + 1)[texts]
+            texts, shared = texts[near], np.bincount(texts, rare, len(sizes)).astype(np.int64)
+            columns = [codes[order[near]].view(np.int64), ranks[near], sizes[texts], shared[texts]]
+            yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(texts)), *map(pa.array, columns)], ["doc_id", "shingle", "rank", "n", "shared"])
+
+    return run
 
 
 def _across(ranked: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
@@ -246,7 +253,7 @@ def _across(ranked: DataFrame, spread: DataFrame, percent: int) -> DataFrame:
     m elements have at least k in common, so they share one among the first
     n - k + 1 ranks of the one and the first m - k + 1 ranks of the other."""
     place = spread.select("doc_id", "component").distinct()
-    near = ranked.join(place, "doc_id").where(F.col("rank") <= F.col("n") - F.ceil(F.col("n") * percent / 100) + 1)
+    near = ranked.join(place, "doc_id")
     common = f"ceil((s.n + l.n) * {percent} / {100 + percent})"
     fits = f"""s.shingle = l.shingle and s.component != l.component and s.n <= l.n and s.n * 100 >= l.n * {percent}
         and s.rank <= s.n - {common} + 1 and l.rank <= l.n - {common} + 1"""
@@ -302,8 +309,9 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     found = smallest_reachable(links)
     spread = _spread(members, found)
     if not spread.isEmpty():
-        ranked = _ranked_shingles(sets, spread)
-        central = spread.join(ranked.groupBy("doc_id").agg(F.sum("holders").alias("shared")), "doc_id").groupBy("party")
+        several = sets.join(spread.select("doc_id").distinct(), "doc_id", "left_semi")
+        ranked = several.mapInArrow(_rank(rarity, percent), "doc_id long, shingle long, rank long, n long, shared long")
+        central = spread.join(ranked.select("doc_id", "shared").distinct(), "doc_id").groupBy("party")
         links = links.union(cut_lineage(_similar(_spokes(spread, central.agg(F.max_by("doc_id", "shared").alias("a"))), sets, percent)))
         found = smallest_reachable(links)
         across = _across(ranked, _spread(spread.select("party", "doc_id"), found), percent)
