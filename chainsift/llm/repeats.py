@@ -52,8 +52,10 @@ def _from_planes(raw: bytes) -> np.ndarray:
 
 def _packed_rows(codes: np.ndarray, buckets: int) -> Iterator[tuple[int, slice]]:
     """Buckets that ascending codes fall into, and their slices."""
+    if not len(codes):
+        return
     bucket = _bucket(codes, buckets)
-    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
+    starts = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1]))
     for first, last in zip(starts, [*starts[1:], len(codes)], strict=True):
         yield int(bucket[first]), slice(first, last)
 
