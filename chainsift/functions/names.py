@@ -22,12 +22,9 @@ KEEP = MAX_IDENTIFIER - HASH_DIGITS - 1
 
 # Fixed column names of generated tables; a definition name that cleans to
 # one of them would shadow a base column.
-RESERVED_EVENT_INSTRUCTION = ("id", "signature", "slot", "block_time", "instruction_index", "event_index", "indexed_at")
-RESERVED_INSTRUCTION = ("id", "signature", "slot", "block_time", "instruction_index", "indexed_at")
-RESERVED_EVENT = ("id", "signature", "slot", "block_time", "event_index", "indexed_at")
+RESERVED_CALL = ("id", "signature", "slot", "block_time", "instruction_index", "event_index", "indexed_at")
 RESERVED_ACCOUNT = (
-    "id", "pubkey", "slot", "owner", "lamports", "last_updated",
-    "source_kind", "source_ref", "signature", "captured_at",
+    "id", "pubkey", "slot", "lamports", "last_updated", "source_kind", "source_ref", "signature", "captured_at",
 )
 
 

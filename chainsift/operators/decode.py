@@ -26,24 +26,19 @@ def field_columns(struct_col: str, obj: ObjectSpec, programs: Programs) -> list:
         return [finalize(typ, F.col(struct_col)[clean_name(name)], types).alias(out)
                 for (name, typ), out in zip(obj.fields, obj.field_columns)]
 
-    return _memo(_key(obj, programs, "fields", struct_col), build)
+    return _memo(programs, _key(obj, "fields", struct_col), build)
 
 
-_BUILT: dict = {}
-
-
-def _memo(key: tuple, build):
+def _memo(programs: Programs, key: tuple, build):
     """Column expressions are immutable descriptions; a decoder built once
-    for an object is reused by every job of the session."""
-    found = _BUILT.get(key)
-    if found is None:
-        found = build()
-        _BUILT[key] = found
-    return found
+    for an object is reused as long as its ``programs`` live."""
+    if key not in programs.built:
+        programs.built[key] = build()
+    return programs.built[key]
 
 
-def _key(obj: ObjectSpec, programs: Programs, *parts) -> tuple:
-    return (id(programs), obj.program_id, obj.kind, obj.name, *parts)
+def _key(obj: ObjectSpec, *parts) -> tuple:
+    return (obj.program_id, obj.kind, obj.name, *parts)
 
 
 def packed_column(column: str, obj: ObjectSpec, programs: Programs) -> Column:
@@ -51,7 +46,7 @@ def packed_column(column: str, obj: ObjectSpec, programs: Programs) -> Column:
     column ``column``; the decoder is compiled once per object to one SQL
     expression and reused by every job of the session."""
     types = programs.by_id[obj.program_id].types
-    return _memo(_key(obj, programs, "packed", column), lambda: F.expr(struct_sql(obj.fields, types, column)))
+    return _memo(programs, _key(obj, "packed", column), lambda: F.expr(struct_sql(obj.fields, types, column)))
 
 
 def with_decoded(df: DataFrame, payload: str, obj: ObjectSpec, programs: Programs) -> DataFrame:
@@ -172,9 +167,9 @@ def render_accounts(classified: DataFrame, programs: Programs) -> DataFrame:
             expr = F.when(cond, js) if expr is None else expr.when(cond, js)
         return expr
 
-    finals = _memo((id(programs), "render-finals"), build_finals)
+    finals = _memo(programs, ("render-finals",), build_finals)
     staged = classified.select("*", *finals)
-    expr = _memo((id(programs), "render-json"), build_json)
+    expr = _memo(programs, ("render-json",), build_json)
     drop = [f"_acc{i}" for i in range(len(objs))] + [f"_fin{i}" for i in range(len(objs))]
     out = staged.select("*", (expr if expr is not None else F.lit(None).cast("string")).alias("fields_json"))
     return out.drop(*drop)

@@ -230,6 +230,7 @@ class BatchIndexer:
         if dead_letter:
             frames[DEAD_LETTER] = missing.select("signature", "order").withColumn("noted_at", now)
 
+        self.store.begin(batch_id)
         self.store.write_tables(batch_id, frames)
         decoded_tables = [o.table for o in progs.objects("instruction") + progs.objects("event")]
 

@@ -25,8 +25,7 @@ from pyspark.sql import functions as F
 
 from chainsift.functions.names import (
     RESERVED_ACCOUNT,
-    RESERVED_EVENT,
-    RESERVED_INSTRUCTION,
+    RESERVED_CALL,
     _let,
     account_field_column_col,
     clean_name_col,
@@ -212,11 +211,8 @@ def _violations_of(parsed: DataFrame) -> DataFrame:
         .otherwise(F.col("c_raw"))
     )
     plain = F.when(F.col("kind") == "account", account_field_column_col(F.col("c_raw"))).otherwise(F.col("c_raw"))
-    reserved = (
-        F.when(F.col("kind") == "instruction", F.array(*[F.lit(x) for x in RESERVED_INSTRUCTION]))
-        .when(F.col("kind") == "event", F.array(*[F.lit(x) for x in RESERVED_EVENT]))
-        .otherwise(F.array(*[F.lit(x) for x in RESERVED_ACCOUNT]))
-    )
+    reserved = F.when(F.col("kind") == "account", F.array(*map(F.lit, RESERVED_ACCOUNT))).otherwise(
+        F.array(*map(F.lit, RESERVED_CALL)))
     ids = named.select(
         "def_id", "item", "kind", "has_fields", "c_obj",
         F.when(F.col("item") == "table", F.concat(F.col("c_prog"), F.lit(":"), F.col("kind"), F.lit("_tables")))

@@ -71,9 +71,10 @@ class ProgramSpec:
 
 @dataclass
 class Programs:
-    """The indexed programs by program id."""
+    """The indexed programs by program id, with the decoders built for them."""
 
     by_id: dict
+    built: dict = field(default_factory=dict, repr=False, compare=False)
 
     @property
     def ids(self) -> list:

@@ -1,11 +1,11 @@
 """Table store with atomic multi-table commits on plain Parquet.
 
-Every table lives in its own folder and every write goes to the partition
-``_batch_id=<id>`` of that table (dynamic partition overwrite, so a replayed
-batch rewrites only its own partition).  After all tables of a batch are
-written, one row is appended to ``_commits``.  Readers keep only partitions
-whose batch id is committed, so a batch that failed half way stays
-invisible and can simply be run again: writes are idempotent per batch id.
+Every table lives in its own folder.  A batch is written in attempts, and each
+attempt has a partition of its own (``_batch_id=<batch>@<attempt>``).  After
+all tables of a batch are written, one row naming the attempt is appended to
+``_commits``.  Readers see the rows of each batch's last committed attempt
+alone, so a batch that failed half way stays invisible and can be run again,
+and a replay that writes fewer rows leaves none of the earlier ones behind.
 
 The store lives in a shared folder (on a cluster: under the checkpoint
 folder), so it survives the loss of any executor.
@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import time
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.errors import AnalysisException
@@ -22,6 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch_id"
+#: Read errors that mean that a table was never written.
+NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 WRITERS = 8
 
 
@@ -39,6 +42,16 @@ class TableStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root
+        self._attempts: dict[str, str] = {}
+
+    def begin(self, batch_id: str) -> None:
+        """Start a new attempt at a batch; nothing of earlier ones counts."""
+        self._attempts[batch_id] = f"{batch_id}@{uuid.uuid4().hex[:12]}"
+
+    def _attempt(self, batch_id: str) -> str:
+        if batch_id not in self._attempts:
+            self.begin(batch_id)
+        return self._attempts[batch_id]
 
     def path(self, name: str) -> str:
         return os.path.join(self.root, name)
@@ -46,7 +59,9 @@ class TableStore:
     def _raw(self, name: str) -> DataFrame | None:
         try:
             return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
-        except AnalysisException:
+        except AnalysisException as error:
+            if (error.getCondition() or "").split(".")[0] not in NOT_WRITTEN:
+                raise
             return None
 
     def committed_batches(self) -> DataFrame | None:
@@ -63,10 +78,10 @@ class TableStore:
         if rows is None or commits is None:
             return None
         # The commit log holds one small row per batch; it is broadcast.
-        ok = commits.select(BATCH_COL).distinct()
+        ok = commits.groupBy("batch").agg(F.max_by(BATCH_COL, "committed_epoch").alias(BATCH_COL))
         if exclude_batch is not None:
-            ok = ok.where(F.col(BATCH_COL) != F.lit(exclude_batch))
-            rows = rows.where(F.col(BATCH_COL) != F.lit(exclude_batch))
+            ok = ok.where(F.col("batch") != F.lit(exclude_batch))
+        ok = ok.select(BATCH_COL)
         return rows.join(F.broadcast(ok), BATCH_COL, "left_semi").drop(BATCH_COL)
 
     def read_or_empty(self, name: str, schema: str, exclude_batch: str | None = None) -> DataFrame:
@@ -75,15 +90,16 @@ class TableStore:
 
     def write(self, batch_id: str, frames: dict) -> None:
         """Write every frame under ``batch_id`` and then commit the batch."""
+        self.begin(batch_id)
         self.write_tables(batch_id, frames)
         self.commit(batch_id)
 
     def read_batch(self, name: str, batch_id: str) -> DataFrame | None:
-        """Rows one batch wrote to a table, committed or not."""
+        """Rows that the current attempt at a batch wrote to a table."""
         rows = self._raw(name)
         if rows is None:
             return None
-        return rows.where(F.col(BATCH_COL) == F.lit(batch_id)).drop(BATCH_COL)
+        return rows.where(F.col(BATCH_COL) == F.lit(self._attempt(batch_id))).drop(BATCH_COL)
 
     def write_tables(self, batch_id: str, frames: dict) -> None:
         """Write every frame under ``batch_id`` without committing.
@@ -95,7 +111,7 @@ class TableStore:
         def write_one(item) -> None:
             name, df = item
             (
-                df.withColumn(BATCH_COL, F.lit(batch_id))
+                df.withColumn(BATCH_COL, F.lit(self._attempt(batch_id)))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
                 .partitionBy(BATCH_COL)
@@ -105,5 +121,6 @@ class TableStore:
         parallel(write_one, list(frames.items()))
 
     def commit(self, batch_id: str) -> None:
-        marker = self.spark.createDataFrame([(batch_id, time.time())], f"{BATCH_COL} string, committed_epoch double")
+        row = (batch_id, self._attempt(batch_id), time.time())
+        marker = self.spark.createDataFrame([row], f"batch string, {BATCH_COL} string, committed_epoch double")
         marker.write.mode("append").parquet(self.path(COMMITS))

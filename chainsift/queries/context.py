@@ -8,7 +8,6 @@ start-up).  Data tables are never cached.
 
 from __future__ import annotations
 
-import os
 from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
@@ -69,9 +68,11 @@ class Source:
 
 
 def source(spark: SparkSession, folder: str) -> Source:
-    """The memoised :class:`Source` of ``folder`` in this session."""
+    """The memoised :class:`Source` of ``folder`` in this session; landing
+    another definition file makes a new one."""
     apply_conf(spark)
-    key = (spark.sparkContext.applicationId, os.path.abspath(folder))
+    landed = tuple(sorted(tables.definitions(spark, folder).inputFiles()))
+    key = (spark.sparkContext.applicationId, folder, landed)
     found = _SOURCES.get(key)
     if found is None:
         found = Source(spark, folder)
