@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
-from html import unescape
+from html import escape, unescape
 from typing import NamedTuple
 from zlib import crc32
 
@@ -240,7 +240,7 @@ def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, l
 
     def sentence(low: int, high: int) -> str:
         out = " ".join(random.choice(words, random.integers(low, high)))
-        return out[:1].upper() + out[1:] + ("." if random.random() < 0.8 else "")
+        return escape(out[:1].upper() + out[1:] + ("." if random.random() < 0.8 else ""))
 
     def block(tag: str, low: int, high: int, main: bool) -> None:
         html.append(f"<{tag}>{sentence(low, high)}</{tag}>")

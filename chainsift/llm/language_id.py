@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 #: Bytes of text in a language's dictionary, and of one text that it takes.
 DICTIONARY_BYTES = 1 << 17
 SAMPLE_BYTES = 2048
-LEVEL = 3
+LEVEL = 6
 #: Least margin of a reliable answer, as a share of the size of the runner-up.
 MARGIN = 0.02
 UNKNOWN = "und"

@@ -109,9 +109,11 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Numbers and places of personal data in each document."""
     found = find_personal_data(_documents(spark, folder))
 
+    def places_of(kind: str) -> Column:
+        return F.transform(kind, lambda s: F.concat_ws(":", F.lit(kind), s["start"].cast("string"), s["end"].cast("string")))
+
     def places(*kinds: str) -> Column:
-        own = (F.transform(k, lambda s, k=k: F.concat_ws(":", F.lit(k), s["start"].cast("string"), s["end"].cast("string"))) for k in kinds)
-        return F.array_join(F.concat(*own), ",")
+        return F.array_join(F.concat(*map(places_of, kinds)), ",")
 
     counts = [F.size(kind).cast("long").alias(f"n_{kind}") for kind in PATTERNS]
     return found.select("doc_id", *counts, F.sha2(places(*PATTERNS), 256).alias("base_sha256"), places(*PATTERNS, "term").alias("spans"))

@@ -144,14 +144,15 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     return found.join(where, "doc_id", "left").withColumn("term", spans).drop("terms")
 
 
+def _labelled(kind: str) -> Column:
+    return F.transform(kind, lambda s: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(kind).alias("kind")))
+
+
 def sanitise(found: DataFrame) -> DataFrame:
     """Replace the spans of ``find_personal_data`` by the names of their
     kinds: one row (``doc_id``, ``text``) per row.  Of spans that overlap, the
     one that starts first is replaced, and what sticks out of it is removed."""
-    kinds = [*PATTERNS, "term"]
-    spans = F.array_sort(
-        F.concat(*(F.transform(k, lambda s, k=k: F.struct(s["start"].alias("start"), s["end"].alias("end"), F.lit(k).alias("kind"))) for k in kinds))
-    )
+    spans = F.array_sort(F.concat(*(_labelled(kind) for kind in (*PATTERNS, "term"))))
 
     def step(done: Column, s: Column) -> Column:
         gap = F.substring(F.col("text"), done["at"] + 1, F.greatest(s["start"] - done["at"], F.lit(0)))
