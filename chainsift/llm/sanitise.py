@@ -101,7 +101,7 @@ def _disclosing_terms(found: DataFrame) -> DataFrame:
     if together.isEmpty():
         return together.select("term")
     texts = found.select(F.lower("text").alias("text"))
-    total = texts.agg(F.count(F.lit(1)), F.lit(0)).first()[0]
+    total = texts.select(F.xxhash64("text")).distinct().count()
     words = texts.select(F.xxhash64("text").alias("copy"), F.explode_outer(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
     wanted = together.select("term").distinct()
     spread = words.join(wanted, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))

@@ -60,7 +60,7 @@ def test_personal_data_equals_plain_patterns(spark, nothing):
 def test_terms_that_disclose_a_value(spark):
     """The person and the address are made up."""
     near = [(k, f"note {k} zorblatt wrote from zed@mail.example about the {'abcdefgh'[k]}{'stuvwxyz'[k]}qq matter") for k in range(8)]
-    far = [(k, "the matter was about other things and the note was long") for k in range(10, 90)]
+    far = [(k, f"the matter was about {k} other things and the note was long") for k in range(10, 90)]
     frame = spark.createDataFrame([*near, *far, (99, "Zorblatt came later")], "doc_id long, text string")
     found = find_personal_data(frame)
     assert {r.doc_id for r in found.where(F.size("term") > 0).collect()} >= {0, 7, 99}
