@@ -59,7 +59,7 @@ def _call(data: bytes, *roles: str) -> Row:
 
 
 def _sale(row: int, price: int, discounted: bool) -> Row:
-    return _call(_tag("global", "sell_seat") + struct.pack("<HI?", row, price, discounted), HALL, GUEST)
+    return _call(_tag("global", "sellSeat") + struct.pack("<HI?", row, price, discounted), HALL, GUEST)
 
 
 def _sold(row: int) -> str:
@@ -67,7 +67,7 @@ def _sold(row: int) -> str:
 
 
 CALLS = [  # signature, slot, calls, rows sold
-    ("opening", 7000, [_call(_tag("global", "open_hall") + struct.pack("<H", 12) + _text("Ümläut"), HALL, CLERK)], []),
+    ("opening", 7000, [_call(_tag("global", "openHall") + struct.pack("<H", 12) + _text("Ümläut"), HALL, CLERK)], []),
     ("pair", 7010, [_sale(3, 900, False), _sale(4, 450, True)], [3, 4]),
     ("single", 7033, [_sale(11, 880, False)], [11]),
 ]
