@@ -78,7 +78,10 @@ def _keys(fingerprint: Column, flips: Column | None = None) -> Column:
     blocks = F.array(*(F.struct(F.lit(k).alias("block"), _block(fingerprint, k).alias("bits")) for k in range(BLOCKS)))
     if flips is None:
         return blocks
-    near = lambda b: F.transform(flips, lambda flip: F.struct(b["block"].alias("block"), b["bits"].bitwiseXOR(flip).alias("bits")))
+
+    def near(b: Column) -> Column:
+        return F.transform(flips, lambda flip: F.struct(b["block"].alias("block"), b["bits"].bitwiseXOR(flip).alias("bits")))
+
     return F.flatten(F.transform(blocks, near))
 
 

@@ -119,7 +119,7 @@ def vectors(blocks: list[Block]) -> np.ndarray:
         row[-SHAPES:] = (
             min(len(text) / 400, 2), min(len(words) / 60, 2), len(words) < 4, len(words) < 12,
             text[-1] in ".!?", min(marks / len(words), 1), "|" in text or "©" in text, 1,
-        )
+        )
     return out
 
 
