@@ -122,26 +122,32 @@ def _train(balance: float) -> Callable[[Batches], Batches]:
     return run
 
 
-def train_quality(labelled: DataFrame) -> np.ndarray:
-    """Weights of the classifier from ``labelled`` (``text``, ``quality`` 0 or 1).
-
-    At most ``TRAINING_ROWS`` rows are used, those with the smallest hashes of
-    their texts.  Rows of the rarer low quality weigh as much in sum as the
-    others do.  Rows without a label are left out; without any row, all
-    weights are 0 and every score is one half.
+def train_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
+    """Weights of the classifier from ``documents`` (``doc_id``, ``text``) and
+    their ``labels`` (``doc_id``, ``quality`` 0 or 1).
+
+    About ``TRAINING_ROWS`` labels are used at most, chosen by a hash of their
+    doc_id.  So they are few enough to be broadcast, and only the texts that
+    train the model are shuffled.  Rows of the rarer low quality weigh as much
+    in sum as the others do.  Labels without a quality, a doc_id or a document
+    are left out; without any, all weights are 0 and every score is one half.
     """
-    rows = labelled.where("quality is not null").select(F.col("quality").cast("double").alias("label"), "text")
-    count, good = rows.agg(F.count(F.lit(1)), F.sum("label")).first()
+    known = labels.where("quality is not null and doc_id is not null").select("doc_id", F.col("quality").cast("double").alias("label")).distinct()
+    count, good = known.agg(F.count(F.lit(1)), F.sum("label")).first()
     if not count:
         return np.zeros((1 << TABLE_BITS) + 1, np.float32)
     if count > TRAINING_ROWS:
-        place = F.pmod(F.xxhash64("text"), F.lit(1_000_000))
-        rows = rows.where(place < int(1_000_000 * TRAINING_ROWS / count))
+        place = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+        known = known.where(place < int(1_000_000 * TRAINING_ROWS / count))
+    rows = documents.select("doc_id", "text").join(F.broadcast(known), "doc_id")
     tasks = -(-min(count, TRAINING_ROWS) // TASK_ROWS)
     balance = float(np.sqrt(max(good, 1) / max(count - good, 1)))
-    models = rows.repartition(tasks, F.xxhash64("text")).mapInArrow(_train(balance), "n long, weights binary").collect()
-    total = sum(m["n"] for m in models)
-    return sum(np.frombuffer(m["weights"], np.float32) * (m["n"] / total) for m in models).astype(np.float32)
+    dealt = rows.repartition(tasks, F.xxhash64("doc_id")).select("label", "text")
+    models = dealt.mapInArrow(_train(balance), "n long, weights binary").collect()
+    weights = np.zeros((1 << TABLE_BITS) + 1, np.float32)
+    for model in models:
+        weights += np.frombuffer(model["weights"], np.float32) * np.float32(model["n"] / sum(m["n"] for m in models))
+    return weights
 
 
 def _score(weights) -> Callable[[Batches], Batches]:

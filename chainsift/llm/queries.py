@@ -55,8 +55,7 @@ def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def quality_model(spark: SparkSession, folder: str):
     """Weights learnt from the labelled documents outside the held-out fold."""
-    labels = read_table(spark, folder, "labels").where(~_fold(5, 0)).select("doc_id", "quality").distinct()
-    return train_quality(_documents(spark, folder).select("doc_id", "text").join(labels, "doc_id"))
+    return train_quality(_documents(spark, folder), read_table(spark, folder, "labels").where(~_fold(5, 0)))
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -20,9 +20,9 @@ def test_quality_of_held_out_texts(spark, documents, texts, nothing):
     bad = [" ".join(f"{w}$$$" for w in g.upper().split()) for g in good]
     rows = [(k, t, int(k % 2 == 0)) for k, t in enumerate(t for pair in zip(good, bad, strict=True) for t in pair)]
     labelled = spark.createDataFrame([*rows, (9999, "no label", None), (9998, None, 1)], "doc_id long, text string, quality int")
-    scores = score_quality(labelled.where("doc_id between 400 and 599"), train_quality(labelled.where("doc_id < 400 or doc_id > 9000")))
+    scores = score_quality(labelled.where("doc_id between 400 and 599"), train_quality(labelled, labelled.where("doc_id < 400 or doc_id > 9000")))
     assert all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in scores.collect())
-    untrained = train_quality(labelled.limit(0))
+    untrained = train_quality(labelled, labelled.limit(0))
     assert {r.score for r in score_quality(documents, untrained).collect()} == {0.5}
     assert score_quality(nothing, untrained).count() == 0
 
