@@ -12,7 +12,7 @@ laid out back to back in little-endian Borsh encoding:
 
 This module holds the driver-side type rules (dialect merge, widths, column
 types) and :func:`finalize`, which turns raw key bytes and wide-integer hex
-into base58 / decimal text with vectorised UDFs.  The decoder itself is
+into base58 / decimal text at every level of a value.  The decoder itself is
 compiled to Spark SQL by :mod:`chainsift.functions.borsh_sql`.
 """
 
@@ -21,12 +21,11 @@ from __future__ import annotations
 from dataclasses import dataclass
 from typing import Any
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import ArrayType, StringType
+from pyspark.sql.functions import arrow_udf
 
-from chainsift.functions.base58 import b58encode, b58encode_array
+from chainsift.functions.base58 import b58encode, b58encode_batch
 
 FIXED_WIDTH = {
     "bool": 1, "u8": 1, "i8": 1, "u16": 2, "i16": 2, "u32": 4, "i32": 4,
@@ -95,13 +94,11 @@ class TypeDefs:
         return None
 
 
-def spark_type_text(t: Any, types: TypeDefs, _depth: int = 0) -> str:
+def spark_type_text(t: Any, types: TypeDefs) -> str:
     """Column type of a field in its generated table."""
     from chainsift.functions.names import clean_name
 
     t = normalize_type(t)
-    if _depth > 32:
-        return "string"
     if isinstance(t, str):
         return {
             "bool": "boolean", "u8": "smallint", "i8": "smallint", "i16": "smallint",
@@ -111,13 +108,13 @@ def spark_type_text(t: Any, types: TypeDefs, _depth: int = 0) -> str:
         }.get(t, "string")
     if isinstance(t, dict):
         if "option" in t:
-            return spark_type_text(t["option"], types, _depth + 1)
+            return spark_type_text(t["option"], types)
         if "coption" in t:
-            return spark_type_text(t["coption"], types, _depth + 1)
+            return spark_type_text(t["coption"], types)
         if "vec" in t:
-            return f"array<{spark_type_text(t['vec'], types, _depth + 1)}>"
+            return f"array<{spark_type_text(t['vec'], types)}>"
         if "array" in t and isinstance(t["array"], list) and len(t["array"]) == 2:
-            return f"array<{spark_type_text(t['array'][0], types, _depth + 1)}>"
+            return f"array<{spark_type_text(t['array'][0], types)}>"
         name = defined_name(t)
         if name is not None:
             entry = types.resolve(name)
@@ -127,7 +124,7 @@ def spark_type_text(t: Any, types: TypeDefs, _depth: int = 0) -> str:
                 return "string"
             if entry.get("kind") == "struct":
                 parts = [
-                    f"{clean_name(str(f.get('name')))}:{spark_type_text(f.get('type'), types, _depth + 1)}"
+                    f"{clean_name(str(f.get('name')))}:{spark_type_text(f.get('type'), types)}"
                     for f in entry.get("fields", []) or []
                 ]
                 return f"struct<{','.join(parts)}>"
@@ -135,7 +132,7 @@ def spark_type_text(t: Any, types: TypeDefs, _depth: int = 0) -> str:
     return "string"
 
 
-def _inner_type_text(t: Any, types: TypeDefs, _depth: int = 0) -> str:
+def _inner_type_text(t: Any, types: TypeDefs) -> str:
     """Type of the value inside the decode tree (before :func:`finalize`)."""
     from chainsift.functions.names import clean_name
 
@@ -146,35 +143,33 @@ def _inner_type_text(t: Any, types: TypeDefs, _depth: int = 0) -> str:
         return spark_type_text(t, types)
     if isinstance(t, dict):
         if "option" in t:
-            return _inner_type_text(t["option"], types, _depth + 1)
+            return _inner_type_text(t["option"], types)
         if "coption" in t:
-            return _inner_type_text(t["coption"], types, _depth + 1)
+            return _inner_type_text(t["coption"], types)
         if "vec" in t:
-            return f"array<{_inner_type_text(t['vec'], types, _depth + 1)}>"
+            return f"array<{_inner_type_text(t['vec'], types)}>"
         if "array" in t and isinstance(t["array"], list):
-            return f"array<{_inner_type_text(t['array'][0], types, _depth + 1)}>"
+            return f"array<{_inner_type_text(t['array'][0], types)}>"
         name = defined_name(t)
         if name is not None:
             fields = types.struct_fields(name)
             if fields is not None:
                 parts = [
-                    f"{clean_name(str(f.get('name')))}:{_inner_type_text(f.get('type'), types, _depth + 1)}"
+                    f"{clean_name(str(f.get('name')))}:{_inner_type_text(f.get('type'), types)}"
                     for f in fields
                 ]
                 return f"struct<{','.join(parts)}>"
     return "string"
 
 
-def static_width(t: Any, types: TypeDefs, _depth: int = 0) -> int | None:
+def static_width(t: Any, types: TypeDefs) -> int | None:
     """Byte width when it does not depend on the data, else None."""
     t = normalize_type(t)
-    if _depth > 32:
-        return None
     if isinstance(t, str):
         return FIXED_WIDTH.get(t)
     if isinstance(t, dict):
         if "array" in t and isinstance(t["array"], list) and len(t["array"]) == 2:
-            w = static_width(t["array"][0], types, _depth + 1)
+            w = static_width(t["array"][0], types)
             n = t["array"][1]
             return w * n if (w is not None and isinstance(n, int)) else None
         name = defined_name(t)
@@ -190,7 +185,7 @@ def static_width(t: Any, types: TypeDefs, _depth: int = 0) -> int | None:
                 return None
             total = 0
             for f in fields:
-                w = static_width(f.get("type"), types, _depth + 1)
+                w = static_width(f.get("type"), types)
                 if w is None:
                     return None
                 total += w
@@ -198,14 +193,12 @@ def static_width(t: Any, types: TypeDefs, _depth: int = 0) -> int | None:
     return None
 
 
-def min_width(t: Any, types: TypeDefs, _depth: int = 0) -> int:
+def min_width(t: Any, types: TypeDefs) -> int:
     """Smallest possible encoded width (at least 1 for bounds checks)."""
     t = normalize_type(t)
     w = static_width(t, types)
     if w is not None:
         return max(w, 1) if w else 0
-    if _depth > 32:
-        return 1
     if isinstance(t, str):
         return 4 if t in ("string", "bytes") else 1
     if isinstance(t, dict):
@@ -216,11 +209,11 @@ def min_width(t: Any, types: TypeDefs, _depth: int = 0) -> int:
         if "coption" in t:
             return 4
         if "array" in t and isinstance(t["array"], list) and len(t["array"]) == 2:
-            return min_width(t["array"][0], types, _depth + 1) * int(t["array"][1])
+            return min_width(t["array"][0], types) * int(t["array"][1])
         name = defined_name(t)
         fields = types.struct_fields(name) if name else None
         if fields is not None:
-            return sum(min_width(f.get("type"), types, _depth + 1) for f in fields)
+            return sum(min_width(f.get("type"), types) for f in fields)
     return 1
 
 
@@ -228,6 +221,31 @@ def min_width(t: Any, types: TypeDefs, _depth: int = 0) -> int:
 # post-processing outside lambdas: keys to base58, wide integers to decimal
 # --------------------------------------------------------------------------
 
+def text_rule(t: Any, types: TypeDefs) -> Any:
+    """What :func:`finalize` has to convert in a value of type ``t``: ``key``,
+    ``signed`` or ``unsigned``, ``[rule]`` for the elements of a list,
+    ``{field: rule}`` for those of a struct, or None for nothing."""
+    from chainsift.functions.names import clean_name
+
+    t = normalize_type(t)
+    if t == "publicKey":
+        return "key"
+    if isinstance(t, str):
+        return ("signed" if t.startswith("i") else "unsigned") if t in WIDE_INTS else None
+    if not isinstance(t, dict):
+        return None
+    for tagged in ("option", "coption"):
+        if tagged in t:
+            return text_rule(t[tagged], types)
+    if "vec" in t or isinstance(t.get("array"), list):
+        rule = text_rule(t["vec"] if "vec" in t else t["array"][0], types)
+        return [rule] if rule else None
+    name = defined_name(t)
+    fields = (types.struct_fields(name) if name else None) or []
+    rules = {clean_name(str(f.get("name"))): text_rule(f.get("type"), types) for f in fields}
+    return {field: rule for field, rule in rules.items() if rule} or None
+
+
 def _wide_text(hex_digits: str | None, signed: bool) -> str | None:
     if hex_digits is None:
         return None
@@ -238,76 +256,31 @@ def _wide_text(hex_digits: str | None, signed: bool) -> str | None:
     return str(value)
 
 
-@pandas_udf(StringType())
-def _wide_unsigned(h: pd.Series) -> pd.Series:
-    return h.map(lambda x: _wide_text(x, False), na_action="ignore")
-
-
-@pandas_udf(StringType())
-def _wide_signed(h: pd.Series) -> pd.Series:
-    return h.map(lambda x: _wide_text(x, True), na_action="ignore")
-
+def as_text(values: pa.Array, rule: Any) -> pa.Array:
+    """Apply a rule of :func:`text_rule` to a column of values."""
+    if rule is None:
+        return values
+    if rule == "key":
+        return pa.array(b58encode_batch(values.to_pylist()), pa.string())
+    if isinstance(rule, str):
+        return pa.array([_wide_text(x, rule == "signed") for x in values.to_pylist()], pa.string())
+    if isinstance(rule, list):
+        offsets = pa.array(values.offsets.to_numpy())
+        return pa.ListArray.from_arrays(offsets, as_text(values.values, rule[0]), mask=values.is_null())
+    names = [field.name for field in values.type]
+    columns = [as_text(values.field(k), rule.get(name)) for k, name in enumerate(names)]
+    return pa.StructArray.from_arrays(columns, names, mask=values.is_null())
 
-@pandas_udf(ArrayType(StringType()))
-def _wide_unsigned_array(h: pd.Series) -> pd.Series:
-    return h.map(lambda xs: [_wide_text(x, False) for x in xs], na_action="ignore")
 
-
-@pandas_udf(ArrayType(StringType()))
-def _wide_signed_array(h: pd.Series) -> pd.Series:
-    return h.map(lambda xs: [_wide_text(x, True) for x in xs], na_action="ignore")
-
-
-def finalize(t: Any, col: Column, types: TypeDefs, _depth: int = 0) -> Column:
+def finalize(t: Any, col: Column, types: TypeDefs) -> Column:
     """Turn the decode tree's raw key bytes and wide-integer hex into text."""
-    from chainsift.functions.names import clean_name
-
-    t = normalize_type(t)
-    if _depth > 16:
+    rule = text_rule(t, types)
+    if rule is None:
         return col
-    if t == "publicKey":
+    if rule == "key":
         return b58encode(col)
-    if t in WIDE_INTS:
-        return (_wide_signed if t.startswith("i") else _wide_unsigned)(col)
-    if isinstance(t, dict):
-        if "option" in t:
-            return finalize(t["option"], col, types, _depth + 1)
-        if "coption" in t:
-            return finalize(t["coption"], col, types, _depth + 1)
-        elem = t.get("vec") if "vec" in t else (t["array"][0] if "array" in t else None)
-        if elem is not None:
-            elem = normalize_type(elem)
-            if elem == "publicKey":
-                return b58encode_array(col)
-            if elem in WIDE_INTS:
-                return (_wide_signed_array if elem.startswith("i") else _wide_unsigned_array)(col)
-            return col
-        name = defined_name(t)
-        fields = types.struct_fields(name) if name else None
-        if fields:
-            out = col
-            for f in fields:
-                if needs_finalize(f.get("type"), types):
-                    sub = clean_name(str(f.get("name")))
-                    out = out.withField(sub, finalize(f.get("type"), col[sub], types, _depth + 1))
-            return out
-    return col
 
+    def convert(values: pa.Array) -> pa.Array:
+        return as_text(values, rule)
 
-def needs_finalize(t: Any, types: TypeDefs, _depth: int = 0) -> bool:
-    t = normalize_type(t)
-    if _depth > 16:
-        return False
-    if isinstance(t, str):
-        return t == "publicKey" or t in WIDE_INTS
-    if isinstance(t, dict):
-        for key in ("option", "coption", "vec"):
-            if key in t:
-                return needs_finalize(t[key], types, _depth + 1)
-        if "array" in t and isinstance(t["array"], list):
-            return needs_finalize(t["array"][0], types, _depth + 1)
-        name = defined_name(t)
-        fields = types.struct_fields(name) if name else None
-        if fields:
-            return any(needs_finalize(f.get("type"), types, _depth + 1) for f in fields)
-    return False
+    return arrow_udf(convert, spark_type_text(t, types))(col)

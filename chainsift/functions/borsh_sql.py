@@ -69,11 +69,10 @@ def _packed(expr: str) -> _Dec:
 
 
 class SqlLayoutCompiler:
-    def __init__(self, types: TypeDefs, payload: str, max_depth: int = 16):
+    def __init__(self, types: TypeDefs, payload: str):
         self.types = types
         self.b = payload
         self.L = f"CAST(length({payload}) AS BIGINT)"
-        self.max_depth = max_depth
         self._names = itertools.count()
 
     def var(self) -> str:
@@ -167,34 +166,32 @@ class SqlLayoutCompiler:
         return _Dec("CAST(NULL AS STRING)", off, "false")
 
     # -- composites ---------------------------------------------------------
-    def decode(self, t: Any, off: _Off, depth: int = 0) -> _Dec:
+    def decode(self, t: Any, off: _Off) -> _Dec:
         t = normalize_type(t)
-        if depth > self.max_depth:
-            return _Dec("CAST(NULL AS STRING)", off, "false")
         if isinstance(t, str):
             return self.primitive(t, off)
         if isinstance(t, dict):
             if "option" in t:
-                return self.option(t["option"], off, 1, depth)
+                return self.option(t["option"], off, 1)
             if "coption" in t:
-                return self.option(t["coption"], off, 4, depth)
+                return self.option(t["coption"], off, 4)
             if "vec" in t:
-                return self.vec(t["vec"], off, depth)
+                return self.vec(t["vec"], off)
             if "array" in t and isinstance(t["array"], list) and len(t["array"]) == 2:
-                return self.array(t["array"][0], int(t["array"][1]), off, depth)
+                return self.array(t["array"][0], int(t["array"][1]), off)
             name = defined_name(t)
             if name is not None:
                 entry = self.types.resolve(name)
                 if entry is not None and entry.get("kind") == "enum":
-                    return self.enum(entry.get("variants", []) or [], off, depth)
+                    return self.enum(entry.get("variants", []) or [], off)
                 fields = self.types.struct_fields(name)
                 if fields is not None:
-                    return self.fields([(f.get("name"), f.get("type")) for f in fields], off, depth + 1)
+                    return self.fields([(f.get("name"), f.get("type")) for f in fields], off)
         return _Dec("CAST(NULL AS STRING)", off, "false")
 
-    def option(self, inner: Any, off: _Off, tag_width: int, depth: int) -> _Dec:
+    def option(self, inner: Any, off: _Off, tag_width: int) -> _Dec:
         tag = self.uint(off, tag_width)
-        some = self.decode(inner, off.plus(tag_width), depth + 1)
+        some = self.decode(inner, off.plus(tag_width))
 
         def body(s: str) -> str:
             ok = f"coalesce(coalesce({tag} IN (0, 1), false) AND ({tag} = 0 OR {s}.ok), false)"
@@ -204,7 +201,7 @@ class SqlLayoutCompiler:
 
         return _packed(self.let(some.pack(), body))
 
-    def elements(self, elem: Any, count: str, start: _Off, depth: int) -> str:
+    def elements(self, elem: Any, count: str, start: _Off) -> str:
         """struct<v, n, ok> of ``count`` consecutive elements."""
         w = static_width(elem, self.types)
         empty = "CAST(array() AS ARRAY<BIGINT>)"
@@ -212,7 +209,7 @@ class SqlLayoutCompiler:
         if w is not None:
             fits = f"({start.sql()} + {count} * {w} <= {self.L})"
             i = self.var()
-            d = self.decode(elem, _Off(f"({start.sql()} + {i} * {w})"), depth + 1)
+            d = self.decode(elem, _Off(f"({start.sql()} + {i} * {w})"))
             per = f"transform(CASE WHEN {fits} THEN {seq} ELSE {empty} END, {i} -> named_struct('v', {d.value}, " \
                   f"'ok', {d.ok}))"
 
@@ -229,7 +226,7 @@ class SqlLayoutCompiler:
         init = (f"CAST(named_struct('n', {start.sql()}, 'ok', true, 'vals', array()) AS "
                 f"STRUCT<n: BIGINT, ok: BOOLEAN, vals: ARRAY<{inner_type}>>)")
         acc, idx = self.var(), self.var()
-        d = self.decode(elem, _Off(f"{acc}.n"), depth + 1)
+        d = self.decode(elem, _Off(f"{acc}.n"))
 
         def body(r: str) -> str:
             good = f"coalesce({acc}.ok AND {r}.ok, false)"
@@ -246,11 +243,11 @@ class SqlLayoutCompiler:
 
         return self.let(folded, finish_var)
 
-    def vec(self, elem: Any, off: _Off, depth: int) -> _Dec:
+    def vec(self, elem: Any, off: _Off) -> _Dec:
         count = f"coalesce({self.uint(off, 4)}, CAST(0 AS BIGINT))"
 
         def body(c: str) -> str:
-            res = self.elements(elem, c, off.plus(4), depth)
+            res = self.elements(elem, c, off.plus(4))
 
             def fin(r: str) -> str:
                 ok = f"coalesce({self.avail(off, 4)} AND {r}.ok, false)"
@@ -261,14 +258,14 @@ class SqlLayoutCompiler:
 
         return _packed(self.let(count, body))
 
-    def array(self, elem: Any, n: int, off: _Off, depth: int) -> _Dec:
-        res = self.elements(elem, f"CAST({n} AS BIGINT)", off, depth)
+    def array(self, elem: Any, n: int, off: _Off) -> _Dec:
+        res = self.elements(elem, f"CAST({n} AS BIGINT)", off)
         w = static_width(elem, self.types)
         if w is not None:
             return _Dec(f"{res}.v", off.plus(w * n), f"coalesce({res}.ok, false)")
         return _packed(res)
 
-    def enum(self, variants: list, off: _Off, depth: int) -> _Dec:
+    def enum(self, variants: list, off: _Off) -> _Dec:
         tag = self.uint(off, 1)
         names = [v.get("name") for v in variants]
         in_range = f"coalesce({tag} < {len(names)}, false)"
@@ -286,7 +283,7 @@ class SqlLayoutCompiler:
                 continue
             named = all(isinstance(f, dict) and "name" in f for f in fields)
             pairs = [(f["name"], f["type"]) for f in fields] if named else [(str(k), f) for k, f in enumerate(fields)]
-            packed = self.fields(pairs, off.plus(1), depth + 1).pack()
+            packed = self.fields(pairs, off.plus(1)).pack()
             values.append((i, f"to_json(named_struct({_lit(v.get('name'))}, {packed}.v))"))
             nexts.append((i, f"{packed}.n"))
             oks.append((i, f"{packed}.ok"))
@@ -299,13 +296,13 @@ class SqlLayoutCompiler:
                 f"'n', CASE WHEN {ok} THEN {case(nexts, self.L + ' + 1')} ELSE {self.L} + 1 END, 'ok', {ok})")
         return _packed(body)
 
-    def fields(self, fields: list, off: _Off, depth: int = 0) -> _Dec:
+    def fields(self, fields: list, off: _Off) -> _Dec:
         def go(rest: list, cur: _Off, done: list, ok: str) -> str:
             if not rest:
                 parts = ", ".join(f"{_lit(n)}, {v}" for n, v in done) if done else "'_', CAST(NULL AS STRING)"
                 return f"named_struct('v', named_struct({parts}), 'n', {cur.sql()}, 'ok', {ok})"
             (name, typ), tail = rest[0], rest[1:]
-            d = self.decode(typ, cur, depth)
+            d = self.decode(typ, cur)
             col = clean_name(str(name))
             if d.simple:
                 return go(tail, d.next, done + [(col, d.value)], f"({ok} AND {d.ok})")
@@ -323,4 +320,4 @@ def struct_sql(fields: list, types: TypeDefs, payload_column: str) -> str:
     """SQL text of ``named_struct('v', ..., 'n', ..., 'ok', ...)`` decoding
     ``fields`` from the binary column ``payload_column``."""
     comp = SqlLayoutCompiler(types, f"`{payload_column}`")
-    return comp.fields(list(fields), _Off(), 0).pack()
+    return comp.fields(list(fields), _Off()).pack()

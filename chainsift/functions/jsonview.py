@@ -44,11 +44,9 @@ def _float_text(c: Column) -> Column:
     )
 
 
-def render(t: Any, c: Column, types: TypeDefs, _depth: int = 0) -> Column:
+def render(t: Any, c: Column, types: TypeDefs) -> Column:
     """JSON text of one value (null stays SQL null; callers write ``null``)."""
     t = normalize_type(t)
-    if _depth > 16:
-        return F.to_json(F.array(c))
     if isinstance(t, str):
         if t == "bool":
             return F.when(c, F.lit("true")).when(~c, F.lit("false"))
@@ -63,12 +61,12 @@ def render(t: Any, c: Column, types: TypeDefs, _depth: int = 0) -> Column:
         return json_string(c.cast("string"))
     if isinstance(t, dict):
         if "option" in t:
-            return render(t["option"], c, types, _depth + 1)
+            return render(t["option"], c, types)
         if "coption" in t:
-            return render(t["coption"], c, types, _depth + 1)
+            return render(t["coption"], c, types)
         elem = t.get("vec") if "vec" in t else (t["array"][0] if "array" in t and isinstance(t["array"], list) else None)
         if elem is not None:
-            inner = F.transform(c, lambda x: F.coalesce(render(elem, x, types, _depth + 1), F.lit("null")))
+            inner = F.transform(c, lambda x: F.coalesce(render(elem, x, types), F.lit("null")))
             return F.when(c.isNotNull(), F.concat(F.lit("["), F.array_join(inner, ","), F.lit("]")))
         name = defined_name(t)
         if name is not None:
@@ -78,18 +76,18 @@ def render(t: Any, c: Column, types: TypeDefs, _depth: int = 0) -> Column:
             fields = types.struct_fields(name)
             if fields is not None:
                 parts = [(f.get("name"), f.get("type"), c[clean_name(str(f.get("name")))]) for f in fields]
-                return F.when(c.isNotNull(), json_object(parts, types, _depth + 1))
+                return F.when(c.isNotNull(), json_object(parts, types))
     return json_string(c.cast("string"))
 
 
-def json_object(parts: list, types: TypeDefs, _depth: int = 0) -> Column:
+def json_object(parts: list, types: TypeDefs) -> Column:
     """``{"name":value,...}`` from (name as written, type, column) triples."""
     pieces = []
     for i, (name, typ, col) in enumerate(parts):
         key = json.dumps(str(name), ensure_ascii=False)
         prefix = ("," if i else "") + key + ":"
         pieces.append(F.lit(prefix))
-        pieces.append(F.coalesce(render(typ, col, types, _depth), F.lit("null")))
+        pieces.append(F.coalesce(render(typ, col, types), F.lit("null")))
     if not pieces:
         return F.lit("{}")
     return F.concat(F.lit("{"), *pieces, F.lit("}"))

@@ -22,6 +22,7 @@ from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, StringType
 
 from chainsift.functions.names import (
     RESERVED_ACCOUNT,
@@ -140,9 +141,10 @@ def definition_violations(defs: DataFrame) -> DataFrame:
     """Every reason a landing cannot be used: (def_id, rule, scope, name).
 
     Rules: invalid_json, missing_name, missing_instructions,
-    unresolved_account, name_collision, reserved_name.  Scopes are the
-    generated table names (column rules) or ``<program>:<kind>_tables``
-    (table-name rule).
+    unresolved_account, name_collision, reserved_name, recursive_type.  Scopes
+    are the generated table names (column rules), ``<program>:<kind>_tables``
+    (table-name rule) or ``types`` (types that contain themselves, for which no
+    column type exists).
     """
     return _violations_of(parse_definitions(defs))
 
@@ -155,6 +157,37 @@ def _bound_length(name: Column) -> Column:
     ).otherwise(name)
 
 
+@F.udf(ArrayType(StringType()))
+def _recursive_types(parts):
+    """Names of the types that contain themselves, given what each refers to."""
+    found = []
+    for name in parts or {}:
+        seen: set[str] = set()
+        ahead = list(parts[name])
+        while ahead:
+            part = ahead.pop()
+            if part not in seen:
+                seen.add(part)
+                ahead += parts.get(part) or []
+        if name in seen:
+            found.append(name)
+    return found
+
+
+def _recursion_rows(parsed: DataFrame) -> DataFrame:
+    """Violations of types that contain themselves; one row per definition is
+    looked at, and definitions are few."""
+    # the types of fields are JSON texts inside JSON, so their quotes are escaped
+    refers = r'\\*"defined\\*":\s*(?:\{\s*\\*"name\\*":\s*)?\\*"([^"\\]+)'
+    parts = _types_lookup(parsed).where("type_name is not null").select(
+        "def_id", "type_name", F.regexp_extract_all(F.to_json(F.struct("type_fields", "type_variants")), F.lit(refers), F.lit(1)).alias("parts")
+    ).dropDuplicates(["def_id", "type_name"])
+    by_name = parts.groupBy("def_id").agg(F.map_from_entries(F.collect_list(F.struct("type_name", "parts"))).alias("parts"))
+    return by_name.select("def_id", F.explode(_recursive_types("parts")).alias("name")).select(
+        "def_id", F.lit("recursive_type").alias("rule"), F.lit("types").alias("scope"), "name"
+    )
+
+
 def _violations_of(parsed: DataFrame) -> DataFrame:
     basics = parsed.select(
         "def_id",
@@ -229,7 +262,7 @@ def _violations_of(parsed: DataFrame) -> DataFrame:
     reserved_rows = ids.where((F.col("item") != "table") & F.array_contains("reserved", F.col("plain"))).select(
         "def_id", F.lit("reserved_name").alias("rule"), "scope", F.col("plain").alias("name")
     )
-    return reduce(DataFrame.unionByName, [basic_rows, unresolved, collisions, reserved_rows]).dropDuplicates(
+    return reduce(DataFrame.unionByName, [basic_rows, unresolved, collisions, reserved_rows, _recursion_rows(parsed)]).dropDuplicates(
         ["def_id", "rule", "scope", "name"]
     )
 
