@@ -68,18 +68,21 @@ def backfill_slot_range(spark: SparkSession, folder: str, slot_from: int | None
     return idx.transactions().select(*TX_COLUMNS)
 
 
-def first_list_entries(src) -> DataFrame:
+def list_entries(src, list_id: int | None = None) -> DataFrame:
+    """Entries of one signature list, by default the one with the smallest id."""
     lists = ls.clean_lists(src.signature_lists)
+    if list_id is not None:
+        return lists.where(F.col("list_id") == list_id).select("signature", F.col("pos").alias("order"), "list_id")
     first = lists.agg(F.min("list_id").alias("list_id"))
     return lists.join(F.broadcast(first), "list_id").select("signature", F.col("pos").alias("order"), "list_id")
 
 
-def backfill_signature_list(spark: SparkSession, folder: str) -> DataFrame:
-    """Backfill an explicit list in list order, stopping at the first entry
-    with no landed transaction."""
+def backfill_signature_list(spark: SparkSession, folder: str, list_id: int | None = None) -> DataFrame:
+    """Backfill an explicit list (by default the one with the smallest id) in
+    list order, stopping at the first entry with no landed transaction."""
     src = source(spark, folder)
     idx = indexer(spark, folder, "list")
-    entries = first_list_entries(src)
+    entries = list_entries(src, list_id)
     ctx_row = ls.list_contexts(entries.select("list_id", F.col("order").alias("pos"), "signature"),
                                src.program_id(TIDEPOOL)).collect()
     idx.run(entries.drop("list_id"), context=ctx_row[0].context if ctx_row else None, stop_on_missing=True)
