@@ -25,7 +25,7 @@ SHINGLE_WORDS = 5
 SIMILARITY = 0.8
 RADIUS = 15
 BLOCKS, BLOCK_BITS = 4, 16
-#: Distinct benchmark shingles up to which they are broadcast (16 bytes each).
+#: Shingles of all benchmark items up to which they are broadcast (16 bytes each).
 BROADCAST_SHINGLES = 2_000_000
 _LANES = 0x0001000100010001
 
@@ -115,10 +115,11 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     columns are ignored.
     """
     texts = documents.where("doc_id is not null").select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    items = _with_shingles(benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct())
+    items = _with_shingles(benchmark.select("item_id", F.col("text").cast("string").alias("text")).distinct()).withColumn("passage", F.xxhash64("shingles"))
     known = items.select(F.explode_outer("shingles").alias("code"), F.size("shingles").alias("size")).distinct()
-    if known.count() <= BROADCAST_SHINGLES:
-        known = F.broadcast(known)
+    wanted = items.select("passage", "item_id", F.col("shingles").alias("item"))
+    if (items.agg(F.sum(F.size("shingles"))).first()[0] or 0) <= BROADCAST_SHINGLES:
+        known, wanted = F.broadcast(known), F.broadcast(wanted)
     starts = (
         _with_shingles(texts)
         .select("doc_id", F.posexplode_outer("shingles").alias("start", "code"))
@@ -135,13 +136,14 @@ def benchmark_passages(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     prints = _fingerprints(windows.distinct(), ["doc_id", "start", "size"])
     flips = F.array(*map(F.lit, _flips()))
     index = (
-        _fingerprints(items, ["item_id"])
-        .select("item_id", F.col("shingles").alias("item"), F.col("fingerprint").alias("of_item"), F.explode_outer(_keys(F.col("fingerprint"), flips)).alias("key"))
+        _fingerprints(items.dropDuplicates(["passage"]), ["passage"])
+        .select("passage", F.col("fingerprint").alias("of_item"), F.explode_outer(_keys(F.col("fingerprint"), flips)).alias("key"))
     )
     looked_up = prints.withColumn("key", F.explode_outer(_keys(F.col("fingerprint"))))
     near = F.bit_count(F.col("fingerprint").bitwiseXOR(F.col("of_item"))) <= RADIUS
     matches = (
         looked_up.join(index, (looked_up["key"] == index["key"]) & near)
+        .join(wanted, "passage")
         .select("doc_id", "start", "size", "item_id", weighted_similarity(F.col("shingles"), F.col("item")).alias("similarity"))
         .where(F.col("similarity") >= SIMILARITY)
     )
