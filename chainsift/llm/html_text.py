@@ -35,7 +35,23 @@ WINDOW_BLOCKS = 2000
 
 Batches = Iterator[pa.RecordBatch]
 
-SKIPPED = {"script", "style", "noscript", "template", "svg", "head", "iframe", "select", "textarea", "button", "math", "object"}
+#: Elements that hold plain characters up to their end tag, or to the end of
+#: the page if it is missing, as in browsers.
+RAW = {"script", "style", "textarea", "title", "iframe", "noembed", "noframes"}
+#: Elements that are left out when they end.  Without an end tag they hide nothing.
+SKIPPED = {"noscript", "template", "select", "button", "object", "svg", "math"}
+#: Of these, the ones in which an end tag cannot end an element around them,
+#: the ones that cannot stand in each other, and drawings and formulas.
+CLOSED = {"noscript", "template", "select", "object"}
+SINGLE = {"select", "button"}
+FOREIGN = {"svg", "math"}
+#: Elements that end a drawing or formula in which they begin, but for those
+#: that stand in one of its parts for HTML.
+HTML_ONLY = set(
+    "b big blockquote body br center code dd div dl dt em embed h1 h2 h3 h4 h5 h6 head hr i img li listing menu meta nobr ol p pre ruby s small "
+    "span strong strike sub sup table tt u ul var".split()
+)
+HTML_PARTS = {"foreignobject", "desc", "annotation-xml", "mi", "mo", "mn", "ms", "mtext"}
 INLINE = set("a abbr b bdi bdo big br cite code del dfn em font i img ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split())
 VOID = set("area base br col embed hr img input link meta source track wbr".split())
 #: Elements that end when another one of the same kind begins.
@@ -55,20 +71,48 @@ class Block(NamedTuple):
     text: str
 
 
+class Element(NamedTuple):
+    """An open element, its names, and how many blocks came before it."""
+
+    tag: str
+    names: tuple[str, ...]
+    before: int
+
+
 def leaf_blocks(html: str) -> list[Block]:
     """The text blocks of a page in order, with the tags and class names
     around them.  Character references are decoded, white space in a block
-    becomes one space, and elements that never hold text to read are left out."""
+    becomes one space, and elements that never hold text to read are left out.
+    The head needs no end tag: what may stand in it is left out by itself."""
     blocks: list[Block] = []
-    stack: list[tuple[str, tuple[str, ...]]] = []
+    stack: list[Element] = []
     pieces: list[str] = []
-    at = 0
+    at = foreign = 0  # foreign: open drawings and formulas
 
     def close_block() -> None:
         text = " ".join(unescape("".join(pieces)).split())
         pieces.clear()
         if text:
-            blocks.append(Block(tuple(n for _, names in stack for n in names), text))
+            blocks.append(Block(tuple(n for e in stack for n in e.names), text))
+
+    def close_from(depth: int, ended: bool) -> None:
+        nonlocal foreign
+        close_block()
+        inside = [e for e in stack[depth:] if e.tag in FOREIGN]
+        foreign -= len(inside)
+        if ended and stack[depth].tag in SKIPPED:
+            inside.insert(0, stack[depth])
+        if inside:
+            del blocks[inside[0].before :]
+        del stack[depth:]
+
+    def innermost(tags: set[str], walls: set[str]) -> int | None:
+        for k in range(len(stack) - 1, -1, -1):
+            if stack[k].tag in tags:
+                return k
+            if stack[k].tag in walls:
+                return None
+        return None
 
     while True:
         token = _TOKEN.search(html, at)
@@ -79,25 +123,35 @@ def leaf_blocks(html: str) -> list[Block]:
         closing, tag, attributes = token[1], (token[2] or "").lower(), token[3]
         if not tag:
             continue
-        if tag in SKIPPED and not closing:
-            if tag not in INLINE:
-                close_block()
-            end = re.compile(rf"</{tag}\s*>", re.I).search(html, at)
-            at = end.end() if end else len(html)
+        if foreign and tag in HTML_ONLY and not closing:
+            while (depth := innermost(FOREIGN, HTML_PARTS)) is not None:
+                close_from(depth, True)
+        if not closing and attributes.endswith("/") and (foreign or tag in FOREIGN):
+            close_block()
+        elif tag in RAW:
+            close_block()
+            if not closing:
+                end = re.compile(rf"</{tag}(?=[\s/>])[^>]*>", re.I).search(html, at)
+                at = end.end() if end else len(html)
         elif tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
+        elif closing:
+            close_block()
+            depth = innermost({tag}, CLOSED)
+            if depth is not None:
+                close_from(depth, True)
         else:
             close_block()
-            if closing:
-                depth = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-                if depth is not None:
-                    del stack[depth:]
-            elif tag not in VOID:
-                if tag in SELF_CLOSING and stack and stack[-1][0] == tag:
-                    stack.pop()
-                names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
-                stack.append((tag, (tag, *_WORDS.findall(names))))
+            if tag in SINGLE and (depth := innermost({tag}, CLOSED)) is not None:
+                close_from(depth, False)
+            if tag in VOID or tag == "head":
+                continue
+            if tag in SELF_CLOSING and stack and stack[-1].tag == tag:
+                stack.pop()
+            names = " ".join(a or b or c for a, b, c in _NAMES.findall(attributes)).lower()
+            stack.append(Element(tag, (tag, *_WORDS.findall(names)), len(blocks)))
+            foreign += tag in FOREIGN
     close_block()
     return blocks
 
