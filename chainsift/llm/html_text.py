@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PATH_CELLS, WORD_CELLS, SHAPES = 256, 32, 8
+PATH_CELLS, WORD_CELLS, SHAPES = 1024, 32, 8
 WIDTH = PATH_CELLS + WORD_CELLS + SHAPES
 HIDDEN = 16
 TRAINING_PAGES, BATCH_PAGES, EPOCHS, RATE = 2400, 32, 8, 0.02
@@ -162,9 +162,9 @@ def _cell(name: str, cells: int) -> int:
 
 def vectors(blocks: list[Block]) -> np.ndarray:
     """One row per block: hashed path, hashed words, and shape."""
-    out = np.zeros((len(blocks), WIDTH), np.float32)
+    out = np.zeros((len(blocks), WIDTH), np.float16)
     for row, (path, text) in zip(out, blocks, strict=True):
-        for name in path[-24:]:
+        for name in set(path):
             row[_cell(name, PATH_CELLS)] = 1
         words = text.lower().split(" ")
         for word in words[:12]:
@@ -272,6 +272,7 @@ def block_scores(net: Labeller, pages: list[np.ndarray]) -> list[np.ndarray]:
     return out
 
 
+LETTERS = list("abcdefghijklmnopqrstuvwxyz")
 # Names that mark up the parts of a page, in the article and around it.
 MAIN_NAMES = ["article", "main", "content", "post", "entry content", "story body", "article body", "post content", "text", "page", ""]
 OTHER_PARTS = {
@@ -291,13 +292,18 @@ def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, l
     """A made-up page for training, and for each of its blocks whether it is
     main text."""
     html, labels = ["<!DOCTYPE html><html><head><title>x</title></head><body>"], []
+    # Many pages give each element a crowd of names that say nothing about its part.
+    crowd = ["".join(random.choice(LETTERS, random.integers(1, 7))) for _ in range(random.integers(5, 60))] if random.random() < 0.4 else []
+
+    def crowded(own: str = "") -> str:
+        return " ".join([own, *random.choice(crowd, random.integers(0, 16))] if crowd else [own])
 
     def sentence(low: int, high: int) -> str:
         out = " ".join(random.choice(words, random.integers(low, high)))
         return escape(out[:1].upper() + out[1:] + ("." if random.random() < 0.8 else ""))
 
     def block(tag: str, low: int, high: int, main: bool) -> None:
-        html.append(f"<{tag}>{sentence(low, high)}</{tag}>")
+        html.append(f'<{tag} class="{crowded()}">{sentence(low, high)}</{tag}>')
         labels.append(main)
 
     def other(kind: str) -> None:
@@ -305,13 +311,13 @@ def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, l
         tag, name = random.choice(tags), random.choice(names)
         if not name and tag == "div":
             name = names[0]
-        html.append(f'<{tag} {random.choice(["class", "id"])}="{name}">')
+        html.append(f'<{tag} {random.choice(["class", "id"])}="{crowded(name)}">')
         if kind in ("menu", "share") or kind == "footer" and random.random() < 0.3:
             for _ in range(random.integers(2, 9)):
                 block("li", 1, 4, False)
         elif kind == "comments":
             for _ in range(random.integers(1, 8)):
-                html.append(f'<div class="{random.choice(["comment", "reply", "comment body", "message"])}">')
+                html.append(f'<div class="{random.choice(["comment", "reply", "comment body", "message"])} {crowded()}">')
                 block("p", 3, 60, False)
                 html.append("</div>")
         elif random.random() < 0.4:  # text right in the element
@@ -330,7 +336,8 @@ def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, l
     others(0.5, "notice", "header", "menu", "advert", "menu", "form", "sidebar")
     wrapper = random.choice(["article", "main", "div", "section", "div"])
     name = random.choice(MAIN_NAMES)
-    html.append(f'<{wrapper} class="{name}">' if name and random.random() < 0.7 or wrapper in ("div", "section") else f"<{wrapper}>")
+    named = name and random.random() < 0.7 or wrapper in ("div", "section")
+    html.append(f'<{wrapper} class="{crowded(name if named else "")}">')
     if random.random() < 0.8:
         block(random.choice(["h1", "h1", "h2"]), 1, 20, True)
     for _ in range(random.integers(1, 5) if random.random() < 0.4 else random.integers(3, 25)):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from chainsift.llm.html_text import leaf_blocks
+from chainsift.llm.html_text import Block, leaf_blocks, vectors
 
 
 @pytest.mark.parametrize(
@@ -23,3 +23,9 @@ from chainsift.llm.html_text import leaf_blocks
 )
 def test_only_ended_elements_hide_text(html, texts):
     assert [b.text for b in leaf_blocks(html)] == texts
+
+
+def test_outer_elements_count_below_many_class_names():
+    inner = tuple(f"name{chr(97 + k)}" for k in range(26)) * 2
+    article, aside = vectors([Block(("body", outer, *inner), "Some text.") for outer in ("article", "aside")])
+    assert (article != aside).any()
