@@ -30,7 +30,8 @@ HIDDEN = 16
 TRAINING_PAGES, BATCH_PAGES, EPOCHS, RATE = 2400, 32, 8, 0.02
 #: Words that the composed training pages take from the given ones.
 SAMPLE_PAGES = 50
-#: Blocks that the network reads at once; longer pages are read in windows.
+#: Blocks that the network reads at once; longer pages are read in windows,
+#: each of which goes on from the state in which the one before it ended.
 WINDOW_BLOCKS = 2000
 
 Batches = Iterator[pa.RecordBatch]
@@ -204,12 +205,12 @@ def _sigmoid(x: np.ndarray) -> np.ndarray:
     return 1 / (1 + np.exp(-np.clip(x, -30, 30)))
 
 
-def _read(d: Direction, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, list]:
-    """States of a batch (page, block, vector) and what training needs."""
-    inputs = x @ d.x + d.b
-    h = c = np.zeros((len(x), HIDDEN), np.float32)
-    states, steps = np.empty((*x.shape[:2], HIDDEN), np.float32), []
-    for t in range(x.shape[1]):
+def _read(d: Direction, inputs: np.ndarray, mask: np.ndarray, last: tuple[np.ndarray, np.ndarray] | None = None) -> tuple[np.ndarray, list, tuple[np.ndarray, np.ndarray]]:
+    """States of a batch (page, block, gate inputs) that goes on from the
+    ``last`` state, what training needs, and the new last state."""
+    h, c = last or (np.zeros((len(inputs), HIDDEN), np.float32),) * 2
+    states, steps = np.empty((*inputs.shape[:2], HIDDEN), np.float32), []
+    for t in range(inputs.shape[1]):
         gates = inputs[:, t] + h @ d.h
         i, f, o = (_sigmoid(gates[:, k * HIDDEN : (k + 1) * HIDDEN]) for k in range(3))
         g = np.tanh(gates[:, 3 * HIDDEN :])
@@ -219,7 +220,7 @@ def _read(d: Direction, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, li
         h = live * o * squashed
         states[:, t] = h
         steps.append((i, f, o, g, squashed, *before))
-    return states, steps
+    return states, steps, (h, c)
 
 
 def _learn(d: Direction, x: np.ndarray, mask: np.ndarray, steps: list, slope: np.ndarray) -> Direction:
@@ -243,7 +244,7 @@ def _learn(d: Direction, x: np.ndarray, mask: np.ndarray, steps: list, slope: np
 
 def _pad(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
     longest = max(map(len, pages))
-    x = np.zeros((len(pages), longest, WIDTH), np.float32)
+    x = np.zeros((len(pages), longest, pages[0].shape[1]), np.float32)
     mask = np.zeros((len(pages), longest), np.float32)
     for k, page in enumerate(pages):
         x[k, : len(page)], mask[k, : len(page)] = page, 1
@@ -251,25 +252,29 @@ def _pad(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _label(net: Labeller, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, tuple]:
-    ahead, steps = _read(net.forward, x, mask)
-    back, back_steps = _read(net.backward, x[:, ::-1], mask[:, ::-1])
+    ahead, steps, _ = _read(net.forward, x @ net.forward.x + net.forward.b, mask)
+    back, back_steps, _ = _read(net.backward, x[:, ::-1] @ net.backward.x + net.backward.b, mask[:, ::-1])
     states = np.concatenate([ahead, back[:, ::-1]], axis=2)
     return _sigmoid(states @ net.out[:-1] + net.out[-1]), (states, steps, back_steps)
 
 
 def block_scores(net: Labeller, pages: list[np.ndarray]) -> list[np.ndarray]:
-    """Probability of each block to be main text; pages of like length are
-    read together, in windows where they are very long."""
-    windows = [(k, a) for k, page in enumerate(pages) for a in range(0, len(page), WINDOW_BLOCKS)]
-    windows.sort(key=lambda w: min(len(pages[w[0]]) - w[1], WINDOW_BLOCKS))
-    out = [np.zeros(len(page), np.float32) for page in pages]
-    for first in range(0, len(windows), 64):
-        own = windows[first : first + 64]
-        scores, _ = _label(net, *_pad([pages[k][a : a + WINDOW_BLOCKS] for k, a in own]))
-        for (k, a), row in zip(own, scores, strict=True):
-            part = out[k][a : a + WINDOW_BLOCKS]
-            part[:] = row[: len(part)]
-    return out
+    """Probability of each block to be main text.  Pages of like length are
+    read together, each direction from its first window to its last."""
+    order = sorted(range(len(pages)), key=lambda k: len(pages[k]))
+    out = [np.full(len(page), net.out[-1], np.float32) for page in pages]
+    for first in range(0, len(order), 64):
+        own = order[first : first + 64]
+        windows = range(0, len(pages[own[-1]]), WINDOW_BLOCKS)
+        for d, weights, way in ((net.forward, net.out[:HIDDEN], 1), (net.backward, net.out[HIDDEN:-1], -1)):
+            last = None
+            for a in windows[::way]:
+                inputs, mask = _pad([pages[k][a : a + WINDOW_BLOCKS].astype(np.float32) @ d.x + d.b for k in own])
+                states, _, last = _read(d, inputs[:, ::way], mask[:, ::way], last)
+                for k, row in zip(own, (states @ weights)[:, ::way], strict=True):
+                    part = out[k][a : a + WINDOW_BLOCKS]
+                    part += row[: len(part)]
+    return [_sigmoid(x) for x in out]
 
 
 LETTERS = list("abcdefghijklmnopqrstuvwxyz")

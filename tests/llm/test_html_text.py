@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 
-from chainsift.llm.html_text import Block, leaf_blocks, vectors
+from chainsift.llm import html_text
+from chainsift.llm.html_text import Block, block_scores, compose_page, leaf_blocks, train_labeller, vectors
 
 
 @pytest.mark.parametrize(
@@ -29,3 +31,14 @@ def test_outer_elements_count_below_many_class_names():
     inner = tuple(f"name{chr(97 + k)}" for k in range(26)) * 2
     article, aside = vectors([Block(("body", outer, *inner), "Some text.") for outer in ("article", "aside")])
     assert (article != aside).any()
+
+
+def test_windows_do_not_change_labels(monkeypatch):
+    monkeypatch.setattr(html_text, "TRAINING_PAGES", 64)
+    words, random = np.array(["some", "words", "of", "text"], object), np.random.default_rng(2)
+    net = train_labeller(list(words))
+    pages = [vectors(leaf_blocks(compose_page(words, random)[0])) for _ in range(70)] + [vectors([])]
+    whole = block_scores(net, pages)
+    monkeypatch.setattr(html_text, "WINDOW_BLOCKS", 7)
+    for one, other in zip(whole, block_scores(net, pages), strict=True):
+        np.testing.assert_allclose(one, other, atol=1e-5)
