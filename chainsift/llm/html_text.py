@@ -8,13 +8,16 @@ neighbours near and far take part in its label.
 
 The network is trained on pages that this module composes from words of the
 given pages: articles between menus, notices, sidebars, adverts, forms and
-comments, marked up in the many ways that are common on the web.
+comments, marked up in the many ways that are common on the web.  The words of
+articles and of what stands around them come from such parts of the given pages,
+so that a block without a telling tag or name can be known by its words.
 """
 
 from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from html import escape, unescape
 from typing import NamedTuple
 from zlib import crc32
@@ -24,12 +27,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-PATH_CELLS, WORD_CELLS, SHAPES = 1024, 32, 8
+PATH_CELLS, WORD_CELLS, SHAPES = 1024, 256, 8
 WIDTH = PATH_CELLS + WORD_CELLS + SHAPES
 HIDDEN = 16
 TRAINING_PAGES, BATCH_PAGES, EPOCHS, RATE = 2400, 32, 8, 0.02
 #: Words that the composed training pages take from the given ones.
-SAMPLE_PAGES = 50
+SAMPLE_PAGES = 500
 #: Blocks that the network reads at once; longer pages are read in windows,
 #: each of which goes on from the state in which the one before it ended.
 WINDOW_BLOCKS = 2000
@@ -157,6 +160,7 @@ def leaf_blocks(html: str) -> list[Block]:
     return blocks
 
 
+@lru_cache(1 << 16)
 def _cell(name: str, cells: int) -> int:
     return crc32(name.encode()) % cells
 
@@ -168,8 +172,8 @@ def vectors(blocks: list[Block]) -> np.ndarray:
         for name in set(path):
             row[_cell(name, PATH_CELLS)] = 1
         words = text.lower().split(" ")
-        for word in words[:12]:
-            row[PATH_CELLS + _cell(word, WORD_CELLS)] += 0.25
+        counts = np.bincount([_cell(word, WORD_CELLS) for word in words], minlength=WORD_CELLS)
+        row[PATH_CELLS:-SHAPES] = counts / np.sqrt(len(words))
         marks = sum(map(text.count, ".!?,;"))
         row[-SHAPES:] = (
             min(len(text) / 400, 2), min(len(words) / 60, 2), len(words) < 4, len(words) < 12,
@@ -277,6 +281,8 @@ def block_scores(net: Labeller, pages: list[np.ndarray]) -> list[np.ndarray]:
     return [_sigmoid(x) for x in out]
 
 
+#: Tags and names that tell where the words of a given page come from.
+ARTICLE, AROUND = {"article", "main"}, {"nav", "aside", "footer"}
 LETTERS = list("abcdefghijklmnopqrstuvwxyz")
 # Names that mark up the parts of a page, in the article and around it.
 MAIN_NAMES = ["article", "main", "content", "post", "entry content", "story body", "article body", "post content", "text", "page", ""]
@@ -293,9 +299,11 @@ OTHER_PARTS = {
 }
 
 
-def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, list[bool]]:
+def compose_page(words: np.ndarray, random: np.random.Generator, around: np.ndarray | None = None) -> tuple[str, list[bool]]:
     """A made-up page for training, and for each of its blocks whether it is
-    main text."""
+    main text.  Where words from ``around`` articles are given, most pages take
+    those for the other blocks, and some of these blocks are marked up like the article's."""
+    apart = around is not None and random.random() < 0.5
     html, labels = ["<!DOCTYPE html><html><head><title>x</title></head><body>"], []
     # Many pages give each element a crowd of names that say nothing about its part.
     crowd = ["".join(random.choice(LETTERS, random.integers(1, 7))) for _ in range(random.integers(5, 60))] if random.random() < 0.4 else []
@@ -303,12 +311,12 @@ def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, l
     def crowded(own: str = "") -> str:
         return " ".join([own, *random.choice(crowd, random.integers(0, 16))] if crowd else [own])
 
-    def sentence(low: int, high: int) -> str:
-        out = " ".join(random.choice(words, random.integers(low, high)))
+    def sentence(low: int, high: int, main: bool) -> str:
+        out = " ".join(random.choice(around if apart and not main else words, random.integers(low, high)))
         return escape(out[:1].upper() + out[1:] + ("." if random.random() < 0.8 else ""))
 
     def block(tag: str, low: int, high: int, main: bool) -> None:
-        html.append(f'<{tag} class="{crowded()}">{sentence(low, high)}</{tag}>')
+        html.append(f'<{tag} class="{crowded()}">{sentence(low, high, main)}</{tag}>')
         labels.append(main)
 
     def other(kind: str) -> None:
@@ -326,7 +334,7 @@ def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, l
                 block("p", 3, 60, False)
                 html.append("</div>")
         elif random.random() < 0.4:  # text right in the element
-            html.append(sentence(1, 40))
+            html.append(sentence(1, 40, False))
             labels.append(False)
         else:
             for _ in range(random.integers(1, 4)):
@@ -347,6 +355,8 @@ def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, l
         block(random.choice(["h1", "h1", "h2"]), 1, 20, True)
     for _ in range(random.integers(1, 5) if random.random() < 0.4 else random.integers(3, 25)):
         kind = random.random()
+        if apart and random.random() < 0.06:
+            block(random.choice(["p", "p", "div", "li"]), 8, 60, False)
         if kind < 0.06:
             others(1, random.choice(["advert", "share", "sidebar", "notice", "form"]))
         elif kind < 0.14:
@@ -365,13 +375,15 @@ def compose_page(words: np.ndarray, random: np.random.Generator) -> tuple[str, l
     return "".join(html), labels
 
 
-def train_labeller(words: list[str], seed: int = 5) -> Labeller:
-    """Train the network on composed pages, with Adam steps."""
+def train_labeller(words: list[str], around: list[str] | None = None, seed: int = 5) -> Labeller:
+    """Train the network on pages composed of ``words`` of articles and of
+    words from ``around`` them, with Adam steps."""
     random = np.random.default_rng(seed)
     words = np.array(words or ["word", "text", "and", "more"], object)
+    other_words = np.array(around, object) if around else None
     pages = []
     while len(pages) < TRAINING_PAGES:
-        html, labels = compose_page(words, random)
+        html, labels = compose_page(words, random, other_words)
         blocks = leaf_blocks(html)
         if len(blocks) == len(labels):
             pages.append((vectors(blocks), np.array(labels, np.float32)))
@@ -404,6 +416,27 @@ def train_labeller(words: list[str], seed: int = 5) -> Labeller:
     return net
 
 
+def _part_texts(batches: Batches) -> Batches:
+    """Texts of blocks, and whether they stand in an article (true), around
+    one (false) or in neither (null)."""
+    for batch in batches:
+        blocks = [b for html in batch.column(0).to_pylist() for b in leaf_blocks(html)]
+        parts = [False if AROUND.intersection(b.path) else True if ARTICLE.intersection(b.path) else None for b in blocks]
+        yield pa.RecordBatch.from_arrays([pa.array(parts, pa.bool_()), pa.array([b.text for b in blocks], pa.string())], ["main", "text"])
+
+
+def sample_words(pages: DataFrame) -> tuple[list[str], list[str]]:
+    """Words of articles and of what stands around them, as often as they
+    occur in the sampled pages.  If these mark up only one of both or none,
+    all words count as words of articles."""
+    place = F.xxhash64("url")
+    pages = pages.where("html is not null")
+    first = pages.select(place.alias("place")).orderBy("place").limit(SAMPLE_PAGES).agg(F.max("place")).first()[0]
+    rows = pages.where(place <= F.lit(first)).select("html").limit(SAMPLE_PAGES).mapInArrow(_part_texts, "main boolean, text string").collect()
+    main, around = (sorted(w for r in rows if r.main is part for w in r.text.split()) for part in (True, False))
+    return (main, around) if main and around else (sorted(w for r in rows for w in r.text.split()), [])
+
+
 def _extract(shared) -> Callable[[Batches], Batches]:
     def run(batches: Batches) -> Batches:
         for batch in batches:
@@ -423,11 +456,9 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Returns one row (``page_id``, ``url``, ``text``) per row of ``pages``.  A
     null or empty page and one without main text give an empty text.  Other
-    columns are ignored.  The words of the training pages come from the 50
-    pages with the smallest hashes of their urls; no label or rule is taken from them.
+    columns are ignored.  The words of the training pages come from the 500
+    pages with the smallest hashes of their urls.
     """
     spark = pages.sparkSession
     pages = pages.select(F.col("page_id").cast("long").alias("page_id"), F.col("url").cast("string").alias("url"), F.col("html").cast("string").alias("html"))
-    sample = pages.where("html is not null").orderBy(F.xxhash64("url")).select(F.substring("html", 1, 20_000)).limit(SAMPLE_PAGES)
-    words = sorted({w for (html,) in sample.collect() for b in leaf_blocks(html) for w in b.text.split()})
-    return pages.mapInArrow(_extract(spark.sparkContext.broadcast(train_labeller(words))), "page_id long, url string, text string")
+    return pages.mapInArrow(_extract(spark.sparkContext.broadcast(train_labeller(*sample_words(pages)))), "page_id long, url string, text string")

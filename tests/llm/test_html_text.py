@@ -42,3 +42,18 @@ def test_windows_do_not_change_labels(monkeypatch):
     monkeypatch.setattr(html_text, "WINDOW_BLOCKS", 7)
     for one, other in zip(whole, block_scores(net, pages), strict=True):
         np.testing.assert_allclose(one, other, atol=1e-5)
+
+
+def test_words_tell_blocks_without_telling_names():
+    random = np.random.default_rng(3)
+    article, around = [f"story{k}" for k in range(3000)], [f"offer{k}" for k in range(60)]
+    net = train_labeller(article, around)
+    parts = [(article, 40), (article, 60), (around, 30), (article, 50), (around, 14), (article, 30)]
+    html = "<body><div>" + "".join(f"<p>{' '.join(random.choice(words, n))}.</p>" for words, n in parts) + "</div>"
+    scores = block_scores(net, [vectors(leaf_blocks(html))])[0]
+    assert (scores >= 0.5).tolist() == [words is article for words, _ in parts]
+
+
+def test_all_words_count():
+    one, other = vectors([Block(("p",), "word " * 12 + last) for last in ("this", "that")])
+    assert (one != other).any()
