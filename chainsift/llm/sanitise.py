@@ -23,9 +23,14 @@ from chainsift.session import cut_lineage
 #: Contexts of a value that hold a term, at least, and share of the value's
 #: information content that the term gives away.
 SUPPORT, DISCLOSURE = 3, 0.8
-#: Characters before and after a value whose words are its context.
+#: The context of a value is all lines that it or so many characters before
+#: and after it touch, as a name often stands in the line above an address.
 CONTEXT = 60
-TERM = r"[\p{L}]{4,}"
+#: Letters of scripts that put no spaces between words, and all others.
+UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}&&[\p{L}\p{M}]]"
+SPACED = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
+#: Lengths of the pieces of unspaced text that are terms, besides whole runs.
+PIECES = (2, 3, 4)
 
 # The quantifiers are possessive and the repeated groups one character wide,
 # so that matching takes linear time and no stack; matches are the same as of
@@ -79,6 +84,14 @@ def find_spans(text: Column, pattern: Column, valid: Callable[[Column], Column])
     return F.aggregate(steps, begin, step, lambda done: done["spans"])
 
 
+def _terms(text: Column) -> Column:
+    """Distinct words of any length.  Where words are not spaced, a name is
+    found as a piece of the text, and a longer one as several."""
+    words = F.regexp_extract_all(text, F.lit(f"{SPACED}++|{UNSPACED}++"), F.lit(0))
+    pieces = [F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{{n}}}))"), F.lit(1)) for n in PIECES]
+    return F.array_distinct(F.when(text.rlike(UNSPACED), F.concat(words, *pieces)).otherwise(words))
+
+
 def _disclosing_terms(found: DataFrame) -> DataFrame:
     """Terms (``term``) that disclose a protected value of ``found``."""
     value = F.explode_outer(F.concat("email", "ip", "card", "phone")).alias("span")
@@ -86,13 +99,21 @@ def _disclosing_terms(found: DataFrame) -> DataFrame:
         F.lower("span.value").alias("value"),
         F.concat_ws(
             " ",
-            F.expr(f"substring(text, greatest(1, span.start + 1 - {CONTEXT}), least(span.start, {CONTEXT}))"),
-            F.expr(f"substring(text, span.end + 1, {CONTEXT})"),
+            F.expr(f"""substring_index(substring(text, 1, greatest(0, span.start - {CONTEXT})), '\n', -1)
+                || substring(text, greatest(1, span.start + 1 - {CONTEXT}), least(span.start, {CONTEXT}))"""),
+            F.expr(f"""substring(text, span.end + 1, {CONTEXT})
+                || substring_index(substring(text, span.end + 1 + {CONTEXT}), '\n', 1)"""),
         ).alias("context"),
     )
+    # Most values are rare: only those with enough contexts need their words.
+    values = near.select("value", F.xxhash64("context")).distinct().groupBy("value").agg(F.count(F.lit(1)).alias("contexts"))
+    values = cut_lineage(values.where(F.col("value").isNotNull() & (F.col("contexts") >= SUPPORT)))
+    if values.isEmpty():
+        return values.select(F.col("value").alias("term"))
     together = (
-        near.distinct()
-        .select("value", F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("context"), F.lit(TERM), F.lit(0)))).alias("term"))
+        near.join(values, "value", "left_semi")
+        .distinct()
+        .select("value", F.explode_outer(_terms(F.lower("context"))).alias("term"))
         .groupBy("value", "term")
         .agg(F.count(F.lit(1)).alias("both"))
         .where(F.col("both") >= SUPPORT)
@@ -102,10 +123,9 @@ def _disclosing_terms(found: DataFrame) -> DataFrame:
         return together.select("term")
     texts = found.select(F.lower("text").alias("text"))
     total = texts.select(F.xxhash64("text")).distinct().count()
-    words = texts.select(F.xxhash64("text").alias("copy"), F.explode_outer(F.array_distinct(F.regexp_extract_all("text", F.lit(TERM), F.lit(0)))).alias("term"))
+    words = texts.select(F.xxhash64("text").alias("copy"), F.explode_outer(_terms(F.col("text"))).alias("term"))
     wanted = together.select("term").distinct()
     spread = words.join(wanted, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
-    values = near.distinct().groupBy("value").agg(F.count(F.lit(1)).alias("contexts"))
     known = F.log(F.lit(float(total)) * F.col("both") / (F.col("contexts") * F.greatest("texts", "both")))
     content = F.log(F.lit(float(total)) / F.col("contexts"))
     return (
@@ -137,9 +157,14 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
     if terms.isEmpty():
         return found.withColumn("term", none)
     terms = cut_lineage(terms)
-    word = F.explode_outer(F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(TERM), F.lit(0)))).alias("term")
-    where = texts.select("doc_id", word).join(terms, "term").groupBy("doc_id").agg(F.array_join(F.collect_set("term"), "|").alias("terms"))
-    own = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), "terms", F.lit(r")(?!\p{L})"))
+    word = F.explode_outer(_terms(F.lower("text"))).alias("term")
+    where = texts.select("doc_id", word).join(terms, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term"), asc=False).alias("terms"))
+
+    def any_of(wanted: Callable[[Column], Column]) -> Column:  # longer terms come before their beginnings
+        return F.array_join(F.concat(F.array(F.lit("(?!)")), F.filter("terms", wanted)), "|")
+
+    spaced, unspaced = any_of(lambda t: ~t.rlike(UNSPACED)), any_of(lambda t: t.rlike(UNSPACED))
+    own = F.concat(F.lit(f"(?iu)(?<!{SPACED})(?:"), spaced, F.lit(f")(?!{SPACED})|"), unspaced)
     spans = F.when(F.col("terms").isNotNull(), find_spans(F.col("text"), own, lambda match: F.lit(True))).otherwise(none)
     return found.join(where, "doc_id", "left").withColumn("term", spans).drop("terms")
 

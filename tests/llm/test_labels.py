@@ -70,6 +70,20 @@ def test_terms_that_disclose_a_value(spark):
     assert clean[10] == far[0][1]
 
 
+def test_short_and_distant_terms_disclose_a_value(spark):
+    """The people and the addresses are made up."""
+    filler = "and then the long note went on for much more than sixty characters before it came to an end. "
+    lee = [f"Lee saw the {'abcdefgh'[k]}qq matter {filler}Write to box@mail.example" for k in range(8)]
+    wang = [f"{'天地玄黄宇宙洪荒'[k]}请联系王小明{'日月盈昃辰宿列张'[k]} {filler}wxm@mail.example" for k in range(8)]
+    above = [f"{'abcdefgh'[k]}zz\nUmarov\nub@mail.example" for k in range(8)]
+    far = [f"the matter was {k} and then the long note went on for much more than sixty characters before it came to an end. Write to" for k in range(150)]
+    last = ["Then Lee came, not Leeds", "昨天王小明来了", "Umarov too"]
+    frame = spark.createDataFrame(list(enumerate([*lee, *wang, *above, *far, *last])), "doc_id long, text string")
+    clean = [r.text for r in sanitise(find_personal_data(frame)).orderBy("doc_id").collect()]
+    assert clean[-3:] == ["Then [TERM] came, not Leeds", "昨天[TERM]来了", "[TERM] too"]
+    assert clean[24] == far[0]
+
+
 def test_main_text_of_pages(spark):
     rng = np.random.default_rng(8)
     words = np.array([f"w{k}" for k in range(500)], object)
