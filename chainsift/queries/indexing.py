@@ -83,9 +83,7 @@ def backfill_signature_list(spark: SparkSession, folder: str, list_id: int | Non
     src = source(spark, folder)
     idx = indexer(spark, folder, "list")
     entries = list_entries(src, list_id)
-    ctx_row = ls.list_contexts(entries.select("list_id", F.col("order").alias("pos"), "signature"),
-                               src.program_id(TIDEPOOL)).collect()
-    idx.run(entries.drop("list_id"), context=ctx_row[0].context if ctx_row else None, stop_on_missing=True)
+    idx.run(entries.drop("list_id"), context=listing_context(src, entries, "signatures"), stop_on_missing=True)
     return idx.transactions().select(*TX_COLUMNS)
 
 

@@ -151,3 +151,11 @@ def test_history_latest_by_slot_not_arrival(spark, sf001):
     merged = acc.merge_latest(acc.latest_state(b), a)
     assert rows_of(merged.collect()) == rows_of(latest.collect())
     assert hist.count() == hist.select("pubkey", "source_ref").distinct().count()
+
+
+def test_list_backfill_does_not_gather_the_list(spark, sf0001, monkeypatch):
+    def gathered(*_):
+        raise AssertionError("the whole list went into one row")
+
+    monkeypatch.setattr(iq.ls, "list_contexts", gathered)
+    assert iq.backfill_signature_list(spark, sf0001).columns == iq.TX_COLUMNS
