@@ -20,7 +20,9 @@ from chainsift.llm.language_id import identify_languages, language_dictionaries
 from chainsift.llm.packing import pack, tokenize
 from chainsift.llm.quality import score_quality, train_quality
 from chainsift.llm.repeats import without_repeats
+from chainsift.llm.resampling import resample
 from chainsift.llm.sanitise import PATTERNS, find_personal_data
+from chainsift.llm.sharding import shard_records
 from chainsift.llm.token_counts import count_tokens
 from chainsift.session import apply_conf
 from chainsift.sources.tables import read_table
@@ -28,6 +30,7 @@ from chainsift.sources.tables import read_table
 #: Score from which a text counts as good.
 GOOD_SCORE = 0.3
 TOKEN_LIMIT = 512
+SHARDS = 24
 
 
 def tokenizer_text(name: str) -> str:
@@ -121,3 +124,15 @@ def personal_data(spark: SparkSession, folder: str) -> DataFrame:
 def exact_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents with equal texts; the last one of each stays."""
     return equal_texts(_documents(spark, folder)).select("doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def document_shards(spark: SparkSession, folder: str) -> DataFrame:
+    """Shard of each document by its id, its place there, and the shard it
+    would have if there were one more."""
+    placed = shard_records(_documents(spark, folder), [1.0] * SHARDS)
+    return placed.select("doc_id", "size", "text_crc32", F.lit("key").alias("law"), "shard", "slot", "grown_shard")
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """A quarter of the documents, drawn towards the texts of the benchmark."""
+    return resample(_documents(spark, folder), read_table(spark, folder, "benchmark"))
