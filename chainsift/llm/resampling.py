@@ -52,33 +52,51 @@ def _scanners(longest: int) -> list:
     return [regex.compile(rb"(?<![^ ])[^ ]+(?: [^ ]+){%d}(?![^ ])" % (n - 1)) for n in range(1, longest + 1)]
 
 
-def _hashes(text: bytes, scanners: list) -> list[np.ndarray]:
-    """CRC-32 of every n-gram of a text, one array for each length n."""
-    spaced = _SPACES.sub(b" ", text.translate(_FOLD))
-    return [np.fromiter(map(zlib.crc32, map(_span, scan.finditer(spaced, overlapped=True))), np.uint32) for scan in scanners]
+def read_features(texts: DataFrame, buckets: int = BUCKETS, longest: int = LONGEST, key: str | None = None, text: str = "text") -> DataFrame:
+    """Number of words and the bucket of every n-gram of each text, packed as
+    32-bit or, where they suffice, 16-bit numbers."""
+    number = _numbers(buckets)
 
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        scanners = _scanners(longest)
+        for batch in batches:
+            words, packed = [], []
+            for value in batch.column("text"):
+                spaced = _SPACES.sub(b" ", value.as_py().translate(_FOLD))
+                found = [
+                    np.fromiter(map(zlib.crc32, map(_span, scan.finditer(spaced, overlapped=True))), np.uint32) for scan in scanners
+                ]
+                words.append(len(found[0]))
+                packed.append((np.concatenate(found) % buckets).astype(number).tobytes())
+            columns = [*batch.columns[:-1], pa.array(words, pa.int64()), pa.array(packed, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names[:-1], "n_words", "features"])
+
+    keys = [key] if key else []
+    schema = "".join(f"`{k}` {texts.schema[k].dataType.simpleString()}, " for k in keys)
+    whole = F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
+    return texts.select(*keys, whole).mapInArrow(read, schema + "n_words long, features binary")
 
-def _whole(text: str) -> Column:
-    return F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text")
 
+def _numbers(buckets: int) -> type:
+    return np.uint16 if buckets <= 1 << 16 else np.uint32
 
-def feature_counts(texts: DataFrame, buckets: int = BUCKETS, longest: int = LONGEST, text: str = "text") -> np.ndarray:
+
+def feature_counts(features: DataFrame, buckets: int = BUCKETS) -> np.ndarray:
     """Number of n-grams in each bucket over all texts.
 
     Each task adds up its own texts first, so at most ``buckets`` rows leave
     it, and as many reach the caller."""
+    number = _numbers(buckets)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanners = _scanners(longest)
         total = np.zeros(buckets, np.int64)
         for batch in batches:
             for value in batch.column(0):
-                for found in _hashes(value.as_py(), scanners):
-                    total += np.bincount(found % buckets, minlength=buckets)
+                total += np.bincount(np.frombuffer(value.as_buffer(), number), minlength=buckets)
         used = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(total[used])], ["bucket", "features"])
 
-    counted = texts.select(_whole(text)).mapInArrow(count, "bucket long, features long")
+    counted = features.select("features").mapInArrow(count, "bucket long, features long")
     totals = np.zeros(buckets, np.int64)
     for row in counted.groupBy("bucket").agg(F.sum("features").alias("features")).collect():
         totals[row.bucket] = row.features
@@ -94,24 +112,23 @@ def feature_gains(corpus: np.ndarray, target: np.ndarray) -> np.ndarray:
     return np.array([math.floor(UNIT * math.log(ratio)) for ratio in ratios], np.int64)
 
 
-def weigh(documents: DataFrame, gains: np.ndarray, longest: int = LONGEST, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """Number of words and n-grams of each document, and its mean gain."""
+def weigh(features: DataFrame, gains: np.ndarray) -> DataFrame:
+    """Replace the features of each document by their number and mean gain."""
+    number = _numbers(len(gains))
+    kept = [c for c in features.columns if c != "features"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        scanners = _scanners(longest)
         for batch in batches:
-            rows = []
-            for value in batch.column(1):
-                found = _hashes(value.as_py(), scanners)
-                features = sum(map(len, found))
-                gain = sum(int(gains[hashes % len(gains)].sum()) for hashes in found)
-                rows.append((len(found[0]), features, gain // features if features else 0))
-            words, features, weights = zip(*rows) if rows else ((), (), ())
-            columns = [batch.column(0), *(pa.array(values, pa.int64()) for values in (words, features, weights))]
-            yield pa.RecordBatch.from_arrays(columns, [key, "n_words", "n_features", "weight"])
+            sizes, weights = [], []
+            for value in batch.column(len(kept)):
+                found = np.frombuffer(value.as_buffer(), number)
+                sizes.append(len(found))
+                weights.append(int(gains[found].sum()) // len(found) if len(found) else 0)
+            columns = [*batch.columns[: len(kept)], pa.array(sizes, pa.int64()), pa.array(weights, pa.int64())]
+            yield pa.RecordBatch.from_arrays(columns, [*kept, "n_features", "weight"])
 
-    key_type = documents.schema[key].dataType.simpleString()
-    return documents.select(key, _whole(text)).mapInArrow(score, f"`{key}` {key_type}, n_words long, n_features long, weight long")
+    schema = "".join(f"`{k}` {features.schema[k].dataType.simpleString()}, " for k in kept)
+    return features.select(*kept, "features").mapInArrow(score, schema + "n_features long, weight long")
 
 
 def _noise(key: str, seed: int) -> Column:
@@ -127,8 +144,11 @@ def resample(documents: DataFrame, target: DataFrame, percent: int = 25, min_wor
 
     Returns a row for every document: key, ``n_features``, ``weight``,
     ``score`` and ``rank``, from 1 for the best; null for those not drawn."""
-    gains = feature_gains(feature_counts(documents, buckets, longest, text), feature_counts(target, buckets, longest, text))
-    weighed = cut_lineage(weigh(documents, gains, longest, key, text).withColumn("score", F.col("weight") + _noise(key, seed)))
+    # Texts are scanned once; their packed features are smaller and quick to read again.
+    features = cut_lineage(read_features(documents, buckets, longest, key, text))
+    target_counts = feature_counts(read_features(target, buckets, longest, text=text), buckets)
+    gains = feature_gains(feature_counts(features, buckets), target_counts)
+    weighed = cut_lineage(weigh(features, gains).withColumn("score", F.col("weight") + _noise(key, seed)))
     long_enough = weighed.where(F.col("n_words") >= min_words)
     drawn = percent * long_enough.count() // 100
     ranked = sequence_number(long_enough, [F.col("score").desc(), F.col(key).asc()], "rank")
