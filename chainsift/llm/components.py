@@ -36,3 +36,17 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
         labels = moved.select("node", "component")
         if moved.where("component < before").isEmpty():
             return labels
+
+
+def with_links(found: DataFrame, links: DataFrame) -> DataFrame:
+    """Components ``found`` by ``smallest_reachable``, merged along further
+    ``links``.  Only the links between components are followed, not the old ones."""
+    of_a, of_b = (found.select(F.col("node").alias(side), F.col("component").alias(f"of_{side}")) for side in "ab")
+    placed = links.join(of_a, "a", "left").join(of_b, "b", "left").select(
+        F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b")
+    )
+    merged = smallest_reachable(placed.where("a != b")).select(F.col("node").alias("component"), F.col("component").alias("merged"))
+    nodes = found.select("node", "component").union(
+        links.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(found, "node", "left_anti").select("node", F.col("node").alias("component"))
+    )
+    return cut_lineage(nodes.join(merged, "component", "left").select("node", F.coalesce("merged", "component").alias("component")))

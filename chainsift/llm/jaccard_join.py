@@ -12,7 +12,7 @@ documents share out of the signatures of all but their near copies.
 
 Documents with equal sets are one candidate.  Candidates that share a
 signature are compared on their whole sets: first each with one pivot of its
-group, then, where a group still spans several components, with its most
+groups, then, where a group still spans several components, with its most
 central member, and at last across components, with those that share one of
 their rarest shingles.  So no link that could join two components is missed,
 and a large family of near copies costs a few comparisons per member.
@@ -28,7 +28,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from chainsift.llm.components import smallest_reachable
+from chainsift.llm.components import smallest_reachable, with_links
 from chainsift.llm.textcodes import TextBlock, find_words, gram_codes, mix, text_blocks
 from chainsift.session import cut_lineage
 
@@ -214,15 +214,18 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     )
 
 
-def _spokes(members: DataFrame, pivots: DataFrame) -> DataFrame:
-    """Pairs of each party's pivot (``a``) with its other members."""
-    return members.join(pivots, "party").where("a != doc_id").select("a", F.col("doc_id").alias("b")).distinct()
+def _spokes(members: DataFrame, pivots: DataFrame, percent: int) -> DataFrame:
+    """Pairs of members (``b``) with a pivot (``a``) of one of their parties:
+    of those of a fitting size, the one with the smallest ``place``."""
+    fits = f"a != doc_id and least(n, n_a) * 100 >= greatest(n, n_a) * {percent}"
+    nearest = members.join(pivots, "party").where(fits).groupBy("doc_id").agg(F.min(F.struct("place", "a")).alias("to"))
+    return nearest.select("to.a", F.col("doc_id").alias("b"))
 
 
 def _spread(members: DataFrame, found: DataFrame) -> DataFrame:
     """Members of the parties that span several components, with theirs."""
     placed = members.join(found.withColumnRenamed("node", "doc_id"), "doc_id", "left").select(
-        "party", "doc_id", F.coalesce("component", "doc_id").alias("component")
+        "party", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")
     )
     spread = placed.groupBy("party").agg(F.min("component").alias("least"), F.max("component").alias("greatest"))
     return cut_lineage(placed.join(spread.where("least < greatest").select("party"), "party", "left_semi"))
@@ -280,7 +283,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     firsts = (
         described.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_key", "set_check")
-        .agg(F.min("doc_id").alias("first"))
+        .agg(F.min("doc_id").alias("first"), F.min("n_shingles").alias("n"))
     )
     rarity = documents.sparkSession.sparkContext.broadcast(shingle_rarity(texts))
     signed = texts.where("doc_id is not null").select("text").mapInArrow(_sign(rarity, percent), "set_key long, signature long")
@@ -299,23 +302,23 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         .select(F.xxhash64("least", "greatest", "n", "low", "high").alias("party"), "set_key")
         .distinct()  # most signatures of a family have the same members
     )
-    members = cut_lineage(members.join(firsts, "set_key").select("party", F.col("first").alias("doc_id")))
+    members = cut_lineage(members.join(firsts, "set_key").select("party", F.col("first").alias("doc_id"), "n"))
     candidates = cut_lineage(members.select("doc_id").distinct())
     if candidates.count() <= BROADCAST_IDS:
         candidates = F.broadcast(candidates)
     sets = cut_lineage(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_list_shingles, "doc_id long, shingles array<long>"))
-    pivots = members.groupBy("party").agg(F.min("doc_id").alias("a"))
-    links = cut_lineage(_similar(_spokes(members, pivots), sets, percent))
-    found = smallest_reachable(links)
+    pivot = F.min(F.struct(F.col("doc_id").alias("place"), F.col("doc_id").alias("a"), F.col("n").alias("n_a")))
+    pivots = members.groupBy("party").agg(pivot.alias("pivot")).select("party", "pivot.*")
+    found = smallest_reachable(cut_lineage(_similar(_spokes(members, pivots, percent), sets, percent)))
     spread = _spread(members, found)
     if not spread.isEmpty():
         several = sets.join(spread.select("doc_id").distinct(), "doc_id", "left_semi")
         ranked = several.mapInArrow(_rank(rarity, percent), "doc_id long, shingle long, rank long, n long, shared long")
-        central = spread.join(ranked.select("doc_id", "shared").distinct(), "doc_id").groupBy("party")
-        links = links.union(cut_lineage(_similar(_spokes(spread, central.agg(F.max_by("doc_id", "shared").alias("a"))), sets, percent)))
-        found = smallest_reachable(links)
-        across = _across(ranked, _spread(spread.select("party", "doc_id"), found), percent)
-        found = smallest_reachable(links.union(cut_lineage(_similar(across, sets, percent))))
+        central = F.min(F.struct((-F.col("shared")).alias("place"), F.col("doc_id").alias("a"), F.col("n").alias("n_a")))
+        pivots = spread.join(ranked.select("doc_id", "shared").distinct(), "doc_id").groupBy("party").agg(central.alias("pivot"))
+        found = with_links(found, cut_lineage(_similar(_spokes(spread, pivots.select("party", "pivot.*"), percent), sets, percent)))
+        across = _across(ranked, _spread(spread.drop("component"), found), percent)
+        found = with_links(found, cut_lineage(_similar(across, sets, percent)))
     components = found.select(F.col("node").alias("first"), "component")
     placed_sets = firsts.join(components, "first", "left").select("set_key", "set_check", F.coalesce("component", "first").alias("component_id"))
     alone = F.expr("n_shingles = 0 or doc_id is null")
