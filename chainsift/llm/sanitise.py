@@ -62,6 +62,10 @@ VALID: dict[str, Callable[[Column], Column]] = {
 #: A character that every text with a match has, to skip most texts at once.
 _NEEDS = {"email": "@", "ip": ".", "card": "", "phone": "+"}
 _SPANS = "array<struct<start:int,end:int,value:string>>"
+#: Spans that are gathered at a time.
+RUN = 100
+#: Terms that are sent to all executors at most; more are joined by a shuffle.
+BROADCAST_TERMS = 100_000
 
 
 def find_spans(text: Column, pattern: Column, valid: Callable[[Column], Column]) -> Column:
@@ -80,8 +84,24 @@ def find_spans(text: Column, pattern: Column, valid: Callable[[Column], Column])
         span = F.array(F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value")))
         return F.struct(end.alias("at"), F.when(valid(x["value"]), F.concat(done["spans"], span)).otherwise(done["spans"]).alias("spans"))
 
-    begin = F.struct(F.lit(0).alias("at"), F.array().cast(_SPANS).alias("spans"))
-    return F.aggregate(steps, begin, step, lambda done: done["spans"])
+    def of_run(run: Column, at: Column) -> Column:
+        begin = F.struct(at.alias("at"), F.array().cast(_SPANS).alias("spans"))
+        return F.aggregate(run, begin, step, lambda done: done["spans"])
+
+    def of_runs(runs: Column) -> Column:
+        sizes = F.transform(runs, lambda run: F.aggregate(run, F.lit(0), lambda sum, x: sum + x["gap"] + x["size"]))
+        begins = F.aggregate(sizes, F.array(F.lit(0)), lambda done, size: F.concat(done, F.array(F.element_at(done, -1) + size)))
+        return F.flatten(F.zip_with(runs, F.slice(begins, F.lit(1), F.size(runs)), of_run))
+
+    # An array is copied whenever it grows, so spans are gathered in short runs.
+    def in_runs(every: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor((F.size(every) - 1) / RUN).cast("int"))
+        return F.transform(numbers, lambda k: F.slice(every, k * RUN + 1, F.lit(RUN)))
+
+    def let(value: Column, body: Callable[[Column], Column]) -> Column:  # computes the value once
+        return F.transform(F.array(value), body)[0]
+
+    return let(steps, lambda every: F.when(F.size(every) == 0, F.array().cast(_SPANS)).otherwise(let(in_runs(every), of_runs)))
 
 
 def _terms(text: Column) -> Column:
@@ -92,6 +112,12 @@ def _terms(text: Column) -> Column:
     return F.array_distinct(F.when(text.rlike(UNSPACED), F.concat(words, *pieces)).otherwise(words))
 
 
+def _few(terms: DataFrame) -> DataFrame:
+    """The terms, broadcast if they are few, so that a join with all terms of
+    all texts filters them before anything is shuffled."""
+    return F.broadcast(terms) if terms.count() <= BROADCAST_TERMS else terms
+
+
 def _disclosing_terms(found: DataFrame) -> DataFrame:
     """Terms (``term``) that disclose a protected value of ``found``."""
     value = F.explode_outer(F.concat("email", "ip", "card", "phone")).alias("span")
@@ -124,7 +150,7 @@ def _disclosing_terms(found: DataFrame) -> DataFrame:
     texts = found.select(F.lower("text").alias("text"))
     total = texts.select(F.xxhash64("text")).distinct().count()
     words = texts.select(F.xxhash64("text").alias("copy"), F.explode_outer(_terms(F.col("text"))).alias("term"))
-    wanted = together.select("term").distinct()
+    wanted = _few(together.select("term").distinct())
     spread = words.join(wanted, "term").distinct().groupBy("term").agg(F.count(F.lit(1)).alias("texts"))
     known = F.log(F.lit(float(total)) * F.col("both") / (F.col("contexts") * F.greatest("texts", "both")))
     content = F.log(F.lit(float(total)) / F.col("contexts"))
@@ -153,12 +179,11 @@ def find_personal_data(documents: DataFrame) -> DataFrame:
             may = F.col("numbers") & may
         found = found.withColumn(kind, F.when(may, find_spans(F.col("text"), F.lit(pattern), VALID[kind])).otherwise(none))
     found = found.drop("numbers")
-    terms = _disclosing_terms(found)
+    terms = cut_lineage(_disclosing_terms(found))
     if terms.isEmpty():
         return found.withColumn("term", none)
-    terms = cut_lineage(terms)
     word = F.explode_outer(_terms(F.lower("text"))).alias("term")
-    where = texts.select("doc_id", word).join(terms, "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term"), asc=False).alias("terms"))
+    where = texts.select("doc_id", word).join(_few(terms), "term").groupBy("doc_id").agg(F.sort_array(F.collect_set("term"), asc=False).alias("terms"))
 
     def any_of(wanted: Callable[[Column], Column]) -> Column:  # longer terms come before their beginnings
         return F.array_join(F.concat(F.array(F.lit("(?!)")), F.filter("terms", wanted)), "|")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from chainsift.llm.html_text import block_scores, compose_page, extract_main_text, leaf_blocks, train_labeller, vectors
 from chainsift.llm.language_id import identify_languages, language_dictionaries
-from chainsift.llm.quality import score_quality, train_quality
+from chainsift.llm.quality import good_documents, score_quality, train_quality
 from chainsift.llm.sanitise import find_personal_data, sanitise
 
 
@@ -22,6 +22,11 @@ def test_quality_of_held_out_texts(spark, documents, texts, nothing):
     labelled = spark.createDataFrame([*rows, (9999, "no label", None), (9998, None, 1)], "doc_id long, text string, quality int")
     scores = score_quality(labelled.where("doc_id between 400 and 599"), train_quality(labelled, labelled.where("doc_id < 400 or doc_id > 9000")))
     assert all((r.score >= 0.5) == (r.doc_id % 2 == 0) for r in scores.collect())
+    model = train_quality(labelled, labelled)
+    scored = {r.doc_id for r in score_quality(documents, model).collect() if r.score >= 0.4}
+    kept = good_documents(documents, model, 0.4)
+    assert kept.schema == documents.schema and {r.doc_id for r in kept.collect()} == scored
+    assert good_documents(nothing, model, 0.4).count() == 0
     untrained = train_quality(labelled, labelled.limit(0))
     assert {r.score for r in score_quality(documents, untrained).collect()} == {0.5}
     assert score_quality(nothing, untrained).count() == 0
@@ -44,7 +49,7 @@ def test_personal_data_equals_plain_patterns(spark, nothing):
     """The values are random and belong to nobody."""
     rng = random.Random(4)
     parts = ["a", "b@", "@", ".", "-", "c.d", "%", "1", "23", "4111 1111 1111 1111", "255", "256", ".1", "+", " ", "+1 (22", "é😀", "x@y.z", "..", "0", ")"]
-    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000)] + [None, "", "a@b" + ".c" * 30_000 + " 1" * 30_000]
+    texts = ["".join(rng.choices(parts, k=rng.randint(1, 25))) for _ in range(3000)] + [None, "", "a@b" + ".c" * 30_000 + " 1" * 30_000, "a@b.cd 1.2.3.4\n" * 3_000]
     frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     mail = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     address = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
