@@ -27,7 +27,7 @@ RADIUS = 15
 BLOCKS, BLOCK_BITS = 4, 16
 #: Shingles of all benchmark items up to which they are broadcast (16 bytes each).
 BROADCAST_SHINGLES = 2_000_000
-_LANES = 0x0001000100010001
+_LANES = 0x0000000100000001
 
 
 def _shingles(text: Column) -> Column:
@@ -51,17 +51,17 @@ def _with_shingles(rows: DataFrame) -> DataFrame:
 def _fingerprints(rows: DataFrame, keys: list[str]) -> DataFrame:
     """SimHash of the ``shingles`` of each row, told apart by ``keys``.
 
-    Bits are counted four at a time, in 16-bit lanes of 16 sums."""
-    sums = [F.sum(F.shiftrightunsigned("code", k).bitwiseAND(F.lit(_LANES))).alias(f"lanes{k}") for k in range(16)]
+    Bits are counted two at a time, in 32-bit lanes of 32 sums."""
+    sums = [F.sum(F.shiftrightunsigned("code", k).bitwiseAND(F.lit(_LANES))).alias(f"lanes{k}") for k in range(32)]
     counted = (
         rows.select(*keys, "shingles", F.explode_outer("shingles").alias("code"))
         .groupBy(*keys)
         .agg(F.first("shingles").alias("shingles"), F.count(F.lit(1)).alias("n"), *sums)
     )
     bit = [
-        F.when(F.shiftrightunsigned(f"lanes{k}", 16 * lane).bitwiseAND(F.lit(0xFFFF)) * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), 16 * lane + k)).otherwise(F.lit(0).cast("long"))
-        for k in range(16)
-        for lane in range(4)
+        F.when(F.shiftrightunsigned(f"lanes{k}", 32 * lane).bitwiseAND(F.lit(0xFFFFFFFF)) * 2 > F.col("n"), F.shiftleft(F.lit(1).cast("long"), 32 * lane + k)).otherwise(F.lit(0).cast("long"))
+        for k in range(32)
+        for lane in range(2)
     ]
     fingerprint = bit[0]
     for one in bit[1:]:

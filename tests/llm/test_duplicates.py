@@ -68,6 +68,7 @@ def test_benchmark_passages(spark, documents, texts, nothing):
     items = [(1, " ".join(_words(texts[69])[100:140]).upper()), (2, "nothing like this stands in any of the texts"), (3, None), (4, "one"), (5, "")]
     changed = _words(texts[69])[400:460]
     changed[30] = "changed"
+    items.append((7, " ".join(f"w{k}" for k in range(70_000))))
     items.append((6, " ".join(changed)))
     benchmark = spark.createDataFrame(items, "item_id long, text string")
     found = {(r.doc_id, r.item_id): r for r in benchmark_passages(documents, benchmark).collect()}
