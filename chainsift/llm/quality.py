@@ -27,6 +27,9 @@ EPOCHS = 3
 #: Labelled rows that train the model at most, and those of one task.
 TRAINING_ROWS = 40_000
 TASK_ROWS = 10_000
+#: Features that a training task holds at a time; it learns them in several
+#: epochs before it reads on.
+HELD_FEATURES = 3_000_000
 
 Batches = Iterator[pa.RecordBatch]
 _KINDS = np.zeros(256, np.uint8)
@@ -98,11 +101,20 @@ def _sigmoid(x: np.ndarray | float) -> np.ndarray | float:
     return 1 / (1 + np.exp(-np.clip(x, -35, 35)))
 
 
-def _train(balance: float) -> Callable[[Batches], Batches]:
+def _train(balance: float, held: int = HELD_FEATURES) -> Callable[[Batches], Batches]:
     """One model per task, from the task's rows in several epochs."""
 
     def run(batches: Batches) -> Batches:
-        rows = []
+        model, random = Ftrl(), np.random.default_rng(7)
+        rows, size, count = [], 0, 0
+
+        def learn() -> None:
+            for _ in range(EPOCHS):
+                for k in random.permutation(len(rows)):
+                    cells, values, label = rows[k]
+                    model.learn(cells, values, label, 1.0 if label else balance)
+            rows.clear()
+
         for batch in batches:
             labels = batch.column(0).to_pylist()
             for block in text_blocks(batch.column(1)):
@@ -110,14 +122,14 @@ def _train(balance: float) -> Callable[[Batches], Batches]:
                 for k, label in enumerate(labels[block.rows]):
                     own = slice(x.bounds[k], x.bounds[k + 1])
                     rows.append((np.append(x.cells[own], -1), np.append(x.values[own], 1.0), label))
-        if rows:
-            model, random = Ftrl(), np.random.default_rng(7)
-            for _ in range(EPOCHS):
-                for k in random.permutation(len(rows)):
-                    cells, values, label = rows[k]
-                    model.learn(cells, values, label, 1.0 if label else balance)
+                    size, count = size + own.stop - own.start, count + 1
+                    if size >= held:
+                        learn()
+                        size = 0
+        learn()
+        if count:
             weights = model.weights(slice(None)).astype(np.float32).tobytes()
-            yield pa.RecordBatch.from_arrays([pa.array([len(rows)], pa.int64()), pa.array([weights])], ["n", "weights"])
+            yield pa.RecordBatch.from_arrays([pa.array([count], pa.int64()), pa.array([weights])], ["n", "weights"])
 
     return run
 
@@ -150,16 +162,12 @@ def train_quality(documents: DataFrame, labels: DataFrame) -> np.ndarray:
     return weights
 
 
-def _score(weights) -> Callable[[Batches], Batches]:
-    def run(batches: Batches) -> Batches:
-        for batch in batches:
-            for block in text_blocks(batch.column(1)):
-                x = features(block)
-                total = np.append(0, np.cumsum(weights.value[x.cells] * x.values))
-                scores = _sigmoid(total[x.bounds[1:]] - total[x.bounds[:-1]] + weights.value[-1])
-                yield pa.RecordBatch.from_arrays([batch.column(0)[block.rows], pa.array(scores)], ["doc_id", "score"])
-
-    return run
+def _scores(weights: np.ndarray, texts: pa.Array) -> Iterator[tuple[slice, np.ndarray]]:
+    """Scores of the texts, in blocks of bounded size."""
+    for block in text_blocks(texts):
+        x = features(block)
+        total = np.append(0, np.cumsum(weights[x.cells] * x.values))
+        yield block.rows, _sigmoid(total[x.bounds[1:]] - total[x.bounds[:-1]] + weights[-1])
 
 
 def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
@@ -167,5 +175,25 @@ def score_quality(documents: DataFrame, weights: np.ndarray) -> DataFrame:
     ``score``) per row of ``documents``.  A null text is scored as an empty
     one, by the bias alone.  Other columns are ignored.
     """
+    shared = documents.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows, scores in _scores(shared.value, batch.column(1)):
+                yield pa.RecordBatch.from_arrays([batch.column(0)[rows], pa.array(scores)], ["doc_id", "score"])
+
     texts = documents.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("string").alias("text"))
-    return texts.mapInArrow(_score(documents.sparkSession.sparkContext.broadcast(weights)), "doc_id long, score double")
+    return texts.mapInArrow(run, "doc_id long, score double")
+
+
+def good_documents(documents: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
+    """Rows of ``documents``, with all their columns, whose text scores at
+    least ``least``.  They are filtered where they are read, without a join."""
+    shared = documents.sparkSession.sparkContext.broadcast(weights)
+
+    def run(batches: Batches) -> Batches:
+        for batch in batches:
+            for rows, scores in _scores(shared.value, batch.column("text")):
+                yield batch.slice(rows.start, len(scores)).filter(pa.array(scores >= least))
+
+    return documents.mapInArrow(run, documents.schema)
