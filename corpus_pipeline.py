@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from chainsift.llm.decontamination import benchmark_passages
 from chainsift.llm.exact_dedup import equal_texts
 from chainsift.llm.jaccard_join import similar_groups
-from chainsift.llm.quality import score_quality
+from chainsift.llm.quality import good_documents
 from chainsift.llm.queries import GOOD_SCORE, pack_documents, quality_model
 from chainsift.session import apply_conf, fresh_folder
 from chainsift.sources.tables import read_table
@@ -29,8 +29,7 @@ def _without(documents: DataFrame, dropped: DataFrame) -> DataFrame:
 
 def keep_good(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    scores = score_quality(documents, quality_model(spark, folder))
-    return _without(documents, scores.where(F.col("score") < GOOD_SCORE))
+    return good_documents(documents, quality_model(spark, folder), GOOD_SCORE)
 
 
 def drop_copies(spark: SparkSession, documents: DataFrame, folder: str) -> DataFrame:
