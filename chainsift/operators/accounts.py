@@ -16,9 +16,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.operators.decode import classify_accounts, render_accounts
+from chainsift.operators.decode import (
+    account_payload_col,
+    classify_accounts,
+    field_columns,
+    render_accounts,
+    with_decoded,
+)
 from chainsift.operators.transactions import touched_accounts, transaction_records
-from chainsift.plans.program import Programs
+from chainsift.plans.program import ObjectSpec, Programs
 
 OBSERVATION_KEY = ["pubkey", "slot", "source_kind", "signature", "data"]
 HISTORY_KEY = ["pubkey", "source_ref"]
@@ -51,29 +57,59 @@ def history_candidates(raw_tx: DataFrame, raw_accounts: DataFrame, programs: Pro
 
     Eligibility is settled with one join before anything is decoded, so each
     observation is classified and rendered at most once."""
+    touched = None
+    if "transaction" in kinds:
+        ok_tx = transaction_records(raw_tx).where(F.col("success")).select("signature", F.col("slot").alias("tx_slot"))
+        touched = touched_accounts(raw_tx, programs.ids).select("signature", "pubkey").join(ok_tx, "signature")
+    obs = eligible_observations(touched, raw_accounts, programs, "snapshot" in kinds)
+    return with_fields_json(obs, programs).select(
+        *HISTORY_COLUMNS, "observed_slot", F.lower(F.hex("data")).alias("data_hex")
+    )
+
+
+def eligible_observations(touched: DataFrame | None, raw_accounts: DataFrame, programs: Programs,
+                          snapshots: bool) -> DataFrame:
+    """Decodable program-owned observations with their ``account_type`` and
+    provenance: those of ``touched`` accounts (signature, pubkey, tx_slot) and,
+    if asked for, those of snapshots.  Eligibility is settled before anything
+    is decoded."""
+    kinds = ["transaction"] * (touched is not None) + ["snapshot"] * snapshots
     obs = raw_accounts.where(
         F.col("owner").isin(programs.ids) & ~F.col("executable") & F.col("source_kind").isin(*kinds)
     )
-    if "transaction" in kinds:
-        ok_tx = transaction_records(raw_tx).where(F.col("success")).select("signature", F.col("slot").alias("tx_slot"))
-        eligible = touched_accounts(raw_tx, programs.ids).select("signature", "pubkey").join(ok_tx, "signature")
-        obs = obs.join(eligible, ["signature", "pubkey"], "left").where(
+    if touched is not None:
+        obs = obs.join(touched, ["signature", "pubkey"], "left").where(
             (F.col("source_kind") == "snapshot") | F.col("tx_slot").isNotNull()
         )
     else:
         obs = obs.withColumn("tx_slot", F.lit(None).cast("bigint"))
     classified = classify_accounts(obs, programs).where(F.col("account_type").isNotNull())
     is_tx = F.col("source_kind") == "transaction"
-    return with_fields_json(classified, programs).select(
-        "pubkey",
-        F.when(is_tx, F.concat(F.lit("transaction:"), F.col("signature")))
-        .otherwise(F.concat(F.lit("snapshot:"), F.col("slot").cast("string"))).alias("source_ref"),
-        F.when(is_tx, F.col("tx_slot")).otherwise(F.col("slot")).alias("slot"),
-        "account_type", "owner", "lamports",
-        F.when(is_tx, F.lit("transaction")).otherwise(F.lit("snapshot")).alias("source_kind"),
-        F.when(is_tx, F.col("signature")).alias("signature"),
-        "fields_json",
-        F.col("slot").alias("observed_slot"), F.lower(F.hex("data")).alias("data_hex"),
+    return classified.withColumn("observed_slot", F.col("slot")).withColumns({
+        "source_ref": F.when(is_tx, F.concat(F.lit("transaction:"), F.col("signature")))
+        .otherwise(F.concat(F.lit("snapshot:"), F.col("slot").cast("string"))),
+        "slot": F.when(is_tx, F.col("tx_slot")).otherwise(F.col("slot")),
+        "signature": F.when(is_tx, F.col("signature")),
+    })
+
+
+OBSERVED = ["slot", "account_type", "owner", "lamports", "source_kind", "signature", "data"]
+
+
+def standing_observations(eligible: DataFrame) -> DataFrame:
+    """One observation, with its data, per (pubkey, source_ref): of different
+    ones the greatest by slot, then lamports, then data."""
+    best = F.max_by(F.struct(*OBSERVED), F.struct("observed_slot", "lamports", "data"))
+    return eligible.groupBy(*HISTORY_KEY).agg(best.alias("r")).select(*HISTORY_KEY, "r.*")
+
+
+def typed_history(observations: DataFrame, obj: ObjectSpec, programs: Programs) -> DataFrame:
+    """History rows of one account type, one typed column per field."""
+    mine = observations.where((F.col("owner") == obj.program_id) & (F.col("account_type") == obj.name))
+    decoded = with_decoded(mine.withColumn("_payload", account_payload_col()), "_payload", obj, programs)
+    return decoded.select(
+        "pubkey", "slot", "owner", "lamports", "source_kind", "source_ref", "signature",
+        *field_columns("_dec", obj, programs),
     )
 
 
@@ -91,10 +127,10 @@ def snapshot_candidates(raw_accounts: DataFrame, programs: Programs) -> DataFram
 def one_per_key(candidates: DataFrame) -> DataFrame:
     """One history row per (pubkey, source_ref).  Exact repeats collapse; if
     two different observations share the key, the later observation (then
-    the larger data bytes) is kept, so the choice never depends on arrival."""
+    that of more lamports, then of larger data bytes) is kept, so the choice never depends on arrival."""
     cols = [c for c in HISTORY_COLUMNS if c not in HISTORY_KEY]
     picked = candidates.groupBy(*HISTORY_KEY).agg(
-        F.max_by(F.struct(*cols), F.struct("observed_slot", "data_hex")).alias("r")
+        F.max_by(F.struct(*cols), F.struct("observed_slot", "lamports", "data_hex")).alias("r")
     )
     return picked.select(*HISTORY_KEY, *[F.col(f"r.{c}").alias(c) for c in cols]).select(*HISTORY_COLUMNS)
 

@@ -104,9 +104,13 @@ def extract_events(raw: DataFrame, programs: Programs) -> DataFrame:
     window and no shuffle.  Columns: signature, slot, blockTime, event_index,
     program_id, event, payload (bytes after the discriminator), line.
     """
-    rmap = routing_map(programs, "event")
     base = raw.select("signature", "slot", "blockTime", "meta").where(F.col("meta.logMessages").isNotNull())
-    cands = _fold_logs(F.col("meta.logMessages"), programs.ids)
+    return explode_events(base.select("signature", "slot", "blockTime", events_col(programs).alias("events"))).distinct()
+
+
+def events_col(programs: Programs) -> Column:
+    """Array of the events of one transaction, in log order."""
+    rmap = routing_map(programs, "event")
 
     def routed(c: Column) -> Column:
         blob = base64_bytes(c["data"])
@@ -117,11 +121,15 @@ def extract_events(raw: DataFrame, programs: Programs) -> DataFrame:
             blob.alias("blob"),
         )
 
-    kept = F.filter(F.transform(cands, routed), lambda e: e["event"].isNotNull())
-    return base.select("signature", "slot", "blockTime", F.posexplode(kept).alias("event_index", "e")).select(
+    return F.filter(F.transform(_fold_logs(F.col("meta.logMessages"), programs.ids), routed), lambda e: e["event"].isNotNull())
+
+
+def explode_events(transactions: DataFrame) -> DataFrame:
+    """One row per event of the column ``events``."""
+    return transactions.select("signature", "slot", "blockTime", F.posexplode("events").alias("event_index", "e")).select(
         "signature", "slot", "blockTime",
         F.col("event_index").cast("int").alias("event_index"),
         F.col("e.program_id").alias("program_id"), F.col("e.event").alias("event"),
         F.expr("substring(e.blob, 9)").alias("payload"),
         F.col("e.line").alias("line"),
-    ).distinct()
+    )

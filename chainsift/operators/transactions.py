@@ -84,14 +84,26 @@ def flatten_instructions(raw: DataFrame, program_ids: list | None, dedupe: bool
     only instructions of those programs are kept.  ``dedupe=False`` keeps
     every landed copy (for key-uniqueness checks).
     """
-    base = raw.select("signature", "slot", "blockTime", "transaction", "meta")
-    keys = F.col("_keys")
-    staged = base.select(
-        "signature", "slot", "blockTime",
+    rows = with_instruction_parts(raw, "signature", "slot", "blockTime").select(
+        "signature", "slot", "blockTime", F.explode(instructions_col(program_ids)).alias("e")
+    ).select("signature", "slot", "blockTime", "e.*")
+    return rows.distinct() if dedupe else rows
+
+
+def with_instruction_parts(raw: DataFrame, *columns) -> DataFrame:
+    """``columns`` of the landed transactions, with what
+    :func:`instructions_col` reads: keys, top-level and inner instructions."""
+    return raw.select(
+        *columns,
         F.col("transaction.message.instructions").alias("_top"),
         F.col("meta.innerInstructions").alias("_inner"),
         resolved_keys_col().alias("_keys"),
     )
+
+
+def instructions_col(program_ids: list | None) -> Column:
+    """Array of all instructions of a transaction (see :func:`flatten_instructions`)."""
+    keys = F.col("_keys")
     n_top = F.coalesce(F.size(F.col("_top")), F.lit(0))
     n_top = F.when(n_top < 0, F.lit(0)).otherwise(n_top)
 
@@ -120,10 +132,7 @@ def flatten_instructions(raw: DataFrame, program_ids: list | None, dedupe: bool
     if program_ids is not None:
         wanted = F.array(*[F.lit(p) for p in program_ids])
         every = F.filter(every, lambda e: F.array_contains(wanted, e["program_id"]))
-    rows = staged.select("signature", "slot", "blockTime", F.explode(every).alias("e")).select(
-        "signature", "slot", "blockTime", "e.*"
-    )
-    return rows.distinct() if dedupe else rows
+    return every
 
 
 def data_bytes(data: Column) -> Column:
@@ -191,17 +200,20 @@ def touched_accounts(raw: DataFrame, exclude_ids: list) -> DataFrame:
     key array (a transaction lists at most a few hundred keys), so no shuffle
     on (signature, pubkey) is needed.
     """
-    base = raw.select("signature", "transaction")
-    indexed = F.transform(resolved_keys_col(), lambda k, i: F.struct(k.alias("pubkey"), i.alias("position")))
+    return raw.select("signature", F.explode(touched_col(resolved_keys_col(), exclude_ids)).alias("e")).select(
+        "signature", F.col("e.pubkey").alias("pubkey"), F.col("e.position").cast("int").alias("first_position")
+    ).distinct()
+
+
+def touched_col(keys: Column, exclude_ids: list) -> Column:
+    """Array of the distinct keys (``pubkey``, ``position``) of one transaction."""
+    indexed = F.transform(keys, lambda k, i: F.struct(k.alias("pubkey"), i.alias("position")))
     excluded = F.array(*[F.lit(p) for p in exclude_ids]) if exclude_ids else F.array().cast("array<string>")
     kept = F.filter(indexed, lambda e: e["pubkey"].isNull() | ~F.array_contains(excluded, e["pubkey"]))
-    firsts = F.filter(
+    return F.filter(
         kept,
         lambda e: ~F.exists(
             kept,
             lambda x: (x["position"] < e["position"]) & x["pubkey"].eqNullSafe(e["pubkey"]),
         ),
     )
-    return base.select("signature", F.explode(firsts).alias("e")).select(
-        "signature", F.col("e.pubkey").alias("pubkey"), F.col("e.position").cast("int").alias("first_position")
-    ).distinct()

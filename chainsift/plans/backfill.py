@@ -1,20 +1,21 @@
 """Batch indexing: claim, decode and commit a batch of signatures.
 
 A batch is a set of (signature, order) entries: the chronological listing,
-a slot range of it, an explicit list, or a micro-batch of live
-notifications.  One run:
+a slot range of it, an explicit list, all landed transactions, or a
+micro-batch of live notifications.  One run:
 
-1. keeps each signature once (its first entry), and in stop mode cuts the
+1. creates the tables of the indexed programs that the store lacks;
+2. keeps each signature once (its first entry), and in stop mode cuts the
    batch at the first entry with no landed transaction (that entry and all
    later ones are not processed; the run reports it);
-2. claims the processed signatures not yet in ``transactions`` (anti-join),
+3. claims the processed signatures not yet in ``transactions`` (anti-join),
    so a rerun or an overlapping batch never writes a row twice;
-3. flattens, routes and extracts events of the claimed transactions once
-   (checkpointed), then decodes every instruction and event table from that
-   one result;
-4. appends account history from the successful claimed transactions (and a
-   snapshot when asked), merges latest state, and records progress;
-5. writes every table under one batch id and commits it with one marker.
+4. reads the claimed transactions once, keeping only the indexed programs'
+   instructions and events and the touched keys (checkpointed), and decodes
+   every table from that;
+5. appends account history from the successful claimed transactions (and a
+   snapshot when asked), from which latest states follow, and records progress;
+6. writes every table under one batch id and commits it with one marker.
 
 Everything is DataFrame work; the only values brought to the driver are the
 one-row cut and outcome of the run.
@@ -30,11 +31,15 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from chainsift.functions.jsonview import json_object
+from chainsift.functions.names import clean_name
 from chainsift.operators import accounts as acc
 from chainsift.operators import decode as dec
 from chainsift.operators import events as ev
 from chainsift.operators import transactions as tx
-from chainsift.plans.program import Programs
+from chainsift.operators.ordering import sequence_number
+from chainsift.plans.layout import store_layouts
+from chainsift.plans.program import ObjectSpec, Programs
 from chainsift.plans.store import TableStore, parallel
 from chainsift.session import cut_lineage
 
@@ -42,8 +47,14 @@ TX_TABLE = "transactions"
 STATE_TABLE = "indexer_state"
 DEAD_LETTER = "dead_letter"
 OUTCOME_TABLE = "batch_outcomes"
+#: Which programs the transactions of each batch were decoded for.
+COVERAGE_TABLE = "program_coverage"
+COVERAGE_SCHEMA = "covered_batch string, program_id string"
+DEAD_LETTER_SCHEMA = "signature string, order double, noted_at timestamp"
 TX_SCHEMA = "signature string, slot bigint, block_time timestamp, success boolean, err string, indexed_at timestamp"
 STATE_SCHEMA = "key string, value string, deleted boolean, version double, updated_at timestamp"
+OUTCOME_SCHEMA = ("batch_id string, processed bigint, decoded bigint, errors bigint, aborted boolean, "
+                  "failed_signature string")
 
 
 @dataclass
@@ -56,8 +67,20 @@ class RunResult:
     last_signature: str | None
 
 
-def history_table(obj) -> str:
-    return f"{obj.table}_history"
+def history_table(obj: ObjectSpec) -> str:
+    return clean_name(f"{obj.table}_history")
+
+
+def transaction_parts(raw: DataFrame, programs: Programs) -> DataFrame:
+    """One narrow row per signature, with all that the programs' tables need:
+    record columns, own instructions (``calls``), ``events`` and ``touched`` keys."""
+    staged = tx.with_instruction_parts(raw, "signature", "slot", "blockTime", "meta")
+    return staged.select(
+        "signature", "slot", "blockTime", tx.success_col().alias("success"), F.col("meta.err").alias("err"),
+        tx.instructions_col(programs.ids).alias("calls"),
+        F.coalesce(ev.events_col(programs), F.array()).alias("events"),
+        tx.touched_col(F.col("_keys"), programs.ids)["pubkey"].alias("touched"),
+    ).dropDuplicates(["signature"])
 
 
 def fingerprint(kind: str, program_id: str, start_slot, end_slot, signatures_hash: str) -> str:
@@ -87,6 +110,7 @@ class BatchIndexer:
         self.spark = src.spark
         self.store = store
         self.programs = programs or src.programs
+        self._started = False
 
     # -- stored state -------------------------------------------------------
     def transactions(self, exclude_batch: str | None = None) -> DataFrame:
@@ -99,22 +123,59 @@ class BatchIndexer:
         return last.where(~F.col("s.deleted")).select("key", F.col("s.value").alias("value"),
                                                       F.col("s.updated_at").alias("updated_at"))
 
+    def start(self) -> dict[str, list[str] | None]:
+        """Make the store ready for the programs: create missing tables, add
+        new columns, and seed histories that are still empty while their
+        latest states are not.  Starting again changes nothing.
+
+        Returns the columns added to each table, None for a new one."""
+        gained = self.store.declare(store_layouts([self.programs.by_id[pid] for pid in self.programs.ids]))
+        seeds = {}
+        for obj in self.programs.objects("account"):
+            if gained[obj.table] is not None and self.store.read(history_table(obj)).isEmpty():
+                latest = self.store.read(obj.table)
+                seeds[history_table(obj)] = latest.withColumns({
+                    "source_kind": F.lit("bootstrap"),
+                    "source_ref": F.concat(F.lit("bootstrap:"), F.col("slot").cast("string")),
+                    "captured_at": F.col("last_updated"),
+                })
+        if seeds:
+            self.store.write(f"bootstrap-{uuid.uuid4().hex}", seeds)
+        self._started = True
+        return gained
+
+    def _with_json(self, rows: DataFrame, obj: ObjectSpec) -> DataFrame:
+        fields = [(name, kind, F.col(column)) for (name, kind), column in zip(obj.fields, obj.field_columns)]
+        return rows.withColumns({
+            "account_type": F.lit(obj.name),
+            "fields_json": json_object(fields, self.programs.by_id[obj.program_id].types),
+        })
+
     def history(self, exclude_batch: str | None = None) -> DataFrame:
-        frames = [self.store.read(history_table(o), exclude_batch) for o in self.programs.objects("account")]
-        frames = [f.select(*acc.HISTORY_COLUMNS) for f in frames if f is not None]
-        if not frames:
-            return self.spark.createDataFrame(
-                [], "pubkey string, source_ref string, slot bigint, account_type string, owner string, "
-                    "lamports bigint, source_kind string, signature string, fields_json string")
-        return acc.unions(frames)
+        """Rows of all history tables, their fields as JSON text."""
+        self._ready()
+        return acc.unions([
+            self._with_json(self.store.read(history_table(o), exclude_batch), o).select(*acc.HISTORY_COLUMNS)
+            for o in self.programs.objects("account")
+        ])
 
     def latest(self) -> DataFrame:
-        frames = [self.store.read(o.table) for o in self.programs.objects("account")]
-        frames = [f for f in frames if f is not None]
-        if not frames:
-            return acc.latest_state(self.history())
-        cols = ["pubkey", "slot", "account_type", "owner", "lamports", "fields_json", "source_ref"]
-        return acc.latest_state(acc.unions([f.select(*cols) for f in frames]))
+        """Rows of all latest-state tables, their fields as JSON text."""
+        self._ready()
+        columns = ["pubkey", "slot", "account_type", "owner", "lamports", "fields_json"]
+        return acc.unions([
+            self._with_json(self.store.read(o.table), o).select(*columns) for o in self.programs.objects("account")
+        ])
+
+    def dead_letters(self) -> DataFrame:
+        """Notified signatures that still have no stored transaction."""
+        noted = self.store.read_or_empty(DEAD_LETTER, DEAD_LETTER_SCHEMA)
+        noted = noted.groupBy("signature").agg(F.min("order").alias("order"), F.min("noted_at").alias("noted_at"))
+        return noted.join(self.transactions().select("signature"), "signature", "left_anti")
+
+    def _ready(self) -> None:
+        if not self._started:
+            self.start()
 
     def table(self, name: str) -> DataFrame | None:
         return self.store.read(name)
@@ -122,133 +183,165 @@ class BatchIndexer:
     # -- one run ------------------------------------------------------------
     def run(self, entries: DataFrame, *, context: str | None = None, stop_on_missing: bool = True,
             stop_after: int | None = None, snapshot: str | None = None, batch_id: str | None = None,
-            dead_letter: bool = False) -> RunResult:
+            dead_letter: bool = False, progress: bool = True) -> RunResult:
         """Index ``entries`` (signature, order).  ``stop_after`` processes only
         the first n signatures and leaves the batch checkpoint stored (a
         stopped run); ``snapshot`` ('always' or 'if_any') appends a program
-        account snapshot after a complete run."""
-        spark = self.spark
+        account snapshot after a complete run; without ``progress`` the stored
+        progress stays where it is."""
+        self._ready()
         batch_id = batch_id or uuid.uuid4().hex
-        raw = self.src.raw_tx
-        progs = self.programs
         firsts = entries.groupBy("signature").agg(F.min("order").alias("order"))
-        landed = raw.select("signature").distinct()
-        missing = firsts.join(landed, "signature", "left_anti")
+        # A signature has one slot; copies of a transaction are equal.
+        landed = self.src.raw_tx.select("signature", "slot").distinct()
+        found = cut_lineage(firsts.join(landed, "signature", "left"))
+        missing = found.where(F.col("slot").isNull())
         cut_row = missing.agg(
             F.min_by("signature", "order").alias("failed_signature"), F.min("order").alias("cut")
         ).collect()[0]
         failed = cut_row.failed_signature if stop_on_missing else None
-        processed = firsts.join(landed, "signature", "left_semi")
+        processed = found.where(F.col("slot").isNotNull())
         if failed is not None:
-            processed = firsts.where(F.col("order") < F.lit(cut_row.cut))
+            processed = processed.where(F.col("order") < F.lit(cut_row.cut))
         stopped = False
         if stop_after is not None:
-            from chainsift.operators.ordering import sequence_number
-
             ranked = sequence_number(processed, [F.col("order").asc(), F.col("signature").asc()], "_seq")
-            total = processed.count()
-            stopped = stop_after < total
+            stopped = stop_after < processed.count()
             processed = ranked.where(F.col("_seq") <= F.lit(stop_after)).drop("_seq")
-        processed = cut_lineage(processed)
 
-        # A signature has one slot, so only committed rows inside the batch's
-        # slot range can collide with it: the bounds (two numbers) become a
-        # range filter that reaches the Parquet scan of the committed table.
-        bounds = processed.join(raw.select("signature", "slot"), "signature").agg(
-            F.min("slot").alias("lo"), F.max("slot").alias("hi")
+        # Only committed rows inside the batch's slot range can collide with
+        # it: the bounds become a range filter that reaches the Parquet scan.
+        totals = processed.agg(
+            F.count(F.lit(1)).alias("n"), F.min("slot").alias("lo"), F.max("slot").alias("hi"),
+            F.max_by("signature", "order").alias("last_sig"), F.max_by("slot", "order").alias("last_slot"),
         ).collect()[0]
-        committed = self.transactions(exclude_batch=batch_id)
-        if bounds.lo is not None:
-            committed = committed.where(F.col("slot").between(int(bounds.lo), int(bounds.hi)))
-        claimed = processed.join(committed.select("signature"), "signature", "left_anti")
-        claimed_raw = raw.join(claimed.select("signature"), "signature", "left_semi").dropDuplicates(["signature"])
-        claimed_raw = cut_lineage(claimed_raw)
-        now = F.current_timestamp()
+        raw, committed = self.src.raw_tx, self.transactions(exclude_batch=batch_id)
+        if totals.n:
+            in_range = F.col("slot").between(totals.lo, totals.hi)
+            raw, committed = raw.where(in_range), committed.where(in_range)
+        claimed = processed.select("signature").join(committed.select("signature"), "signature", "left_anti")
+        parts = cut_lineage(transaction_parts(raw.join(claimed, "signature", "left_semi"), self.programs))
 
-        frames: dict = {}
+        complete = failed is None and not stopped
+        snapshots = complete and (snapshot == "always" or (snapshot == "if_any" and totals.n > 0))
+        frames = self._call_frames(parts, self.programs) | self._account_frames(
+            self._touched(parts), self.programs, snapshots, batch_id)
         # Sorted by slot inside each file, so row-group statistics prune the
         # slot-range reads of later claims.
-        frames[TX_TABLE] = tx.transaction_records(claimed_raw).withColumn("indexed_at", now).sortWithinPartitions("slot")
-
-        routed = cut_lineage(tx.route_instructions(tx.flatten_instructions(claimed_raw, progs.ids), progs).where(
-            F.col("reason").isNull()
-        ).drop("_bytes"))
-        events = cut_lineage(ev.extract_events(claimed_raw, progs))
-        for obj in progs.objects("instruction"):
-            frames[obj.table] = dec.instruction_table(routed, obj, progs).withColumn("indexed_at", now)
-        for obj in progs.objects("event"):
-            frames[obj.table] = dec.event_table(events, obj, progs).withColumn("indexed_at", now)
-
-        # Account history: successful claimed transactions, plus a snapshot.
-        any_processed = processed.limit(1).count() > 0
-        take_snapshot = snapshot == "always" or (snapshot == "if_any" and any_processed)
-        kinds = ("transaction", "snapshot") if take_snapshot and failed is None and not stopped else ("transaction",)
-        candidates = acc.history_candidates(claimed_raw, self.src.raw_accounts, progs, kinds)
-        # A transaction-sourced row is keyed by a signature this run just
-        # claimed, so it cannot already be in history; only snapshot rows are
-        # checked against the committed snapshot rows.
-        batch_rows = acc.one_per_key(candidates)
-        if "snapshot" in kinds:
-            committed_snapshots = self.history(exclude_batch=batch_id).where(F.col("source_kind") == "snapshot")
-            snap = acc.append_history(committed_snapshots, batch_rows.where(F.col("source_kind") == "snapshot"))
-            batch_rows = batch_rows.where(F.col("source_kind") != "snapshot").unionByName(snap)
-        fresh = cut_lineage(batch_rows)
-        for obj in progs.objects("account"):
-            mine = fresh.where((F.col("owner") == obj.program_id) & (F.col("account_type") == obj.name))
-            frames[history_table(obj)] = mine.withColumn("captured_at", now)
-            frames[obj.table] = acc.latest_state(mine).withColumn("last_updated", now)
-
-        # Progress: last processed signature (processing order) and slots.
-        slots = processed.join(raw.select("signature", "slot").dropDuplicates(["signature"]), "signature")
-        prog = slots.agg(
-            F.max_by("signature", "order").alias("last_sig"),
-            F.max_by("slot", "order").alias("last_slot"),
-            F.max("slot").alias("max_slot"),
-        )
-        previous_max = self.state(exclude_batch=batch_id).where(F.col("key") == "max_processed_slot").agg(
-            F.max(F.col("value").cast("bigint")).alias("prev_max")
-        )
-        version = F.lit(float(uuid.uuid1().time))
-        prog = prog.withColumn("_k", F.lit(1)).join(previous_max.withColumn("_k", F.lit(1)), "_k", "left")
-        complete = failed is None and not stopped
-        state_rows = prog.where(F.col("last_sig").isNotNull()).select(F.explode(F.array(
-            F.struct(F.lit("last_processed_signature").alias("key"), F.col("last_sig").alias("value"),
-                     F.lit(False).alias("deleted")),
-            F.struct(F.lit("last_processed_slot").alias("key"), F.col("last_slot").cast("string").alias("value"),
-                     F.lit(False).alias("deleted")),
-            F.struct(F.lit("max_processed_slot").alias("key"),
-                     F.greatest("max_slot", "prev_max").cast("string").alias("value"), F.lit(False).alias("deleted")),
-            F.struct(F.lit("batch_context").alias("key"), F.lit(context).cast("string").alias("value"),
-                     F.lit(complete).alias("deleted")),
-            F.struct(F.lit("batch_signature").alias("key"), F.col("last_sig").alias("value"),
-                     F.lit(complete).alias("deleted")),
-        )).alias("s")).select("s.*").withColumn("version", version).withColumn("updated_at", now)
-        if context is None:
-            state_rows = state_rows.where(~F.col("key").isin("batch_context", "batch_signature") | F.col("deleted"))
-        frames[STATE_TABLE] = state_rows
-
+        frames[TX_TABLE] = parts.select(
+            "signature", "slot", tx.block_time_col(F.col("blockTime")).alias("block_time"), "success", "err",
+            F.current_timestamp().alias("indexed_at"),
+        ).sortWithinPartitions("slot")
+        frames[COVERAGE_TABLE] = self.spark.createDataFrame([(batch_id, pid) for pid in self.programs.ids], COVERAGE_SCHEMA)
+        if totals.n and progress:
+            frames[STATE_TABLE] = self._progress(totals, context, complete, batch_id)
         if dead_letter:
-            frames[DEAD_LETTER] = missing.select("signature", "order").withColumn("noted_at", now)
-
+            frames[DEAD_LETTER] = missing.select(
+                "signature", F.col("order").cast("double").alias("order"), F.current_timestamp().alias("noted_at"))
+        decoded = self._commit(batch_id, frames, lambda n: self.spark.createDataFrame(
+            [(batch_id, totals.n, n, 1 if failed else 0, failed is not None, failed)], OUTCOME_SCHEMA))
+        return RunResult(batch_id, totals.n, decoded, failed is not None, failed, totals.last_sig)
+
+    def _call_frames(self, parts: DataFrame, programs: Programs) -> dict:
+        """Rows of the instruction and event tables."""
+        now = F.current_timestamp()
+        calls = parts.select("signature", "slot", "blockTime", F.explode("calls").alias("e")).select(
+            "signature", "slot", "blockTime", "e.*")
+        routed = tx.route_instructions(calls, programs).where(F.col("reason").isNull()).drop("_bytes")
+        events = ev.explode_events(parts)
+        return {
+            o.table: dec.instruction_table(routed, o, programs).withColumn("indexed_at", now)
+            for o in programs.objects("instruction")
+        } | {o.table: dec.event_table(events, o, programs).withColumn("indexed_at", now) for o in programs.objects("event")}
+
+    @staticmethod
+    def _touched(parts: DataFrame) -> DataFrame:
+        """Accounts touched by successful transactions."""
+        return parts.where("success").select("signature", F.col("slot").alias("tx_slot"), F.explode("touched").alias("pubkey"))
+
+    def _account_frames(self, touched: DataFrame, programs: Programs, snapshots: bool, batch_id: str) -> dict:
+        """New rows of the history tables, and the latest states they bring."""
+        eligible = acc.eligible_observations(touched, self.src.raw_accounts, programs, snapshots)
+        standing = acc.standing_observations(eligible)
+        stored = [self.store.read(history_table(o), batch_id) for o in programs.objects("account")]
+        keys = acc.unions([rows.select(*acc.HISTORY_KEY) for rows in stored])
+        fresh = cut_lineage(standing.join(keys, acc.HISTORY_KEY, "left_anti"))
+        frames, now = {}, F.current_timestamp()
+        for obj in programs.objects("account"):
+            rows = acc.typed_history(fresh, obj, programs)
+            frames[history_table(obj)] = rows.withColumn("captured_at", now)
+            hidden = [c for c in rows.columns if c != "pubkey"]
+            last = rows.groupBy("pubkey").agg(F.max_by(F.struct(*hidden), F.struct("slot", "source_ref")).alias("r"))
+            frames[obj.table] = last.select("pubkey", "r.*").withColumn("last_updated", now)
+        return frames
+
+    def _progress(self, totals, context: str | None, complete: bool, batch_id: str) -> DataFrame:
+        """Last processed signature (in processing order) and slots; while a
+        batch is incomplete also its context, to resume it."""
+        before = self.state(exclude_batch=batch_id).where(F.col("key") == "max_processed_slot").collect()
+        greatest = max([totals.hi, *(int(row.value) for row in before)])
+        rows = [
+            ("last_processed_signature", totals.last_sig, False), ("last_processed_slot", str(totals.last_slot), False),
+            ("max_processed_slot", str(greatest), False),
+        ]
+        if context is not None or complete:
+            rows += [("batch_context", context, complete), ("batch_signature", totals.last_sig, complete)]
+        version = float(uuid.uuid1().time)
+        return self.spark.createDataFrame([(*row, version) for row in rows], "key string, value string, deleted boolean, version double") \
+            .withColumn("updated_at", F.current_timestamp())
+
+    def _commit(self, batch_id: str, frames: dict, outcome=None) -> int:
+        """Write all tables of a batch, then make them visible together;
+        returns the number of decoded calls and events."""
         self.store.begin(batch_id)
         self.store.write_tables(batch_id, frames)
-        decoded_tables = [o.table for o in progs.objects("instruction") + progs.objects("event")]
-
-        def written_rows(name: str) -> int:
-            written = self.store.read_batch(name, batch_id)
-            return written.count() if written is not None else 0
-
-        decoded_n = sum(parallel(written_rows, decoded_tables))
-        processed_n = processed.count()
-        last = prog.select("last_sig").collect()[0].last_sig if processed_n else None
-        outcome = spark.createDataFrame(
-            [(batch_id, processed_n, decoded_n, 1 if failed else 0, failed is not None, failed)],
-            "batch_id string, processed bigint, decoded bigint, errors bigint, aborted boolean, "
-            "failed_signature string",
-        )
-        self.store.write_tables(batch_id, {OUTCOME_TABLE: outcome})
+        decoded = [o.table for o in self.programs.objects("instruction") + self.programs.objects("event") if o.table in frames]
+        total = sum(parallel(lambda name: self.store.read_batch(name, batch_id).count(), decoded))
+        if outcome is not None:
+            self.store.write_tables(batch_id, {OUTCOME_TABLE: outcome(total)})
         self.store.commit(batch_id)
-        return RunResult(batch_id, processed_n, decoded_n, failed is not None, failed, last)
+        return total
+
+    # -- late data and further programs ----------------------------------------
+    def catch_up(self, batch_id: str | None = None) -> RunResult:
+        """Index what landed late: transactions of dead letters, and account
+        observations of transactions stored before."""
+        batch_id = batch_id or f"catch-up-{uuid.uuid4().hex}"
+        result = self.run(self.dead_letters().select("signature", "order"), batch_id=batch_id, stop_on_missing=False,
+                          progress=False)
+        raw, programs = self.src.raw_accounts, self.programs
+        keys = self.history().where(F.col("source_kind") == "transaction").select("signature", "pubkey")
+        late = raw.where(
+            (F.col("source_kind") == "transaction") & F.col("owner").isin(programs.ids) & (F.length("data") > 0)
+        ).select("signature", "pubkey").join(keys, ["signature", "pubkey"], "left_anti")
+        stored = self.transactions().where("success").select("signature")
+        signatures = late.select("signature").distinct().join(stored, "signature", "left_semi")
+        parts = transaction_parts(self.src.raw_tx.join(signatures, "signature", "left_semi"), programs)
+        late_batch = f"{batch_id}-observations"
+        self._commit(late_batch, self._account_frames(self._touched(parts), programs, False, late_batch))
+        return result
+
+    def add_programs(self, added: Programs) -> None:
+        """Create the tables of further programs and fill them from the
+        transactions stored before and from the account snapshot.
+
+        The batches a program was not decoded for are looked up, so adding it
+        again, or after runs that knew it, repeats and leaves out nothing."""
+        self.store.declare(store_layouts([added.by_id[pid] for pid in added.ids]))
+        self._ready()
+        self.programs = Programs(self.programs.by_id | added.by_id)
+        for pid in added.ids:
+            program = Programs({pid: added.by_id[pid]})
+            stored = self.store.read_with_batch(TX_TABLE)
+            covered = self.store.read_or_empty(COVERAGE_TABLE, COVERAGE_SCHEMA).where(F.col("program_id") == pid)
+            uncovered = cut_lineage(stored.select("batch").distinct().join(
+                covered, F.col("batch") == F.col("covered_batch"), "left_anti"))
+            signatures = stored.join(uncovered, "batch", "left_semi").select("signature")
+            parts = cut_lineage(transaction_parts(self.src.raw_tx.join(signatures, "signature", "left_semi"), program))
+            batch_id = f"program-{uuid.uuid4().hex}"
+            frames = self._call_frames(parts, program) | self._account_frames(self._touched(parts), program, True, batch_id)
+            coverage = uncovered.select(F.col("batch").alias("covered_batch"), F.lit(pid).alias("program_id"))
+            self._commit(batch_id, frames | {COVERAGE_TABLE: coverage})
 
     # -- resume ---------------------------------------------------------------
     def resume_entries(self, entries: DataFrame, context: str) -> DataFrame:

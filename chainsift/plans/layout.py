@@ -4,21 +4,16 @@ For every indexed program: one table per instruction (``<p>_ix_<name>``),
 event (``<p>_evt_<name>``) and account type (``<p>_acc_<name>`` for the latest
 state and ``<p>_acc_<name>_history``), plus the shared ``transactions``,
 ``indexer_state`` and ``schema_revisions`` tables.  Layouts are built from
-the collected program description; :func:`create_missing_tables` writes an
-empty Parquet table for each layout that does not exist yet.
+the collected program description; :func:`store_layouts` gives those that a
+table store declares before the first row arrives.
 """
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType, _parse_datatype_string
-
 from chainsift.functions.borsh import spark_type_text
 from chainsift.functions.names import clean_name
 from chainsift.plans.program import ProgramSpec
+from chainsift.plans.store import Layout
 
 TRANSACTIONS = [("signature", "string"), ("slot", "bigint"), ("block_time", "timestamp"),
                 ("success", "boolean"), ("err", "string"), ("indexed_at", "timestamp")]
@@ -79,37 +74,11 @@ def layout_rows(specs: list) -> list:
     return rows
 
 
-def struct_of(cols: list) -> StructType:
-    return _parse_datatype_string(", ".join(f"`{c}` {t}" for c, t, *_ in cols))
-
-
-def create_missing_tables(spark: SparkSession, root: str, tables: list) -> list:
-    """Write an empty Parquet table for each (name, columns) not yet present
-    under ``root``; returns the names created."""
-    created = []
-    for name, cols in tables:
-        path = os.path.join(root, name)
-        if _exists(spark, path):
-            continue
-        spark.createDataFrame([], struct_of(cols)).write.mode("overwrite").parquet(path)
-        created.append(name)
-    return created
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except AnalysisException:
-        return False
-
+def store_layouts(specs: list) -> dict[str, Layout]:
+    """Layouts to declare for the programs' tables and the transactions.
 
-def read_evolved(spark: SparkSession, path: str, required: list) -> DataFrame:
-    """Read a stored table across all its files with merged schemas (columns
-    added by later layouts are null in older files).  A table lacking one of
-    the ``required`` base columns is an error naming them."""
-    df = spark.read.option("mergeSchema", "true").parquet(path)
-    missing = [c for c in required if c not in df.columns]
-    if missing:
-        raise ValueError(f"stored table {path} lacks base columns: {', '.join(missing)}")
-    return df
+    An account table shows the latest state of each account: the row with the
+    greatest slot, then the greatest source, which is stored for this alone."""
+    tables = [t for spec in specs for t in program_tables(spec)] + [t for t in shared_tables() if t[0] == "transactions"]
+    latest = {o.table for spec in specs for o in spec.of_kind("account")}
+    return {name: Layout(tuple(cols), ("slot", "source_ref") if name in latest else ()) for name, cols in tables}

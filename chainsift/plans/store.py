@@ -7,6 +7,10 @@ all tables of a batch are written, one row naming the attempt is appended to
 alone, so a batch that failed half way stays invisible and can be run again,
 and a replay that writes fewer rows leaves none of the earlier ones behind.
 
+Tables may be declared: their columns are then kept in ``_layouts``, so that
+they exist, typed, before their first row, reads never have to merge the
+schemas of all files, and later layouts can only add columns.
+
 The store lives in a shared folder (on a cluster: under the checkpoint
 folder), so it survives the loss of any executor.
 """
@@ -17,6 +21,7 @@ import os
 import time
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -35,7 +40,37 @@ def parallel(fn, items: list) -> list:
         return [fn(x) for x in items]
     with ThreadPoolExecutor(max_workers=min(WRITERS, len(items))) as pool:
         return list(pool.map(fn, items))
+
+
 COMMITS = "_commits"
+LAYOUTS = "_layouts"
+LAYOUTS_SCHEMA = ("table_name string, columns array<struct<name:string,type:string,is_base:boolean>>, "
+                  "latest_by array<string>, version double")
+
+
+@dataclass(frozen=True)
+class Layout:
+    """Columns of a stored table as (name, type, is_base).
+
+    With ``latest_by`` the table shows one row per value of its first column:
+    the one with the greatest values of these columns.  Those that are not
+    among ``columns`` are stored but not shown."""
+
+    columns: tuple
+    latest_by: tuple = ()
+
+    @property
+    def names(self) -> list[str]:
+        return [name for name, *_ in self.columns]
+
+    @property
+    def stored(self) -> list[tuple[str, str]]:
+        hidden = [(name, "string") for name in self.latest_by if name not in self.names]
+        return [(name, kind) for name, kind, _ in self.columns] + hidden
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.stored)
 
 
 class TableStore:
@@ -43,6 +78,52 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._attempts: dict[str, str] = {}
+        self._layouts: dict[str, Layout] | None = None
+
+    # -- declared tables ------------------------------------------------------
+    @property
+    def layouts(self) -> dict[str, Layout]:
+        """The declared tables; as many as the programs' definitions ask for."""
+        if self._layouts is None:
+            rows = self._raw(LAYOUTS)
+            last = {} if rows is None else {r.table_name: r for r in sorted(rows.collect(), key=lambda r: r.version)}
+            self._layouts = {
+                name: Layout(tuple(tuple(c) for c in r.columns), tuple(r.latest_by)) for name, r in last.items()
+            }
+        return self._layouts
+
+    def declare(self, wanted: dict[str, Layout]) -> dict[str, list[str] | None]:
+        """Create the tables that do not exist, and add the columns that
+        existing ones lack.  Nothing is dropped or retyped: columns that a
+        wanted layout no longer has stay.
+
+        Returns the columns added to each table, None for a new one.  Raises
+        ValueError, before anything changes, if an existing table lacks a base
+        column or holds a column with another type."""
+        gained: dict[str, list[str] | None] = {}
+        changed: dict[str, Layout] = {}
+        problems = []
+        for name, layout in wanted.items():
+            old = self.layouts.get(name)
+            if old is None:
+                gained[name], changed[name] = None, layout
+                continue
+            types = dict(old.stored)
+            new = [c for c in layout.columns if c[0] not in types]
+            problems += [f"{name} lacks base column {c[0]}" for c in new if c[2]]
+            problems += [f"{name}.{c} is {types[c]}, not {kind}" for c, kind in layout.stored if types.get(c, kind) != kind]
+            gained[name] = [c[0] for c in new]
+            if new:
+                # In the order of the wanted layout; columns it no longer has come last.
+                kept = [c for c in old.columns if c[0] not in layout.names]
+                changed[name] = Layout((*layout.columns, *kept), layout.latest_by)
+        if problems:
+            raise ValueError("; ".join(problems))
+        if changed:
+            rows = [(name, list(lay.columns), list(lay.latest_by), time.time()) for name, lay in changed.items()]
+            self.spark.createDataFrame(rows, LAYOUTS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(LAYOUTS))
+            self._layouts = self.layouts | changed
+        return gained
 
     def begin(self, batch_id: str) -> None:
         """Start a new attempt at a batch; nothing of earlier ones counts."""
@@ -57,32 +138,49 @@ class TableStore:
         return os.path.join(self.root, name)
 
     def _raw(self, name: str) -> DataFrame | None:
+        layout = self.layouts.get(name) if name != LAYOUTS else None
+        reader = self.spark.read
+        reader = reader.schema(f"{layout.schema}, {BATCH_COL} string") if layout else reader.option("mergeSchema", "true")
         try:
-            return self.spark.read.option("mergeSchema", "true").parquet(self.path(name))
+            return reader.parquet(self.path(name))
         except AnalysisException as error:
             if (error.getCondition() or "").split(".")[0] not in NOT_WRITTEN:
                 raise
-            return None
+            return self.spark.createDataFrame([], f"{layout.schema}, {BATCH_COL} string") if layout else None
 
     def committed_batches(self) -> DataFrame | None:
         return self._raw(COMMITS)
 
     def read(self, name: str, exclude_batch: str | None = None) -> DataFrame | None:
-        """Committed rows of a table (None when the table was never written).
+        """Committed rows of a table (None when the table is neither declared
+        nor written).
 
         ``exclude_batch`` leaves out one batch's own rows: a replayed batch
         must claim against everything except itself, or it would find its
         earlier attempt and claim nothing."""
+        rows = self.read_with_batch(name, exclude_batch)
+        if rows is None:
+            return None
+        layout = self.layouts.get(name)
+        if layout is None or not layout.latest_by:
+            return rows.drop("batch")
+        key, *others = layout.names
+        last = rows.groupBy(key).agg(F.max_by(F.struct(*others), F.struct(*layout.latest_by)).alias("r"))
+        return last.select(key, "r.*")
+
+    def read_with_batch(self, name: str, exclude_batch: str | None = None) -> DataFrame | None:
+        """Committed rows as they were written, with the ``batch`` of each."""
         rows = self._raw(name)
         commits = self.committed_batches()
-        if rows is None or commits is None:
+        if rows is None:
             return None
+        if commits is None:
+            return rows.where(F.lit(False)).withColumnRenamed(BATCH_COL, "batch") if name in self.layouts else None
         # The commit log holds one small row per batch; it is broadcast.
         ok = commits.groupBy("batch").agg(F.max_by(BATCH_COL, "committed_epoch").alias(BATCH_COL))
         if exclude_batch is not None:
             ok = ok.where(F.col("batch") != F.lit(exclude_batch))
-        ok = ok.select(BATCH_COL)
-        return rows.join(F.broadcast(ok), BATCH_COL, "left_semi").drop(BATCH_COL)
+        return rows.join(F.broadcast(ok), BATCH_COL).drop(BATCH_COL)
 
     def read_or_empty(self, name: str, schema: str, exclude_batch: str | None = None) -> DataFrame:
         found = self.read(name, exclude_batch)
@@ -110,6 +208,12 @@ class TableStore:
 
         def write_one(item) -> None:
             name, df = item
+            layout = self.layouts.get(name)
+            if layout is not None:
+                given = set(df.columns)
+                df = df.select(*(
+                    (F.col(c) if c in given else F.lit(None)).cast(kind).alias(c) for c, kind in layout.stored
+                ))
             (
                 df.withColumn(BATCH_COL, F.lit(self._attempt(batch_id)))
                 .write.mode("overwrite")

@@ -10,10 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainsift.plans.catalogue import Catalogue
-from chainsift.plans.layout import create_missing_tables, program_tables, read_evolved, shared_tables, struct_of
+from chainsift.plans.layout import program_tables, store_layouts
 from chainsift.plans.program import collect_programs
 from chainsift.plans.revisions import record_revisions
-from chainsift.plans.store import TableStore
+from chainsift.plans.store import Layout, TableStore
 from chainsift.queries.context import source
 from chainsift.sources.definition_files import read_definition_files
 from chainsift.streaming import jobs
@@ -50,27 +50,46 @@ def test_definition_files_read_whole(spark):
     assert spec.find("account", "Book").fields == [("author", "publicKey"), ("entryCount", "u32")]
 
 
-def test_create_missing_tables(spark, sf001):
+def test_declared_tables_exist_before_their_first_row(spark, sf001):
     src = source(spark, sf001)
     root = tempfile.mkdtemp(prefix="tables-")
-    tables = program_tables(src.programs.by_name("tidepool")) + shared_tables()
-    created = create_missing_tables(spark, root, tables)
-    assert sorted(created) == sorted(name for name, _ in tables)
-    for name, cols in tables:
-        df = spark.read.parquet(os.path.join(root, name))
-        assert df.count() == 0 and df.schema == struct_of(cols)
-    assert create_missing_tables(spark, root, tables) == []
+    tidepool = src.programs.by_name("tidepool")
+    gained = TableStore(spark, root).declare(store_layouts([tidepool]))
+    assert set(gained.values()) == {None}
+    again = TableStore(spark, root)
+    for name, columns in program_tables(tidepool):
+        table = again.read(name)
+        assert table.count() == 0
+        assert [(f.name, f.dataType.simpleString()) for f in table.schema] == [
+            (c, kind.replace(" ", "")) for c, kind, _ in columns]
+    assert all(added == [] for added in again.declare(store_layouts([tidepool])).values())
 
 
-def test_evolved_read_fills_added_columns(spark):
+def test_layouts_only_gain_columns(spark):
     root = tempfile.mkdtemp(prefix="evolve-")
-    path = os.path.join(root, "t")
-    spark.createDataFrame([("a", 1)], "signature string, slot bigint").write.mode("append").parquet(path)
-    spark.createDataFrame([("b", 2, 7)], "signature string, slot bigint, amount int").write.mode("append").parquet(path)
-    rows = {r.signature: r.amount for r in read_evolved(spark, path, ["signature", "slot"]).collect()}
-    assert rows == {"a": None, "b": 7}
-    with pytest.raises(ValueError, match="block_time"):
-        read_evolved(spark, path, ["signature", "slot", "block_time"])
+    base, amount, note = ("signature", "string", True), ("amount", "int", False), ("note", "string", False)
+    store = TableStore(spark, root)
+    store.declare({"t": Layout((base, amount))})
+    store.write("one", {"t": spark.createDataFrame([("a", 1)], "signature string, amount int")})
+    assert store.declare({"t": Layout((base, note))}) == {"t": ["note"]}
+    store.write("two", {"t": spark.createDataFrame([("b", "n")], "signature string, note string")})
+    rows = TableStore(spark, root).read("t")
+    assert rows.columns == ["signature", "note", "amount"]
+    assert {tuple(r) for r in rows.collect()} == {("a", None, 1), ("b", "n", None)}
+    with pytest.raises(ValueError, match="t lacks base column slot"):
+        store.declare({"t": Layout((base, ("slot", "bigint", True)))})
+    with pytest.raises(ValueError, match="t.amount is int, not string"):
+        store.declare({"t": Layout((base, ("amount", "string", False)))})
+    assert TableStore(spark, root).layouts["t"].names == ["signature", "note", "amount"]
+
+
+def test_table_of_latest_rows(spark):
+    store = TableStore(spark, tempfile.mkdtemp(prefix="latest-"))
+    store.declare({"t": Layout((("pubkey", "string", True), ("slot", "bigint", True), ("v", "int", False)), ("slot", "source_ref"))})
+    schema = "pubkey string, slot bigint, v int, source_ref string"
+    store.write("new", {"t": spark.createDataFrame([("k", 5, 1, "b"), ("m", 1, 9, "a")], schema)})
+    store.write("late", {"t": spark.createDataFrame([("k", 4, 2, "z"), ("m", 1, 8, "b")], schema)})
+    assert {tuple(r) for r in store.read("t").collect()} == {("k", 5, 1), ("m", 1, 8)}
 
 
 def test_revisions_append_once(spark, sf001):
