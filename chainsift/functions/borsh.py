@@ -18,6 +18,8 @@ compiled to Spark SQL by :mod:`chainsift.functions.borsh_sql`.
 
 from __future__ import annotations
 
+import json
+import math
 from dataclasses import dataclass
 from typing import Any
 
@@ -25,7 +27,7 @@ import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
 
-from chainsift.functions.base58 import b58encode, b58encode_batch
+from chainsift.functions.base58 import b58encode, b58encode_batch, b58encode_bytes
 
 FIXED_WIDTH = {
     "bool": 1, "u8": 1, "i8": 1, "u16": 2, "i16": 2, "u32": 4, "i32": 4,
@@ -152,16 +154,33 @@ def _inner_type_text(t: Any, types: TypeDefs) -> str:
             return f"array<{_inner_type_text(t['array'][0], types)}>"
         name = defined_name(t)
         if name is not None:
+            def struct_of(fields: list) -> str:
+                parts = [f"`{clean_name(str(n))}`:{_inner_type_text(kind, types)}" for n, kind in fields]
+                return f"struct<{','.join(parts)}>"
+
             fields = types.struct_fields(name)
             if fields is not None:
-                parts = [
-                    f"{clean_name(str(f.get('name')))}:{_inner_type_text(f.get('type'), types)}"
-                    for f in fields
-                ]
-                return f"struct<{','.join(parts)}>"
+                return struct_of([(f.get("name"), f.get("type")) for f in fields])
+            data = data_variants(name, types)
+            if data:
+                return f"struct<variant:string,{','.join(f'data{i}:{struct_of(pairs)}' for i, (_, pairs) in data.items())}>"
     return "string"
 
 
+def variant_fields(variant: dict) -> list:
+    """(name, type) of the fields of an enum's variant; unnamed ones are
+    named by their position."""
+    fields = variant.get("fields") or []
+    return [(f["name"], f["type"]) if isinstance(f, dict) and "name" in f else (str(k), f) for k, f in enumerate(fields)]
+
+
+def data_variants(name: str, types: TypeDefs) -> dict:
+    """Variants of an enum that carry data: position -> (name, fields)."""
+    entry = types.resolve(name)
+    variants = (entry.get("variants") or []) if entry and entry.get("kind") == "enum" else []
+    return {i: (v.get("name"), variant_fields(v)) for i, v in enumerate(variants) if v.get("fields")}
+
+
 def static_width(t: Any, types: TypeDefs) -> int | None:
     """Byte width when it does not depend on the data, else None."""
     t = normalize_type(t)
@@ -224,7 +243,8 @@ def min_width(t: Any, types: TypeDefs) -> int:
 def text_rule(t: Any, types: TypeDefs) -> Any:
     """What :func:`finalize` has to convert in a value of type ``t``: ``key``,
     ``signed`` or ``unsigned``, ``[rule]`` for the elements of a list,
-    ``{field: rule}`` for those of a struct, or None for nothing."""
+    ``{field: rule}`` for those of a struct, :class:`VariantText` for an enum
+    with data, or None for nothing."""
     from chainsift.functions.names import clean_name
 
     t = normalize_type(t)
@@ -241,6 +261,8 @@ def text_rule(t: Any, types: TypeDefs) -> Any:
         rule = text_rule(t["vec"] if "vec" in t else t["array"][0], types)
         return [rule] if rule else None
     name = defined_name(t)
+    if name and data_variants(name, types):
+        return VariantText(name, types)
     fields = (types.struct_fields(name) if name else None) or []
     rules = {clean_name(str(f.get("name"))): text_rule(f.get("type"), types) for f in fields}
     return {field: rule for field, rule in rules.items() if rule} or None
@@ -256,10 +278,61 @@ def _wide_text(hex_digits: str | None, signed: bool) -> str | None:
     return str(value)
 
 
+def plain_value(t: Any, value: Any, types: TypeDefs) -> Any:
+    """A decoded value as what its JSON text holds: the same rules as in
+    :mod:`chainsift.functions.jsonview`, for values inside enums."""
+    from chainsift.functions.names import clean_name
+
+    t = normalize_type(t)
+    if value is None or t in ("bool", "string"):
+        return value
+    if t == "publicKey":
+        return b58encode_bytes(value)
+    if t == "bytes":
+        return "\\x" + value.hex()
+    if t in ("f32", "f64"):
+        return None if not math.isfinite(value) else int(value) if value == int(value) and abs(value) < 1e15 else value
+    if isinstance(t, str):
+        number = int(_wide_text(value, t.startswith("i")) if t in WIDE_INTS else value)
+        return number if abs(number) < 1 << 53 else str(number)
+    for tagged in ("option", "coption"):
+        if tagged in t:
+            return plain_value(t[tagged], value, types)
+    if "vec" in t or "array" in t:
+        return [plain_value(t["vec"] if "vec" in t else t["array"][0], x, types) for x in value]
+
+    def members(fields: list, row: dict) -> dict:
+        return {str(name): plain_value(kind, row[clean_name(str(name))], types) for name, kind in fields}
+
+    name = defined_name(t)
+    fields = types.struct_fields(name)
+    if fields is not None:
+        return members([(f.get("name"), f.get("type")) for f in fields], value)
+    for i, (variant, pairs) in data_variants(name, types).items():
+        if value["variant"] == variant:
+            return {variant: members(pairs, value[f"data{i}"])}
+    return value["variant"] if isinstance(value, dict) else value
+
+
+@dataclass
+class VariantText:
+    """Text of an enum with data: the variant's name, or a JSON object of it
+    and its fields, named as written."""
+
+    name: str
+    types: TypeDefs
+
+    def __call__(self, value: dict | None) -> str | None:
+        plain = plain_value({"defined": self.name}, value, self.types)
+        return json.dumps(plain, ensure_ascii=False, separators=(",", ":")) if isinstance(plain, dict) else plain
+
+
 def as_text(values: pa.Array, rule: Any) -> pa.Array:
     """Apply a rule of :func:`text_rule` to a column of values."""
     if rule is None:
         return values
+    if isinstance(rule, VariantText):
+        return pa.array(map(rule, values.to_pylist()), pa.string())
     if rule == "key":
         return pa.array(b58encode_batch(values.to_pylist()), pa.string())
     if isinstance(rule, str):

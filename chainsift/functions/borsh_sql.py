@@ -27,6 +27,7 @@ from chainsift.functions.borsh import (
     min_width,
     normalize_type,
     static_width,
+    variant_fields,
 )
 from chainsift.functions.names import clean_name
 
@@ -273,18 +274,15 @@ class SqlLayoutCompiler:
             arr = "array(" + ", ".join(_lit(n) for n in names) + ")" if names else "CAST(array() AS ARRAY<STRING>)"
             return _Dec(f"CASE WHEN {in_range} THEN element_at({arr}, CAST({tag} + 1 AS INT)) END", off.plus(1),
                         in_range)
-        values, nexts, oks = [], [], []
+        data, nexts, oks = [], [], []
         for i, v in enumerate(variants):
-            fields = v.get("fields") or []
-            if not fields:
-                values.append((i, _lit(v.get("name"))))
+            pairs = variant_fields(v)
+            if not pairs:
                 nexts.append((i, f"{off.sql()} + 1"))
                 oks.append((i, "true"))
                 continue
-            named = all(isinstance(f, dict) and "name" in f for f in fields)
-            pairs = [(f["name"], f["type"]) for f in fields] if named else [(str(k), f) for k, f in enumerate(fields)]
             packed = self.fields(pairs, off.plus(1)).pack()
-            values.append((i, f"to_json(named_struct({_lit(v.get('name'))}, {packed}.v))"))
+            data.append(f"{_lit(f'data{i}')}, CASE WHEN {tag} = {i} THEN {packed}.v END")
             nexts.append((i, f"{packed}.n"))
             oks.append((i, f"{packed}.ok"))
 
@@ -292,7 +290,9 @@ class SqlLayoutCompiler:
             return "CASE " + " ".join(f"WHEN {tag} = {i} THEN {c}" for i, c in pairs) + f" ELSE {default} END"
 
         ok = f"coalesce({in_range} AND {case(oks, 'false')}, false)"
-        body = (f"named_struct('v', CASE WHEN {ok} THEN {case(values, 'CAST(NULL AS STRING)')} END, "
+        chosen = case([(i, _lit(n)) for i, n in enumerate(names)], "CAST(NULL AS STRING)")
+        value = f"named_struct('variant', {chosen}, {', '.join(data)})"
+        body = (f"named_struct('v', CASE WHEN {ok} THEN {value} END, "
                 f"'n', CASE WHEN {ok} THEN {case(nexts, self.L + ' + 1')} ELSE {self.L} + 1 END, 'ok', {ok})")
         return _packed(body)
 

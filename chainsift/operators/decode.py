@@ -60,10 +60,11 @@ def with_decoded(df: DataFrame, payload: str, obj: ObjectSpec, programs: Program
     )
 
 
-def instruction_table(routed: DataFrame, obj: ObjectSpec, programs: Programs, keep_failed: bool = False) -> DataFrame:
+def instruction_table(routed: DataFrame, obj: ObjectSpec, programs: Programs, keep_failed: bool = False,
+                      keep: tuple = ()) -> DataFrame:
     """Decoded rows of one instruction: signature, instruction_index, slot,
     block_time, ``acc_*`` (definition account names zipped with the call's
-    accounts by position), then the typed arguments."""
+    accounts by position), then the typed arguments and the columns ``keep``."""
     rows = routed.where((F.col("program_id") == obj.program_id) & (F.col("instruction") == obj.name))
     rows = with_decoded(rows, "payload", obj, programs)
     if not keep_failed:
@@ -71,7 +72,7 @@ def instruction_table(routed: DataFrame, obj: ObjectSpec, programs: Programs, ke
     accounts = [F.get(F.col("accounts"), i).alias(c) for i, c in enumerate(obj.account_columns)]
     out = rows.select(
         "signature", "instruction_index", "slot", block_time_col(F.col("blockTime")).alias("block_time"),
-        *accounts, *field_columns("_dec", obj, programs), *(["_ok"] if keep_failed else []),
+        *accounts, *field_columns("_dec", obj, programs), *(["_ok"] if keep_failed else []), *keep,
     )
     return out
 
@@ -175,6 +176,14 @@ def render_accounts(classified: DataFrame, programs: Programs) -> DataFrame:
     return out.drop(*drop)
 
 
+def table_fields_json(obj: ObjectSpec, programs: Programs) -> Column:
+    """Compact JSON object text of the fields of a row of the object's table."""
+    from chainsift.functions.jsonview import json_object
+
+    fields = [(name, kind, F.col(column)) for (name, kind), column in zip(obj.fields, obj.field_columns)]
+    return json_object(fields, programs.by_id[obj.program_id].types)
+
+
 def fields_json(obj: ObjectSpec, programs: Programs, struct_col: str = "_fin") -> Column:
     """Compact JSON object text of the decoded fields, in definition order,
     with the field names as written (see :mod:`chainsift.functions.jsonview`)."""

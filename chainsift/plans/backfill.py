@@ -31,7 +31,6 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainsift.functions.jsonview import json_object
 from chainsift.functions.names import clean_name
 from chainsift.operators import accounts as acc
 from chainsift.operators import decode as dec
@@ -145,10 +144,8 @@ class BatchIndexer:
         return gained
 
     def _with_json(self, rows: DataFrame, obj: ObjectSpec) -> DataFrame:
-        fields = [(name, kind, F.col(column)) for (name, kind), column in zip(obj.fields, obj.field_columns)]
         return rows.withColumns({
-            "account_type": F.lit(obj.name),
-            "fields_json": json_object(fields, self.programs.by_id[obj.program_id].types),
+            "account_type": F.lit(obj.name), "fields_json": dec.table_fields_json(obj, self.programs),
         })
 
     def history(self, exclude_batch: str | None = None) -> DataFrame:

@@ -215,14 +215,15 @@ def b58_roundtrip(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def value_view(spark: SparkSession, folder: str) -> DataFrame:
-    """Pool and Entry observations rendered as JSON text of their fields."""
+    """Pool and Entry observations rendered as JSON text of their fields.  Of
+    different ones under one key, that of more lamports, then larger data, stands."""
     src = source(spark, folder)
     progs = src.programs
     obs = acc.distinct_observations(acc.owned_observations(src.raw_accounts, progs)).where(~F.col("executable"))
     classified = dec.classify_accounts(obs, progs).where(F.col("account_type").isin("Pool", "Entry"))
-    return acc.with_fields_json(classified, progs).select(
-        "pubkey", "slot", "source_kind", "signature", "account_type", "fields_json"
-    ).dropDuplicates(["pubkey", "slot", "source_kind", "signature"])
+    best = F.max_by(F.struct("account_type", "fields_json"), F.struct("lamports", "data"))
+    return acc.with_fields_json(classified, progs).groupBy("pubkey", "slot", "source_kind", "signature").agg(
+        best.alias("r")).select("pubkey", "slot", "source_kind", "signature", "r.*")
 
 
 def ix_table_claim_rewards(spark: SparkSession, folder: str) -> DataFrame:

@@ -8,10 +8,10 @@ import os
 
 import duckdb
 
-from chainsift.queries import accounts, catalogue, decode, indexing, listing, reads, streams
+from chainsift.queries import accounts, catalogue, correlations, decode, indexing, listing, reads, store, streams
 from chainsift.sources.tables import RAW_TABLES
 
-QUERY_MODULES = (catalogue, decode, accounts, listing, reads, indexing, streams)
+QUERY_MODULES = (catalogue, decode, accounts, listing, reads, indexing, streams, store, correlations)
 
 
 def job(name: str):

@@ -47,6 +47,28 @@ def test_keys_and_wide_integers_inside_lists_of_structs(spark):
     assert json.loads(text)["late"][0]["holder"] == expected[0][0]
 
 
+def test_enums_with_data(spark):
+    types = TypeDefs(TYPES.defs | {
+        "Order": {"kind": "enum", "variants": [
+            {"name": "Open"},
+            {"name": "Filled", "fields": [{"name": "byWhom", "type": "pubkey"}, {"name": "atPrice", "type": "u128"}, {"name": "size", "type": "u64"}]},
+            {"name": "Split", "fields": ["i128", {"defined": "Order2"}]}]},
+        "Order2": {"kind": "enum", "variants": [{"name": "None"}, {"name": "Raw", "fields": ["bytes"]}]},
+    })
+    filled = b"\x01" + KEYS[0] + (2**100).to_bytes(16, "little") + struct.pack("<Q", 7)
+    split = b"\x02" + (-5).to_bytes(16, "little", signed=True) + b"\x01" + struct.pack("<I", 2) + b"\xab\x00"
+    fields = [("one", {"defined": "Order"}), ("many", {"vec": {"defined": {"name": "Order"}}})]
+    payloads = [b"\x00" + struct.pack("<I", 0), filled + struct.pack("<I", 2) + split + b"\x00", split + struct.pack("<I", 1) + filled, b"\x03", None]
+    rows = spark.createDataFrame([(k, p) for k, p in enumerate(payloads)], "id int, b binary").withColumn("r", F.expr(struct_sql(fields, types, "b")))
+    out = rows.select("id", "r.ok", *(finalize(t, F.col("r.v")[n], types).alias(n) for n, t in fields))
+    assert [out.schema[n].dataType.simpleString() for n, _ in fields] == ["string", "array<string>"]
+    texts = {r.id: r.text for r in out.where("ok").select("id", json_object([(n, t, F.col(n)) for n, t in fields], types).alias("text")).collect()}
+    of_filled = {"Filled": {"byWhom": b58encode_bytes(KEYS[0]), "atPrice": str(2**100), "size": 7}}
+    of_split = {"Split": {"0": -5, "1": {"Raw": {"0": "\\xab00"}}}}
+    assert {k: json.loads(t) for k, t in texts.items()} == {
+        0: {"one": "Open", "many": []}, 1: {"one": of_filled, "many": [of_split, "Open"]}, 2: {"one": of_split, "many": [of_filled]}}
+
+
 def test_twenty_levels(spark):
     kind = "u8"
     for _ in range(20):
