@@ -29,6 +29,8 @@ CONTEXT = 60
 #: Letters of scripts that put no spaces between words, and all others.
 UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}&&[\p{L}\p{M}]]"
 SPACED = rf"[\p{{L}}\p{{M}}&&[^{UNSPACED}]]"
+#: The scripts above begin with Thai.
+BEYOND = r"[^\x00-\u0DFF]"
 #: Lengths of the pieces of unspaced text that are terms, besides whole runs.
 PIECES = (2, 3, 4)
 
@@ -109,7 +111,10 @@ def _terms(text: Column) -> Column:
     found as a piece of the text, and a longer one as several."""
     words = F.regexp_extract_all(text, F.lit(f"{SPACED}++|{UNSPACED}++"), F.lit(0))
     pieces = [F.regexp_extract_all(text, F.lit(f"(?=({UNSPACED}{{{n}}}))"), F.lit(1)) for n in PIECES]
-    return F.array_distinct(F.when(text.rlike(UNSPACED), F.concat(words, *pieces)).otherwise(words))
+    # Most texts have no letter of these scripts, and need a simple pattern only.
+    unspaced = text.rlike(BEYOND) & text.rlike(UNSPACED)
+    plain = F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}]++"), F.lit(0))
+    return F.array_distinct(F.when(unspaced, F.concat(words, *pieces)).otherwise(plain))
 
 
 def _few(terms: DataFrame) -> DataFrame:
