@@ -36,7 +36,8 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 #: Sets up to this size use each element as a part of its own.
 SINGLE_PARTS = 64
-#: Candidate documents up to which their ids are broadcast (8 bytes each).
+#: Candidate documents, or pairs of them, up to which their ids are broadcast
+#: (8 or 16 bytes each).
 BROADCAST_IDS = 2_000_000
 #: Cells of the table of shingle frequencies, in slices that are summed apart.
 CELL_BITS, SLICE_BITS = 20, 16
@@ -200,14 +201,23 @@ def _list_shingles(batches: Batches) -> Batches:
             yield pa.RecordBatch.from_arrays([batch.column(0)[block.rows], lists], ["doc_id", "shingles"])
 
 
+def _small(ids: DataFrame) -> DataFrame:
+    """Rows of document ids, written once, and broadcast if they are few."""
+    ids = cut_lineage(ids)
+    return F.broadcast(ids) if ids.count() <= BROADCAST_IDS else ids
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """The pairs (``a``, ``b``) whose whole sets are similar enough."""
-    left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
+    """The pairs (``a``, ``b``) whose whole sets are similar enough.  Only
+    lists of documents in pairs move, those of ``b`` to the few of ``a``."""
+    pairs = _small(pairs)
+    left = sets.join(_small(pairs.select(F.col("a").alias("doc_id")).distinct()), "doc_id", "left_semi")
+    left = left.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
     right = sets.select(F.col("doc_id").alias("b"), F.col("shingles").alias("of_b"))
     shared = F.size(F.array_intersect("of_a", "of_b"))
     return (
-        pairs.join(left, "a")
-        .join(right, "b")
+        right.join(pairs, "b")
+        .join(left, "a")
         .select("a", "b", F.size("of_a").alias("n_a"), F.size("of_b").alias("n_b"), shared.alias("shared"))
         .where(F.col("shared") * 100 >= percent * (F.col("n_a") + F.col("n_b") - F.col("shared")))
         .select("a", "b")
@@ -303,9 +313,7 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
         .distinct()  # most signatures of a family have the same members
     )
     members = cut_lineage(members.join(firsts, "set_key").select("party", F.col("first").alias("doc_id"), "n"))
-    candidates = cut_lineage(members.select("doc_id").distinct())
-    if candidates.count() <= BROADCAST_IDS:
-        candidates = F.broadcast(candidates)
+    candidates = _small(members.select("doc_id").distinct())
     sets = cut_lineage(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_list_shingles, "doc_id long, shingles array<long>"))
     pivot = F.min(F.struct(F.col("doc_id").alias("place"), F.col("doc_id").alias("a"), F.col("n").alias("n_a")))
     pivots = members.groupBy("party").agg(pivot.alias("pivot")).select("party", "pivot.*")
