@@ -60,6 +60,13 @@ def stream_latest_account(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def dead_letter_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Notified signatures that have no landed transaction after the stream."""
+    src = source(spark, folder)
+    store, ckpt = _run_dirs(spark, "dead-letters")
+    return jobs.dead_letters(spark, stream_path(folder, "log_notifications"), src.raw_tx, store, ckpt)
+
+
 def live_indexer(spark: SparkSession, folder: str, label: str) -> tuple:
     src = source(spark, folder)
     store, ckpt = _run_dirs(spark, label)

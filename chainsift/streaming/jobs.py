@@ -23,6 +23,7 @@ from chainsift.plans.store import TableStore
 from chainsift.session import cut_lineage
 
 NOTIFICATION_PARTIALS = "notification_partials"
+DELIVERIES = "deliveries"
 FIRST_DELIVERIES = "first_deliveries"
 WATERMARKS = "delivery_watermarks"
 POOL_LATEST_PARTIALS = "pool_latest_partials"
@@ -89,6 +90,27 @@ def merged_notifications(store: TableStore) -> DataFrame:
              "first_received_at", "deliveries")
 
 
+# -- notified, but never landed -------------------------------------------------
+
+def dead_letters(spark: SparkSession, source_path: str, landed: DataFrame, store: TableStore, checkpoint: str) -> DataFrame:
+    """Notified signatures that are not among ``landed``: slot and time of the
+    earliest delivery, and the number of the micro-batch that first saw them.
+    The deliveries are stored, so the report outlives a restart."""
+    stream = file_stream(spark, source_path)
+
+    def sink(batch: DataFrame, epoch: int) -> None:
+        first = F.min(F.struct("received_at", "slot")).alias("first")
+        store.write(f"seen-{epoch}", {
+            DELIVERIES: batch.groupBy("signature").agg(first).withColumn("batch_id", F.lit(epoch).cast("bigint"))})
+
+    run_to_end(stream.writeStream.foreachBatch(sink), checkpoint)
+    seen = store.read_or_empty(
+        DELIVERIES, "signature string, first struct<received_at:timestamp,slot:bigint>, batch_id bigint")
+    merged = seen.groupBy("signature").agg(F.min("first").alias("first"), F.min("batch_id").alias("batch_id"))
+    return merged.join(landed.select("signature").distinct(), "signature", "left_anti").select(
+        "signature", "first.slot", "first.received_at", "batch_id")
+
+
 # -- hourly counts with a watermark --------------------------------------------
 
 def hourly_notification_counts(spark: SparkSession, source_path: str, store: TableStore, checkpoint: str,

@@ -129,6 +129,20 @@ def test_stream_dedupe_independent_of_batches(spark, sf001):
     assert rows_of(got.collect()) == rows_of(whole.collect())
 
 
+def test_dead_letters_independent_of_batches_and_restarts(spark, odd):
+    path = split_copy(spark, odd, "log_notifications", 4)
+    raw, store, ckpt = source(spark, odd).raw_tx, TableStore(spark, fresh("letters")), fresh("letters-ckpt")
+    landed = {r.signature for r in raw.select("signature").collect()}
+    first: dict = {}
+    for r in source(spark, odd).notifications.collect():
+        if r.signature not in landed:
+            first[r.signature] = min(first.get(r.signature, (r.received_at, r.slot)), (r.received_at, r.slot))
+    for _ in range(2):
+        rows = jobs.dead_letters(spark, path, raw, store, ckpt).collect()
+        assert {r.signature: (r.received_at, r.slot) for r in rows} == first and len(rows) == len(first) > 0
+        assert {r.batch_id for r in rows} <= {0, 1, 2, 3}
+
+
 def test_stream_latest_pool_equals_batch(spark, sf001):
     src = source(spark, sf001)
     path = split_copy(spark, sf001, "raw_accounts", 3)
