@@ -200,6 +200,22 @@ def _list_shingles(batches: Batches) -> Batches:
             yield pa.RecordBatch.from_arrays([batch.column(0)[block.rows], lists], ["doc_id", "shingles"])
 
 
+def _deal_once(frame: DataFrame, key: str) -> DataFrame:
+    """``frame``, written to the checkpoint folder in partitions by ``key``.
+
+    Later joins on the key leave it where it is and move only their other
+    side.  Spark keeps the partitioning of a checkpoint only if the plan that
+    wrote it was not adaptive, so that is off while it is written.
+    """
+    conf = frame.sparkSession.conf
+    adaptive = conf.get("spark.sql.adaptive.enabled")
+    conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        return cut_lineage(frame.repartition(int(conf.get("spark.sql.shuffle.partitions")), key))
+    finally:
+        conf.set("spark.sql.adaptive.enabled", adaptive)
+
+
 def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose whole sets are similar enough."""
     left = sets.select(F.col("doc_id").alias("a"), F.col("shingles").alias("of_a"))
@@ -306,7 +322,8 @@ def similar_groups(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     candidates = cut_lineage(members.select("doc_id").distinct())
     if candidates.count() <= BROADCAST_IDS:
         candidates = F.broadcast(candidates)
-    sets = cut_lineage(texts.join(candidates, "doc_id", "left_semi").mapInArrow(_list_shingles, "doc_id long, shingles array<long>"))
+    listed = texts.join(candidates, "doc_id", "left_semi").mapInArrow(_list_shingles, "doc_id long, shingles array<long>")
+    sets = _deal_once(listed, "doc_id")
     pivot = F.min(F.struct(F.col("doc_id").alias("place"), F.col("doc_id").alias("a"), F.col("n").alias("n_a")))
     pivots = members.groupBy("party").agg(pivot.alias("pivot")).select("party", "pivot.*")
     found = smallest_reachable(cut_lineage(_similar(_spokes(members, pivots, percent), sets, percent)))
