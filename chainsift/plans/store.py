@@ -11,6 +11,11 @@ Tables may be declared: their columns are then kept in ``_layouts``, so that
 they exist, typed, before their first row, reads never have to merge the
 schemas of all files, and later layouts can only add columns.
 
+Many small batches make reads slow.  :meth:`TableStore.compact` writes their
+rows anew, each with the batch it came from, and then names the new attempt as
+the last one of all these batches in one append to ``_commits``.  So a reader
+sees each row once at any moment, and a compaction that fails stays invisible.
+
 The store lives in a shared folder (on a cluster: under the checkpoint
 folder), so it survives the loss of any executor.
 """
@@ -28,6 +33,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 BATCH_COL = "_batch_id"
+#: Batch that a compacted row came from; null in all other rows.
+ORIGIN_COL = "_origin_batch"
+COMMITS_SCHEMA = f"batch string, {BATCH_COL} string, committed_epoch double"
+#: Bytes of a compacted file, and of a batch that is left as it is.
+FILE_BYTES, LARGE_BATCH_BYTES = 256 << 20, 4 << 30
 #: Read errors that mean that a table was never written.
 NOT_WRITTEN = ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA")
 WRITERS = 8
@@ -70,7 +80,8 @@ class Layout:
 
     @property
     def schema(self) -> str:
-        return ", ".join(f"`{name}` {kind}" for name, kind in self.stored)
+        hidden = f"{ORIGIN_COL} string, {BATCH_COL} string"
+        return ", ".join([*(f"`{name}` {kind}" for name, kind in self.stored), hidden])
 
 
 class TableStore:
@@ -78,6 +89,7 @@ class TableStore:
         self.spark = spark
         self.root = root
         self._attempts: dict[str, str] = {}
+        self._written: set[tuple[str, str]] = set()
         self._layouts: dict[str, Layout] | None = None
 
     # -- declared tables ------------------------------------------------------
@@ -140,13 +152,13 @@ class TableStore:
     def _raw(self, name: str) -> DataFrame | None:
         layout = self.layouts.get(name) if name != LAYOUTS else None
         reader = self.spark.read
-        reader = reader.schema(f"{layout.schema}, {BATCH_COL} string") if layout else reader.option("mergeSchema", "true")
+        reader = reader.schema(layout.schema) if layout else reader.option("mergeSchema", "true")
         try:
             return reader.parquet(self.path(name))
         except AnalysisException as error:
             if (error.getCondition() or "").split(".")[0] not in NOT_WRITTEN:
                 raise
-            return self.spark.createDataFrame([], f"{layout.schema}, {BATCH_COL} string") if layout else None
+            return self.spark.createDataFrame([], layout.schema) if layout else None
 
     def committed_batches(self) -> DataFrame | None:
         return self._raw(COMMITS)
@@ -175,12 +187,18 @@ class TableStore:
         if rows is None:
             return None
         if commits is None:
-            return rows.where(F.lit(False)).withColumnRenamed(BATCH_COL, "batch") if name in self.layouts else None
+            return rows.where(F.lit(False)).withColumnRenamed(BATCH_COL, "batch").drop(ORIGIN_COL) if name in self.layouts else None
         # The commit log holds one small row per batch; it is broadcast.
-        ok = commits.groupBy("batch").agg(F.max_by(BATCH_COL, "committed_epoch").alias(BATCH_COL))
+        ok = self._last_attempts(commits)
         if exclude_batch is not None:
             ok = ok.where(F.col("batch") != F.lit(exclude_batch))
-        return rows.join(F.broadcast(ok), BATCH_COL).drop(BATCH_COL)
+        own = F.regexp_replace(BATCH_COL, "@[^@]*$", "")
+        origin = F.coalesce(ORIGIN_COL, own) if ORIGIN_COL in rows.columns else own
+        return rows.withColumn("batch", origin).join(F.broadcast(ok), [BATCH_COL, "batch"]).drop(BATCH_COL, ORIGIN_COL)
+
+    @staticmethod
+    def _last_attempts(commits: DataFrame) -> DataFrame:
+        return commits.groupBy("batch").agg(F.max_by(BATCH_COL, "committed_epoch").alias(BATCH_COL))
 
     def read_or_empty(self, name: str, schema: str, exclude_batch: str | None = None) -> DataFrame:
         found = self.read(name, exclude_batch)
@@ -197,7 +215,7 @@ class TableStore:
         rows = self._raw(name)
         if rows is None:
             return None
-        return rows.where(F.col(BATCH_COL) == F.lit(self._attempt(batch_id))).drop(BATCH_COL)
+        return rows.where(F.col(BATCH_COL) == F.lit(self._attempt(batch_id))).drop(BATCH_COL, ORIGIN_COL)
 
     def write_tables(self, batch_id: str, frames: dict) -> None:
         """Write every frame under ``batch_id`` without committing.
@@ -214,17 +232,98 @@ class TableStore:
                 df = df.select(*(
                     (F.col(c) if c in given else F.lit(None)).cast(kind).alias(c) for c, kind in layout.stored
                 ))
-            (
-                df.withColumn(BATCH_COL, F.lit(self._attempt(batch_id)))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(BATCH_COL)
-                .parquet(self.path(name))
-            )
+            self._write_attempt(name, df, self._attempt(batch_id))
 
         parallel(write_one, list(frames.items()))
 
+    def _write_attempt(self, name: str, rows: DataFrame, attempt: str) -> None:
+        self._written.add((name, attempt))
+        (
+            rows.withColumn(BATCH_COL, F.lit(attempt))
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH_COL)
+            .parquet(self.path(name))
+        )
+
     def commit(self, batch_id: str) -> None:
-        row = (batch_id, self._attempt(batch_id), time.time())
-        marker = self.spark.createDataFrame([row], f"batch string, {BATCH_COL} string, committed_epoch double")
-        marker.write.mode("append").parquet(self.path(COMMITS))
+        self._append_commits([(batch_id, self._attempt(batch_id), time.time())])
+
+    def _append_commits(self, rows: list[tuple[str, str, float]]) -> None:
+        """One file, so that all of the rows appear together."""
+        self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path(COMMITS))
+
+    # -- compaction -------------------------------------------------------------
+    def _folder(self, name: str, attempt: str):
+        """File system and path of an attempt's files of one table."""
+        jvm, conf = self.spark.sparkContext._jvm, self.spark.sparkContext._jsc.hadoopConfiguration()
+        path = jvm.org.apache.hadoop.fs.Path(os.path.join(self.path(name), f"{BATCH_COL}={attempt}"))
+        return path.getFileSystem(conf), path
+
+    def _size(self, name: str, attempt: str) -> tuple[int, int]:
+        """Files and bytes that an attempt holds of one table."""
+        files, path = self._folder(name, attempt)
+        if not files.exists(path):
+            return 0, 0
+        summary = files.getContentSummary(path)
+        return summary.getFileCount(), summary.getLength()
+
+    def _attempts_in_use(self) -> dict[str, list[str]]:
+        """The batches that each committed attempt stands for."""
+        found: dict[str, list[str]] = {}
+        commits = self.committed_batches()
+        for row in [] if commits is None else self._last_attempts(commits).collect():
+            found.setdefault(row[BATCH_COL], []).append(row["batch"])
+        return found
+
+    def data_files(self, names: list[str]) -> dict[str, int]:
+        """Files that a reader of each whole table opens."""
+        attempts = list(self._attempts_in_use())
+        return {name: sum(self._size(name, attempt)[0] for attempt in attempts) for name in names}
+
+    def _tables(self) -> list[str]:
+        """All tables that batches have written."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.root)
+        files = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
+        found = [status.getPath().getName() for status in files.listStatus(path) if status.isDirectory()]
+        return sorted(name for name in found if name not in (COMMITS, LAYOUTS))
+
+    def compact(self, large: int = LARGE_BATCH_BYTES) -> None:
+        """Merge the files of all batches of less than ``large`` bytes.
+
+        Rows, columns and the batch of each row stay as they are; files cover
+        ranges of slots where a table has them.  No other batch may be
+        committed meanwhile; readers may go on."""
+        used = self._attempts_in_use()
+        if len(used) < 2:
+            return
+        names = self._tables()
+        sizes = {attempt: {name: self._size(name, attempt) for name in names} for attempt in used}
+        merged = [a for a in used if sum(size for _, size in sizes[a].values()) < large]
+        if len(merged) < 2:
+            return
+        attempt = f"compact@{uuid.uuid4().hex[:12]}"
+        batches = self.spark.createDataFrame([(b,) for a in merged for b in used[a]], "batch string")
+
+        def merge(name: str) -> None:
+            files, size = (sum(sizes[a][name][k] for a in merged) for k in (0, 1))
+            if not files:
+                return
+            rows = self.read_with_batch(name).join(F.broadcast(batches), "batch", "left_semi").withColumnRenamed("batch", ORIGIN_COL)
+            count = min(files, -(-size // FILE_BYTES))
+            dealt = rows.repartitionByRange(count, "slot").sortWithinPartitions("slot") if "slot" in rows.columns else rows.repartition(count)
+            self._write_attempt(name, dealt, attempt)
+
+        parallel(merge, names)
+        now = time.time()
+        self._append_commits([(batch, attempt, now) for a in merged for batch in used[a]])
+
+    def remove_replaced(self) -> None:
+        """Delete the files that this object wrote and that no new reader
+        needs: those of replaced or failed attempts.  Call it when no batch is
+        being written and no reader is left that began before."""
+        used = self._attempts_in_use()
+        for name, attempt in [w for w in self._written if w[1] not in used]:
+            files, path = self._folder(name, attempt)
+            files.delete(path, True)
+            self._written.discard((name, attempt))
