@@ -28,16 +28,17 @@ FIRST_DELIVERIES = "first_deliveries"
 WATERMARKS = "delivery_watermarks"
 POOL_LATEST_PARTIALS = "pool_latest_partials"
 TX_TABLE = "transactions"
+#: Bytes of landed files that a micro-batch takes, but one file at least.  Each
+#: micro-batch looks up what earlier ones stored, so many small landed files
+#: must not become as many micro-batches.
+MICRO_BATCH_BYTES = 1 << 30
 
 
-def file_stream(spark: SparkSession, path: str, files_per_trigger: int | None = 1) -> DataFrame:
+def file_stream(spark: SparkSession, path: str) -> DataFrame:
     """Stream the Parquet files under ``path`` (a folder, a file or a glob) in
-    file order, ``files_per_trigger`` files per micro-batch."""
+    file order, up to ``MICRO_BATCH_BYTES`` per micro-batch."""
     schema = spark.read.parquet(path).schema
-    reader = spark.readStream.schema(schema)
-    if files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(path)
+    return spark.readStream.schema(schema).option("maxBytesPerTrigger", MICRO_BATCH_BYTES).parquet(path)
 
 
 def run_to_end(query_builder, checkpoint: str):

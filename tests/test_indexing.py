@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from chainsift.operators import accounts as acc
@@ -102,6 +103,12 @@ def test_claim_again_claims_nothing(spark, sf001):
     assert claimed.count() == claimed.select("signature").distinct().count()
 
 
+@pytest.fixture(autouse=True)
+def file_by_file(monkeypatch):
+    """Each landed file is a micro-batch of its own."""
+    monkeypatch.setattr(jobs, "MICRO_BATCH_BYTES", 1)
+
+
 def split_copy(spark, folder: str, name: str, parts: int) -> str:
     """Copy a landed table into ``parts`` files, so a file stream sees several micro-batches."""
     out = fresh(f"split-{name}")
@@ -110,6 +117,22 @@ def split_copy(spark, folder: str, name: str, parts: int) -> str:
     return os.path.join(out, name)
 
 
+def test_micro_batches_hold_bytes_not_files(spark, monkeypatch):
+    path = os.path.join(fresh("files"), "rows")
+    spark.range(60).repartition(6).write.parquet(path)
+
+    def batches() -> list:
+        sizes: list = []
+        query = jobs.file_stream(spark, path).writeStream.foreachBatch(lambda rows, _: sizes.append(rows.count()))
+        jobs.run_to_end(query, fresh("files-ckpt"))
+        return sizes
+
+    found = batches()
+    assert len(found) == 6 and sum(found) == 60
+    monkeypatch.undo()
+    assert batches() == [60]
+
+
 def test_stream_claim_equals_batch_and_restart_adds_nothing(spark, sf001):
     path = split_copy(spark, sf001, "raw_transactions", 3)
     store = TableStore(spark, fresh("stream-claim"))
