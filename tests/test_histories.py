@@ -55,6 +55,12 @@ def test_receipt_history(spark, odd, receipts):
     assert {(r.pubkey, r.source_ref): (r.slot, r.lamports, r.owner_key, r.pool, int(r.amount), int(r.locked_until)) for r in rows} == receipts
 
 
+def test_observations_are_decoded_after_the_join(spark, odd):
+    plan = store.standing_history(source(spark, odd))._jdf.queryExecution().optimizedPlan().toString()
+    filters = [line for line in plan.splitlines() if "Filter" in line]
+    assert filters and not any("hex(" in line for line in filters)
+
+
 def test_unstake_prior_receipt(spark, odd, receipts):
     known = defaultdict(list)
     for (pubkey, ref), row in receipts.items():
