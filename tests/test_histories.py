@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import pytest
 
 from chainsift.functions.base58 import b58encode_bytes
+from chainsift.operators.accounts import eligible_observations
 from chainsift.operators.asof import with_state_before
 from chainsift.queries import accounts, correlations, decode, store
 from chainsift.queries.context import source
@@ -61,6 +62,17 @@ def test_observations_are_decoded_after_the_join(spark, odd):
     assert filters and not any("hex(" in line for line in filters)
 
 
+def test_only_snapshots_keep_untouched_observations(spark, odd):
+    src = source(spark, odd)
+    touched = spark.createDataFrame([("s", "k", 1)], "signature string, pubkey string, tx_slot long")
+
+    def is_inner(snapshots: bool) -> bool:
+        found = eligible_observations(touched, src.raw_accounts, src.programs, snapshots)
+        return "Join Inner" in found._jdf.queryExecution().optimizedPlan().toString()
+
+    assert is_inner(False) and not is_inner(True)
+
+
 def test_unstake_prior_receipt(spark, odd, receipts):
     known = defaultdict(list)
     for (pubkey, ref), row in receipts.items():
