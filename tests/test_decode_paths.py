@@ -10,6 +10,7 @@ import os
 import struct
 
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from chainsift.functions.base58 import b58encode_bytes
 from chainsift.functions.borsh import TypeDefs
@@ -112,6 +113,15 @@ def test_event_attribution(spark):
     assert reasons == [(3, None), (4, "bad_encoding"), (5, "unknown_discriminator"), (9, None)]
 
 
+def test_touched_keys_in_first_seen_order(spark):
+    rows = spark.createDataFrame([(1, ["a", None, "b", "a", None, "p"]), (2, []), (3, None)], "id int, keys array<string>")
+    found = {r.id: r.t for r in rows.select("id", tx.touched_col(F.col("keys"), ["p"]).alias("t")).collect()}
+    assert found == {1: [("a", 0), (None, 1), ("b", 2)], 2: [], 3: None}
+    # One look at each key, not one at each pair of keys.
+    plan = rows.select(tx.touched_col(F.col("keys"), ["p"]))._jdf.queryExecution().optimizedPlan().toString()
+    assert "exists(" not in plan
+
+
 def test_catalogue_facts(spark, sf001):
     src = source(spark, sf001)
     tidepool = src.programs.by_name("tidepool")
