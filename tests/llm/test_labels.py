@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from chainsift.llm.html_text import block_scores, compose_page, extract_main_text, leaf_blocks, train_labeller, vectors
 from chainsift.llm.language_id import identify_languages, language_dictionaries
-from chainsift.llm.quality import good_documents, score_quality, train_quality
+from chainsift.llm.quality import TABLE_BITS, _scores, good_documents, score_quality, train_quality
 from chainsift.llm.sanitise import find_personal_data, sanitise
 
 
@@ -32,6 +34,15 @@ def test_quality_of_held_out_texts(spark, documents, texts, nothing):
     assert score_quality(nothing, untrained).count() == 0
 
 
+def test_memory_for_scoring_is_bounded():
+    text = " ".join(f"word{k * 7919 % 100003}" for k in range(700))
+    tracemalloc.start()
+    scored = sum(len(scores) for _, scores in _scores(np.zeros((1 << TABLE_BITS) + 1, np.float32), pa.array([text] * 600)))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert scored == 600 and peak < 64 << 20
+
+
 def test_languages(spark, documents, nothing):
     rng = random.Random(2)
     words = {lang: ["".join(rng.choices(letters, k=rng.randint(2, 9))) for _ in range(300)] for lang, letters in (("xa", "aeklmno"), ("xb", "bdfgiru"))}
