@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from chainsift.llm.html_text import block_scores, compose_page, extract_main_text, leaf_blocks, train_labeller, vectors
 from chainsift.llm.language_id import identify_languages, language_dictionaries
-from chainsift.llm.quality import TABLE_BITS, _scores, good_documents, score_quality, train_quality
+from chainsift.llm.quality import TABLE_BITS, _scores, average_models, good_documents, score_quality, train_quality
 from chainsift.llm.sanitise import find_personal_data, sanitise
 
 
@@ -34,6 +34,14 @@ def test_quality_of_held_out_texts(spark, documents, texts, nothing):
     assert score_quality(nothing, untrained).count() == 0
 
 
+def test_models_of_many_tasks_become_one(spark):
+    models = [(part, task, task + 1, np.full(3, task, np.float32).tobytes()) for task in range(50) for part in range(2)]
+    rows = average_models(spark.createDataFrame(models, "slice long, task long, n long, weights binary")).collect()
+    assert sorted(r.slice for r in rows) == [0, 1]
+    mean = sum(k * (k + 1) for k in range(50)) / sum(range(51))
+    assert all(np.allclose(np.frombuffer(r.weights, np.float32), [mean] * 3) for r in rows)
+
+
 def test_memory_for_scoring_is_bounded():
     text = " ".join(f"word{k * 7919 % 100003}" for k in range(700))
     tracemalloc.start()
