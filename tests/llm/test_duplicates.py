@@ -7,6 +7,7 @@ import re
 from hashlib import sha256
 from itertools import combinations
 
+from chainsift.llm import jaccard_join
 from chainsift.llm.decontamination import benchmark_passages
 from chainsift.llm.exact_dedup import equal_texts
 from chainsift.llm.jaccard_join import similar_groups
@@ -64,6 +65,24 @@ def test_similar_groups(documents, texts, nothing):
     assert similar_groups(nothing).count() == 0
 
 
+def test_shared_passages_are_told_from_near_copies_by_sketches(documents, monkeypatch):
+    compared, texts_of = set(), jaccard_join._texts_of
+
+    def noted(ids, texts):
+        compared.update(r.doc_id for r in ids.collect())
+        return texts_of(ids, texts)
+
+    monkeypatch.setattr(jaccard_join, "_texts_of", noted)
+    similar_groups(documents)
+    assert {48, 50, 51, 52} <= compared <= {*range(48, 60)}  # 49 equals 48; 40 to 47 share a passage and little else
+
+
+def test_large_parties_are_compared_by_their_rarest_shingles(documents, monkeypatch):
+    expected = {(r.doc_id, r.component_id) for r in similar_groups(documents).collect()}
+    monkeypatch.setattr(jaccard_join, "SMALL_PARTY", 1)
+    assert {(r.doc_id, r.component_id) for r in similar_groups(documents).collect()} == expected
+
+
 def test_benchmark_passages(spark, documents, texts, nothing):
     items = [(1, " ".join(_words(texts[69])[100:140]).upper()), (2, "nothing like this stands in any of the texts"), (3, None), (4, "one"), (5, "")]
     changed = _words(texts[69])[400:460]
